@@ -1,11 +1,14 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+"""Compare a Spark result with reference SQL run by DuckDB over the same tables.
+
+The Spark result is written to Parquet and both sides are compared inside
+DuckDB as multisets (``EXCEPT ALL`` in both directions), after normalising
+floating values to 6 decimals, decimals to doubles and timestamps to UTC.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
+import tempfile
 
 import duckdb
 
@@ -25,52 +28,40 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(tuple(v))
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def normalized(rows) -> list[tuple]:
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=_key)
+def _norm_expr(name: str, dtype: str) -> str:
+    q = f'"{name}"'
+    t = dtype.upper()
+    if t in ("DOUBLE", "FLOAT", "REAL"):
+        return f"round({q}, 6) AS {q}"
+    if t.startswith("DECIMAL"):
+        return f"round(CAST({q} AS DOUBLE), 6) AS {q}"
+    if t == "TIMESTAMP" or t.startswith("TIMESTAMP WITH") or t == "TIMESTAMPTZ":
+        return f"CAST({q} AS TIMESTAMPTZ) AS {q}"
+    if t.startswith("MAP"):
+        return f"list_sort(map_entries({q})) AS {q}"
+    if t in ("INTEGER", "BIGINT", "SMALLINT", "TINYINT", "HUGEINT"):
+        return f"CAST({q} AS BIGINT) AS {q}"
+    return q
 
 
-def spark_rows(df) -> list[tuple]:
-    return normalized(df.collect())
-
-
-def sql_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duck(base_dir)
-    rel = con.sql(sql)
-    cols = rel.columns
-    return cols, normalized(rel.fetchall())
+def _normalised(con, relation_sql: str) -> str:
+    desc = con.sql(relation_sql).description
+    types = con.sql(f"DESCRIBE {relation_sql}").fetchall()
+    cols = ", ".join(_norm_expr(c[0], c[1]) for c in types)
+    return f"SELECT {cols} FROM ({relation_sql})" if desc else relation_sql
 
 
 def assert_matches_sql(df, base_dir: str, sql: str) -> None:
-    cols, expected = sql_rows(base_dir, sql)
-    assert df.columns == cols, f"columns {df.columns} != {cols}"
-    got = spark_rows(df)
-    assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
-    for a, b in zip(got, expected):
-        assert a == b, f"first difference: {a} != {b}"
+    out = tempfile.mkdtemp(prefix="rillet-oracle-")
+    df.write.mode("overwrite").parquet(out + "/got")
+    con = duck(base_dir)
+    expected_cols = con.sql(sql).columns
+    assert df.columns == expected_cols, f"columns {df.columns} != {expected_cols}"
+    got = _normalised(con, f"SELECT * FROM read_parquet('{out}/got/*.parquet')")
+    want = _normalised(con, sql)
+    n_got = con.sql(f"SELECT count(*) FROM ({got})").fetchall()[0][0]
+    n_want = con.sql(f"SELECT count(*) FROM ({want})").fetchall()[0][0]
+    assert n_got == n_want, f"row count {n_got} != {n_want}"
+    extra = con.sql(f"({got}) EXCEPT ALL ({want}) LIMIT 3").fetchall()
+    missing = con.sql(f"({want}) EXCEPT ALL ({got}) LIMIT 3").fetchall()
+    assert not extra and not missing, f"unexpected rows {extra}; missing rows {missing}"
