@@ -23,7 +23,8 @@ Supported steps (all computed in one pass):
 * :func:`prev_row` / :func:`next_row` - the adjacent row's columns;
 * :func:`next_match` - the first strictly later row meeting a condition;
 * :func:`last_match` - the latest earlier (or current) row meeting a condition;
-* :func:`running_sum` - sum of a value up to and including the current row.
+* :func:`running_sum` - sum of a value up to and including the current row;
+* :func:`max_before` - largest value among strictly earlier rows.
 
 Each step adds one struct column (null when there is no such row) or one
 numeric column.
@@ -73,6 +74,10 @@ def running_sum(name: str, value: Column) -> Step:
     return Step("running_sum", name, value=value)
 
 
+def max_before(name: str, value: Column) -> Step:
+    return Step("max_before", name, value=value)
+
+
 def running_count(name: str, cond: Column | None = None) -> Step:
     one = F.lit(1) if cond is None else F.when(cond, 1).otherwise(0)
     return Step("running_sum", name, value=one.cast("long"))
@@ -144,6 +149,11 @@ def keyed_scan(
             summary.append(F.sum(s.value).alias(summ))
             carry.append(F.sum(summ).over(outer_before).alias(car))
             combine.append((F.col(loc) + F.coalesce(car, F.lit(0))).alias(s.name))
+        elif s.kind == "max_before":
+            local.append(F.max(s.value).over(before).alias(loc))
+            summary.append(F.max(s.value).alias(summ))
+            carry.append(F.max(summ).over(outer_before).alias(car))
+            combine.append(F.greatest(loc, car).alias(s.name))
         else:
             raise ValueError(f"unknown scan step {s.kind}")
 
