@@ -85,3 +85,50 @@ s AS (SELECT end_s, item_id, CAST(sum(rating) AS BIGINT) AS score FROM x GROUP B
 k AS (SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY score DESC, item_id) AS rnk FROM s)
 SELECT to_timestamp(end_s) AS window_end, item_id, score, CAST(rnk AS INTEGER) AS rnk FROM k WHERE rnk <= 3
 """
+
+
+def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings written as headerless CSV and read back by position with the fixed schema.
+
+    Fields are written in the file's order (user, item, rating, time); a null
+    is an empty field and a malformed line fails the read.
+    """
+    from rillet.session import work_folder
+    from rillet.sinks.files import read_delimited, write_delimited
+    from rillet.sources.tables import SCHEMAS
+
+    use_utc(spark)
+    folder = work_folder(spark, "ratings-csv")
+    ratings = read_table(spark, base_dir, "ratings").select("user_id", "item_id", "rating", "rated_at")
+    write_delimited(ratings, folder)
+    return read_delimited(spark, folder, SCHEMAS["ratings"])
+
+
+def time_violations(ratings: DataFrame) -> DataFrame:
+    """Ratings whose time is earlier than a rating before them in file order.
+
+    File order is the scan order (``monotonically_increasing_id`` grows with
+    the file offset); the largest earlier time is a two-level running maximum,
+    as an ascending-time reader would track it.
+    """
+    from rillet.operators.lateness import with_watermark
+
+    rows = ratings.withColumn("file_pos", F.monotonically_increasing_id()).withColumn(
+        "rated_ts", from_epoch_seconds("rated_at")
+    )
+    marked = with_watermark(rows, "file_pos", "rated_ts", 0, "max_seen_us")
+    late = marked.where(F.unix_micros("rated_ts") < F.col("max_seen_us"))
+    return late.select(
+        "file_pos", "user_id", "item_id", "rating", "rated_at",
+        (F.col("max_seen_us") / F.lit(1_000_000)).cast("long").alias("max_seen_before"),
+        ((F.col("max_seen_us") - F.unix_micros("rated_ts")) / F.lit(1_000_000)).cast("long").alias("behind_seconds"),
+    )
+
+
+def ascending_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings whose event time runs backwards against earlier rows of the file."""
+    use_utc(spark)
+    return time_violations(read_table(spark, base_dir, "ratings"))
+
+
+CSV_ROUND_TRIP_SQL = "SELECT user_id, item_id, rating, rated_at FROM ratings"

@@ -1,0 +1,56 @@
+"""A key-value store kept as bucketed Parquet files, and its per-partition client.
+
+Spark writes the store (:func:`write_store`): rows are placed in
+``bucket=<crc32(key) mod n>`` folders.  A client (:class:`BucketedStoreClient`)
+answers ``get(key)`` by loading only that key's bucket, once, with PyArrow.
+It stands for any external store reached by point lookups.
+"""
+
+from __future__ import annotations
+
+import glob
+import os
+import threading
+import zlib
+
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bucket_of(key: str, buckets: int) -> int:
+    return zlib.crc32(key.encode("utf-8")) % buckets
+
+
+def write_store(df: DataFrame, key: str, value: str, path: str, buckets: int = 64) -> None:
+    """Store ``value`` (a string column) under ``key``, bucketed by CRC-32 of the key."""
+    rows = df.select(F.col(key).alias("k"), F.col(value).alias("v"), F.pmod(F.crc32(F.col(key)), F.lit(buckets)).alias("bucket"))
+    rows.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+class BucketedStoreClient:
+    """Point lookups against a store written by :func:`write_store`."""
+
+    def __init__(self, path: str, buckets: int = 64):
+        self._path = path[len("file://"):] if path.startswith("file://") else path
+        self._buckets = buckets
+        self._cache: dict[int, dict[str, str]] = {}
+        self._lock = threading.Lock()
+
+    def _load(self, b: int) -> dict[str, str]:
+        with self._lock:
+            if b not in self._cache:
+                table: dict[str, str] = {}
+                for f in glob.glob(os.path.join(self._path, f"bucket={b}", "*.parquet")):
+                    t = pq.read_table(f, columns=["k", "v"])
+                    table.update(zip(t.column("k").to_pylist(), t.column("v").to_pylist()))
+                self._cache[b] = table
+            return self._cache[b]
+
+    def get(self, key: str | None) -> str | None:
+        if key is None:
+            return None
+        return self._load(bucket_of(key, self._buckets)).get(key)
+
+    def close(self) -> None:
+        self._cache.clear()
