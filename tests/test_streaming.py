@@ -72,3 +72,21 @@ def test_style_stats_stream_equals_batch(spark, data_root, scratch):
     got = spark.read.parquet(f["out"]).drop("batch_id")
     want = styles.style_window_stats_export(spark, sf)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_lifecycle_stream_with_restarts_equals_batch(spark, data_root, scratch):
+    from rillet.plans import lifecycle
+    from rillet.streaming import lifecycle as stream_lifecycle
+
+    sf = os.path.join(data_root, "sf0.001")
+    staged = _split(spark, f"{sf}/activity.parquet", "activity", os.path.join(scratch, "staged"), 2, ["ingest_ts"])
+    f = _folders(os.path.join(scratch, "job"))
+    for i, part in enumerate(staged):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(f["source"], f"p{i}-{name}"))
+        stream_lifecycle.run_lifecycle(spark, f["source"], None, f["control"], f["checkpoint"], f["out"], finish=i == 1)
+    got = spark.read.parquet(f["out"]).select("aid", "start_time", "status", "end_time", "end_status")
+    want = lifecycle.lifecycle_timeouts(spark, sf)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
