@@ -14,9 +14,12 @@ work in two levels:
 
 The summaries are joined back on ``(key, chunk)`` to carry values across chunk
 boundaries.  The result equals the single-level window over the whole key.
+Key and chunk travel as one struct column, whose equality treats nulls as
+equal: the chunk windows and the join back then share one hash partitioning,
+so only the small summary side is shuffled for the join.
 
 ``chunk`` must be an expression that never decreases along ``order`` within a
-key.  Keys are compared null-safely, so a null key is a key like any other.
+key.  A null key is a key like any other.
 
 Supported steps (all computed in one pass):
 
@@ -34,7 +37,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +44,7 @@ from pyspark.sql import functions as F
 from rillet.functions.times import col
 
 CHUNK = "_chunk"
+GROUP = "_grp"
 
 
 @dataclass
@@ -103,14 +106,14 @@ def keyed_scan(
     steps: Sequence[Step],
 ) -> DataFrame:
     """Add the columns of ``steps``, each evaluated per key along ``order``."""
-    work = df.withColumn(CHUNK, chunk)
+    work = df.withColumn(CHUNK, chunk).withColumn(GROUP, F.struct(*[F.col(k) for k in keys], F.col(CHUNK)))
     ordering = [F.col(c) for c in order]
     rank = F.struct(*ordering)
-    inner = Window.partitionBy(*keys, CHUNK).orderBy(*ordering)
+    inner = Window.partitionBy(GROUP).orderBy(*ordering)
     before = inner.rowsBetween(Window.unboundedPreceding, -1)
     upto = inner.rowsBetween(Window.unboundedPreceding, 0)
     after = inner.rowsBetween(1, Window.unboundedFollowing)
-    outer = Window.partitionBy(*keys).orderBy(CHUNK)
+    outer = Window.partitionBy(*[F.col(f"{GROUP}.{k}") for k in keys]).orderBy(F.col(f"{GROUP}.{CHUNK}"))
     outer_before = outer.rowsBetween(Window.unboundedPreceding, -1)
     outer_after = outer.rowsBetween(1, Window.unboundedFollowing)
 
@@ -158,9 +161,7 @@ def keyed_scan(
             raise ValueError(f"unknown scan step {s.kind}")
 
     with_local = work.select("*", *local)
-    summaries = work.groupBy(*keys, CHUNK).agg(*summary)
-    carried = summaries.select(*keys, CHUNK, *carry)
-    on = reduce(lambda a, b: a & b, [with_local[k].eqNullSafe(carried[k]) for k in [*keys, CHUNK]])
-    joined = with_local.join(carried, on=on, how="left")
-    keep = [with_local[c] for c in df.columns]
-    return joined.select(*keep, *combine)
+    summaries = work.groupBy(GROUP).agg(*summary)
+    carried = summaries.select(GROUP, *carry)
+    joined = with_local.join(carried, on=GROUP, how="left")
+    return joined.select(*[F.col(c) for c in df.columns], *combine)
