@@ -15,5 +15,12 @@ def int_div(a: str | Column, b: str | Column) -> Column:
 
 
 def truncated_mean(total: str | Column, count: str | Column) -> Column:
-    """Mean of integers as an integer (``sum div count``), null for an empty group."""
-    return int_div(total, count).cast("int")
+    """Mean of integers as an integer (``sum div count``), null for an empty group.
+
+    The quotient is taken in double precision and truncated toward zero, which
+    is exact while the total stays below 2**53.  (Integer division inside a
+    generated loop over exploded rows has crashed the JIT-compiled code of some
+    JVM builds, so it is avoided here.)
+    """
+    count = col(count)
+    return F.when(count != 0, (col(total).cast("double") / count.cast("double")).cast("long")).cast("int")

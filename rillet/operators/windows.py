@@ -12,11 +12,12 @@ which keeps a one-day window sliding by one minute affordable.
 When every aggregate is additive (``sum``, ``count``) a long sliding window is
 computed without fanning panes out at all: each pane becomes a ``+value``
 delta at the first window end that contains it and a ``-value`` delta just
-after the last one, the window ends to report are listed per key from the
-merged pane ranges (gaps and islands), and one running sum per key, ordered by
-time, yields every window's value.  Per key this touches at most
-``time span / slide`` rows however many input rows the key has, so a hot key
-costs no more than a quiet one.
+after the last one.  A running sum per key over the deltas (the only rows
+that are sorted) gives the value on each interval between consecutive delta
+times, and every window end in an interval with at least one row is emitted
+directly by ``explode``.  Per key this sorts at most two rows per pane,
+however many input rows the key has, so a hot key costs no more than a quiet
+one, and the output rows are generated, not shuffled or sorted.
 
 Aggregates are given as ``{name: (kind, column)}`` with kind one of ``sum``,
 ``count``, ``min``, ``max``; they are all decomposable, so panes merge exactly.
@@ -126,42 +127,32 @@ def _hopping_by_deltas(
     df: DataFrame, time_us, size_us: int, slide_us: int, pane_us: int, keys: Sequence[str], aggs: AggSpec
 ) -> DataFrame:
     names = list(aggs)
-    panes = df.groupBy(*keys, floor_to(col(time_us), pane_us).alias("_pane")).agg(*_aggs(aggs, _PARTIAL))
+    spec = dict(aggs)
+    spec["_rows"] = ("count", "*")
+    panes = df.groupBy(*keys, floor_to(col(time_us), pane_us).alias("_pane")).agg(*_aggs(spec, _PARTIAL))
     panes = panes.select(
-        *keys,
-        *names,
+        *keys, *names, "_rows",
         ceil_to(F.col("_pane") + F.lit(pane_us), slide_us).alias("_first"),
         floor_to(F.col("_pane") + F.lit(size_us), slide_us).alias("_last"),
     ).where(F.col("_first") <= F.col("_last"))
-    # Deltas: a pane enters at its first window end and leaves one slide after its last.
-    enter = panes.select(*keys, F.col("_first").alias("_t"), *[F.col(n) for n in names], F.lit(0).alias("_is_end"))
-    leave = panes.select(
-        *keys, (F.col("_last") + F.lit(slide_us)).alias("_t"), *[(-F.col(n)).alias(n) for n in names],
-        F.lit(0).alias("_is_end"),
-    )
-    # Window ends to report: the union of pane ranges, merged into islands per key.
-    by_key = Window.partitionBy(*keys).orderBy("_first", "_last")
-    reach = F.max("_last").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
-    islands = (
-        panes.select(*keys, "_first", "_last")
-        .withColumn("_new", F.when(reach.isNull() | (F.col("_first") > reach + F.lit(slide_us)), 1).otherwise(0))
-        .withColumn("_island", F.sum("_new").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "_island")
-        .agg(F.min("_first").alias("_from"), F.max("_last").alias("_to"))
-    )
-    zero = {n: F.lit(0).cast(panes.schema[n].dataType) for n in names}
-    ends = islands.select(
-        *keys, F.explode(F.sequence("_from", "_to", F.lit(slide_us))).alias("_t"),
-        *[zero[n].alias(n) for n in names], F.lit(1).alias("_is_end"),
+    values = [*names, "_rows"]
+    # A pane enters at its first window end and leaves one slide after its last.
+    enter = panes.select(*keys, F.col("_first").alias("_t"), *[F.col(n) for n in values])
+    leave = panes.select(*keys, (F.col("_last") + F.lit(slide_us)).alias("_t"), *[(-F.col(n)).alias(n) for n in values])
+    deltas = enter.unionByName(leave).groupBy(*keys, "_t").agg(*[F.sum(n).alias(n) for n in values])
+    # Running sums over the deltas give each value on [t, next t); every window
+    # end in that interval takes it.  Only delta rows are sorted, never the ends.
+    by_key = Window.partitionBy(*keys).orderBy("_t")
+    upto = by_key.rowsBetween(Window.unboundedPreceding, 0)
+    levels = deltas.select(
+        *keys, "_t", F.lead("_t").over(by_key).alias("_next"),
+        *[F.sum(n).over(upto).alias(n) for n in values],
+    ).where((F.col("_rows") > 0) & F.col("_next").isNotNull())
+    ends = levels.withColumn(
+        "_end", F.explode(F.sequence(F.col("_t"), F.col("_next") - F.lit(slide_us), F.lit(slide_us)))
     )
-    timeline = enter.unionByName(leave).unionByName(ends)
-    running = Window.partitionBy(*keys).orderBy("_t", "_is_end").rowsBetween(Window.unboundedPreceding, 0)
-    out = timeline.select(
-        *keys, "_t", "_is_end",
-        *[F.sum(n).over(running).cast(panes.schema[n].dataType).alias(n) for n in names],
-    ).where(F.col("_is_end") == 1)
-    return out.select(
-        *keys, *names,
-        from_micros(F.col("_t") - F.lit(size_us)).alias("window_start"),
-        from_micros(F.col("_t")).alias("window_end"),
+    return ends.select(
+        *keys, *[F.col(n).cast(panes.schema[n].dataType).alias(n) for n in names],
+        from_micros(F.col("_end") - F.lit(size_us)).alias("window_start"),
+        from_micros(F.col("_end")).alias("window_end"),
     )
