@@ -53,17 +53,24 @@ def unique_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD)
 
 
-def envelope(messages: DataFrame, event_type: str = EVENT_TYPE, table: str = TABLE_NAME) -> DataFrame:
-    """Wrap each record as a change record: type, table, original text and field map."""
+def envelope(
+    messages: DataFrame, event_type: str = EVENT_TYPE, table: str = TABLE_NAME, as_written: bool = False
+) -> DataFrame:
+    """Wrap each record as a change record: type, table, original text and field map.
+
+    With ``as_written`` the map keeps numbers exactly as the payload writes
+    them; typed reading does not need that and skips the extra text pass.
+    """
+    fields = M.fields_as_written("payload") if as_written else M.fields_of("payload")
     return messages.select(
         *RECORD, F.lit(event_type).alias("event_type"), F.lit(table).alias("table_name"),
-        F.col("payload").alias("original_json"), M.fields_as_written("payload").alias("fields"), "ingest_ts",
+        F.col("payload").alias("original_json"), fields.alias("fields"), "ingest_ts",
     )
 
 
 def change_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw activity message wrapped as a change record."""
-    return envelope(_messages(spark, base_dir)).drop("ingest_ts")
+    return envelope(_messages(spark, base_dir), as_written=True).drop("ingest_ts")
 
 
 def valid_change(fields: Column, payload: Column, mapping=POJO_MAPPING) -> Column:

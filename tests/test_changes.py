@@ -28,7 +28,7 @@ def _messages(spark, payloads):
 def test_envelope_fields(spark):
     # Payloads made up for the test, including malformed ones.
     msgs = _messages(spark, ['{"aid":"a","energy":1.50,"age":null}', "[1,2]", "oops", None, '{"aid":'])
-    rows = changes.envelope(msgs).orderBy("msg_offset").collect()
+    rows = changes.envelope(msgs, as_written=True).orderBy("msg_offset").collect()
     assert rows[0].fields == {"aid": "a", "energy": "1.50", "age": None}
     assert [r.fields for r in rows[1:]] == [None, None, None, None]
     assert {r.event_type for r in rows} == {"INSERT"} and {r.table_name for r in rows} == {"pojo"}
