@@ -36,3 +36,20 @@ def word_tokens(line: str | Column) -> Column:
 def whitespace_tokens(line: str | Column) -> Column:
     """Tokens between ASCII white space, case and punctuation kept."""
     return _non_empty(F.split(col(line), ASCII_WHITESPACE))
+
+
+def tokens(line: str | Column, pattern: str = WORD_SEPARATORS, lower: bool = True, keep_empty: bool = False) -> Column:
+    """Tokens split at ``pattern``, optionally lower-cased.
+
+    By default empty tokens are dropped.  ``keep_empty`` keeps empty tokens
+    except trailing ones, as a line splitter that stops at the last token does.
+    """
+    text = F.lower(col(line)) if lower else col(line)
+    parts = F.split(text, pattern)
+    if not keep_empty:
+        return _non_empty(parts)
+    # Position of the last non-empty token; everything after it is dropped.
+    last = F.aggregate(
+        F.transform(parts, lambda t, i: F.when(t != "", i + 1).otherwise(0)), F.lit(0), lambda acc, x: F.greatest(acc, x)
+    )
+    return F.slice(parts, 1, last)
