@@ -80,3 +80,33 @@ def run_style_stats(spark: SparkSession, source: str, glob: str | None, control:
 ACTIVITY_REPLAY_FROM_OFFSET_SQL = """
 SELECT DISTINCT kafka_partition, msg_offset, ingest_ts, payload FROM activity_messages WHERE msg_offset >= 1000
 """
+
+
+def stream_union_stream(activity: DataFrame, messages: DataFrame, disorder: str = "4 hours") -> DataFrame:
+    """Typed and raw activity streams merged, energy summed per style and 10-second window.
+
+    Each input is watermarked once on event time.  Raw records are parsed
+    leniently (unreadable ones are left out) and deduplicated by position
+    within the watermark; the merged aggregation follows the slower input.
+    Both inputs need their own end-of-input row to close the last windows.
+    """
+    from rillet.plans.changes import parsed_messages
+    from rillet.streaming.runner import before_end
+
+    msgs = (
+        parsed_messages(messages).where(F.col("log_time").isNotNull())
+        .withColumn("event_ts", F.timestamp_millis("log_time")).withWatermark("event_ts", disorder)
+        .dropDuplicatesWithinWatermark(["kafka_partition", "msg_offset"])
+        .select("astyle", "log_time", "energy", "event_ts")
+    )
+    act = (
+        activity.select("astyle", "log_time", "energy")
+        .withColumn("event_ts", F.timestamp_millis("log_time")).withWatermark("event_ts", disorder)
+    )
+    merged = act.unionByName(msgs).where(before_end("event_ts"))
+    agg = merged.groupBy(F.window("event_ts", "10 seconds"), "astyle").agg(
+        F.sum("energy").alias("sum_energy"), F.count(F.lit(1)).alias("cnt")
+    )
+    return agg.select(
+        "astyle", F.col("window.start").alias("window_start"), F.col("sum_energy").cast("decimal(25,2)"), "cnt"
+    )

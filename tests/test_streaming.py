@@ -90,3 +90,29 @@ def test_lifecycle_stream_with_restarts_equals_batch(spark, data_root, scratch):
     want = lifecycle.lifecycle_timeouts(spark, sf)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_union_equals_batch(spark, data_root, scratch):
+    import datetime as dt
+
+    from rillet.plans import changes
+    from rillet.sources.tables import SCHEMAS
+    from rillet.streaming.runner import END_OF_INPUT_SECONDS, close_open_windows, file_stream, idempotent_append, run_available
+
+    sf = os.path.join(data_root, "sf0.001")
+    f = _folders(os.path.join(scratch, "job"))
+    close_open_windows(spark, f["control"], SCHEMAS["activity"], {"log_time": END_OF_INPUT_SECONDS * 1000, "aid": ""})
+    act = file_stream(spark, sf, SCHEMAS["activity"], "activity.parquet").unionByName(
+        file_stream(spark, f["control"], SCHEMAS["activity"]))
+    msg_control = os.path.join(scratch, "msg-control")
+    os.makedirs(msg_control)
+    end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
+    close_open_windows(spark, msg_control, SCHEMAS["activity_messages"], {
+        "kafka_partition": -1, "msg_offset": -1, "ingest_ts": end,
+        "payload": '{"aid":"","logTime":%d}' % (END_OF_INPUT_SECONDS * 1000)})
+    msgs = file_stream(spark, sf, SCHEMAS["activity_messages"], "activity_messages.parquet").unionByName(
+        file_stream(spark, msg_control, SCHEMAS["activity_messages"]))
+    run_available(activity.stream_union_stream(act, msgs), f["checkpoint"], idempotent_append(f["out"]))
+    got = spark.read.parquet(f["out"]).drop("batch_id")
+    want = changes.stream_union(spark, sf)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
