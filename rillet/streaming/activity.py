@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.numbers import truncated_mean
+from rillet.plans.changes import STREAM_UNION_SQL
+from rillet.plans.styles import SQL_TUMBLE_MINMAX_SQL, STYLE_WINDOW_STATS_EXPORT_SQL
 from rillet.plans.styles import STATS_GROUP_ID, STATS_TOPIC
 from rillet.sources.tables import SCHEMAS
 from rillet.streaming.runner import file_stream, idempotent_append, run_available
@@ -110,3 +112,75 @@ def stream_union_stream(activity: DataFrame, messages: DataFrame, disorder: str
     return agg.select(
         "astyle", F.col("window.start").alias("window_start"), F.col("sum_energy").cast("decimal(25,2)"), "cnt"
     )
+
+
+def _end_rows(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Control folders with end-of-input rows for the typed and the raw activity streams."""
+    import datetime as dt
+
+    from rillet.sinks.tables import _mkdirs
+    from rillet.streaming.runner import END_OF_INPUT_SECONDS, close_open_windows
+
+    typed, raw = f"{root}/control-activity", f"{root}/control-messages"
+    _mkdirs(spark, typed)
+    _mkdirs(spark, raw)
+    end_ms = END_OF_INPUT_SECONDS * 1000
+    close_open_windows(spark, typed, SCHEMAS["activity"], {"log_time": end_ms, "aid": ""})
+    close_open_windows(spark, raw, SCHEMAS["activity_messages"], {
+        "kafka_partition": -1, "msg_offset": -1, "payload": '{"aid":"","logTime":%d}' % end_ms,
+        "ingest_ts": dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc),
+    })
+    return typed, raw
+
+
+def stream_union_continuous(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the merged typed-and-raw activity stream to its end; return its 10-second style windows."""
+    from rillet.session import use_utc, work_folder
+    from rillet.streaming.runner import read_output
+
+    use_utc(spark)
+    root = work_folder(spark, "stream-union")
+    typed, raw = _end_rows(spark, root)
+    act = file_stream(spark, base_dir, SCHEMAS["activity"], "activity.parquet").unionByName(
+        file_stream(spark, typed, SCHEMAS["activity"]))
+    msgs = file_stream(spark, base_dir, SCHEMAS["activity_messages"], "activity_messages.parquet").unionByName(
+        file_stream(spark, raw, SCHEMAS["activity_messages"]))
+    run_available(stream_union_stream(act, msgs), f"{root}/checkpoint", idempotent_append(f"{root}/out"))
+    return read_output(spark, f"{root}/out", ["astyle", "window_start", "sum_energy", "cnt"])
+
+
+def style_window_stats_continuous(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the topic-to-table style statistics stream to its end; return the appended rows."""
+    from rillet.session import use_utc
+    from rillet.streaming.runner import job_folders, read_output
+
+    use_utc(spark)
+    f = job_folders(spark, "style-stats-stream")
+    run_style_stats(spark, base_dir, "activity.parquet", f["control"], f["checkpoint"], f["out"])
+    cols = ["astyle", "time_start", "time_end", "sum_energy", "cnt", "avg_age", "topic", "group_id"]
+    return read_output(spark, f["out"], cols)
+
+
+def sql_tumble_minmax_continuous(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10-second energy extremes per style written in Spark SQL over the activity stream."""
+    from rillet.session import use_utc
+    from rillet.streaming.runner import job_folders, read_output
+    from rillet.streaming.sql import STYLE_MINMAX_QUERY, sql_over_stream
+
+    from rillet.streaming.runner import END_OF_INPUT_SECONDS, close_open_windows
+
+    use_utc(spark)
+    f = job_folders(spark, "sql-minmax-stream")
+    close_open_windows(spark, f["control"], SCHEMAS["activity"], {"log_time": END_OF_INPUT_SECONDS * 1000, "aid": ""})
+    stream = file_stream(spark, base_dir, SCHEMAS["activity"], "activity.parquet").unionByName(
+        file_stream(spark, f["control"], SCHEMAS["activity"]))
+    timed = stream.withColumn("event_ts", F.timestamp_millis("log_time")).withWatermark("event_ts", "3 hours")
+    query = sql_over_stream(timed, "activity_stream", STYLE_MINMAX_QUERY.format(view="activity_stream"))
+    run_available(query, f["checkpoint"], idempotent_append(f["out"]))
+    return read_output(spark, f["out"], ["astyle", "time_start", "time_end", "max_energy", "min_energy"])
+
+
+# Reference SQL (DuckDB): each settled stream equals its batch job.
+STREAM_UNION_CONTINUOUS_SQL = STREAM_UNION_SQL
+SQL_TUMBLE_MINMAX_CONTINUOUS_SQL = SQL_TUMBLE_MINMAX_SQL
+STYLE_WINDOW_STATS_CONTINUOUS_SQL = STYLE_WINDOW_STATS_EXPORT_SQL

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from rillet.plans.lifecycle import LIFECYCLE_TIMEOUTS_SQL
 from rillet.sources.tables import SCHEMAS
 from rillet.streaming.runner import (
     END_OF_INPUT_SECONDS, before_end, close_open_windows, file_stream, idempotent_append, run_available,
@@ -111,3 +112,18 @@ def run_lifecycle(spark: SparkSession, source: str, glob: str | None, control: s
         close_open_windows(spark, control, schema, {"log_time": END_OF_INPUT_SECONDS * 1000, "aid": ""})
     stream = file_stream(spark, source, schema, glob).unionByName(file_stream(spark, control, schema))
     run_available(lifecycle_stream(stream), checkpoint, idempotent_append(out))
+
+
+def lifecycle_timeouts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the stateful lifecycle stream over the activity table to its end; return what it appended."""
+    from rillet.session import use_utc
+    from rillet.streaming.runner import job_folders, read_output
+
+    use_utc(spark)
+    f = job_folders(spark, "lifecycle-stream")
+    run_lifecycle(spark, base_dir, "activity.parquet", f["control"], f["checkpoint"], f["out"])
+    return read_output(spark, f["out"], [x.name for x in OUTPUT.fields])
+
+
+# Reference SQL (DuckDB): the settled stream equals the batch lifecycle job.
+LIFECYCLE_TIMEOUTS_STREAM_SQL = LIFECYCLE_TIMEOUTS_SQL

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.plans.people import WINDOW_JOIN_SQL
 from rillet.streaming.runner import before_end
 
 
@@ -27,3 +28,32 @@ def window_join_stream(grades: DataFrame, salaries: DataFrame, size: str = "2 se
         F.col("g_name").alias("name"), F.col("g_w.start").alias("window_start"), "grade",
         F.timestamp_micros("g_us").alias("grade_ts"), "salary", F.timestamp_micros("s_us").alias("salary_ts"),
     )
+
+
+def window_join_continuous(spark, base_dir: str) -> DataFrame:
+    """Run the stream-stream window join over the grade and salary tables to their end."""
+    import datetime as dt
+
+    from rillet.session import use_utc, work_folder
+    from rillet.sinks.tables import _mkdirs
+    from rillet.sources.tables import SCHEMAS
+    from rillet.streaming.runner import (
+        END_OF_INPUT_SECONDS, close_open_windows, file_stream, idempotent_append, read_output, run_available,
+    )
+
+    use_utc(spark)
+    root = work_folder(spark, "window-join-stream")
+    end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
+    sides = []
+    for table in ("grades", "salaries"):
+        control = f"{root}/control-{table}"
+        _mkdirs(spark, control)
+        close_open_windows(spark, control, SCHEMAS[table], {"ts": end, "name": ""})
+        sides.append(file_stream(spark, base_dir, SCHEMAS[table], f"{table}.parquet").unionByName(
+            file_stream(spark, control, SCHEMAS[table])))
+    run_available(window_join_stream(*sides), f"{root}/checkpoint", idempotent_append(f"{root}/out"))
+    return read_output(spark, f"{root}/out", ["name", "window_start", "grade", "grade_ts", "salary", "salary_ts"])
+
+
+# Reference SQL (DuckDB): the stream join equals the batch window join.
+WINDOW_JOIN_CONTINUOUS_SQL = WINDOW_JOIN_SQL
