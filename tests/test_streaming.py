@@ -116,3 +116,26 @@ def test_stream_union_equals_batch(spark, data_root, scratch):
     got = spark.read.parquet(f["out"]).drop("batch_id")
     want = changes.stream_union(spark, sf)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_rack_monitor_stream_with_restart_equals_batch(spark, data_root, scratch):
+    from rillet.plans import racks
+    from rillet.streaming import racks as stream_racks
+
+    sf = os.path.join(data_root, "sf0.001")
+    staged = _split(spark, f"{sf}/rack_events.parquet", "racks", os.path.join(scratch, "staged"), 2, ["event_id"])
+    f = _folders(os.path.join(scratch, "job"))
+    for i, part in enumerate(staged):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(f["source"], f"p{i}-{name}"))
+        stream_racks.run_monitor(spark, f["source"], None, f["control"], f["checkpoint"], f["out"], finish=i == 1)
+    warnings = spark.read.parquet(f"{f['out']}/warnings").drop("batch_id")
+    alerts = spark.read.parquet(f"{f['out']}/alerts").drop("batch_id")
+    want_w = racks.consecutive_warnings(spark, sf)
+    want_a = racks.escalation_alerts(spark, sf)
+    def rows(df):
+        return sorted(tuple(r) for r in df.select(*want_w.columns if "avg_temperature" in df.columns else want_a.columns).collect())
+
+    assert rows(warnings) == rows(want_w)
+    assert rows(alerts) == rows(want_a)
