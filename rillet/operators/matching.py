@@ -182,16 +182,7 @@ def match_sequences(
         rows = rows.withColumn("_own", F.lit(0).cast("long")).withColumn("_bucket", F.lit(0).cast("long"))
     ordered = rows.repartition(*group_keys).sortWithinPartitions(*group_keys, *[f"_o{i}" for i in range(len(order))], "_id")
 
-    key_fields = [df.schema[k] for k in keys]
-    out_schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [
-            T.StructField("status", T.StringType()), T.StructField("first_id", T.LongType()),
-            T.StructField("last_id", T.LongType()), T.StructField("n_events", T.IntegerType()),
-            T.StructField("ids", T.ArrayType(T.LongType())),
-            T.StructField("steps", T.MapType(T.StringType(), T.ArrayType(T.LongType()))),
-        ]
-    )
+    out_schema = output_schema(df, keys)
     n_cond, n_until = len(conds), len(untils)
     key_names = list(keys)
     payload_names = list(payload)
@@ -221,6 +212,19 @@ def match_sequences(
     return ordered.mapInPandas(scan, out_schema)
 
 
+def output_schema(df: DataFrame, keys: Sequence[str]) -> T.StructType:
+    """Key columns, then status, first and last event id, event count, ids and ids per step."""
+    return T.StructType(
+        [T.StructField(df.schema[k].name, df.schema[k].dataType, True) for k in keys]
+        + [
+            T.StructField("status", T.StringType()), T.StructField("first_id", T.LongType()),
+            T.StructField("last_id", T.LongType()), T.StructField("n_events", T.IntegerType()),
+            T.StructField("ids", T.ArrayType(T.LongType())),
+            T.StructField("steps", T.MapType(T.StringType(), T.ArrayType(T.LongType()))),
+        ]
+    )
+
+
 def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame.from_records(rows, columns=[f.name for f in schema.fields])
 
@@ -394,6 +398,25 @@ class _Matcher:
                 done.add(ident)
                 self._emit(p, "timed_out")
 
+    def expire(self, now_us: int) -> None:
+        """Report and drop partial matches whose time limit has passed by ``now_us``."""
+        if self.within is None:
+            return
+        alive, expired = [], []
+        for p in self.partials:
+            (expired if now_us - p.start_time >= self.within else alive).append(p)
+        self.partials = alive
+        self._report_timeouts(expired, alive)
+
+    def earliest_deadline(self) -> int | None:
+        if self.within is None or not self.partials:
+            return None
+        return min(p.start_time for p in self.partials) + self.within
+
+    def take_output(self) -> list[tuple]:
+        out, self.out = self.out, []
+        return out
+
     def finish(self) -> list[tuple]:
         self._report_timeouts(self.partials, [])
         self.partials = []

@@ -3,16 +3,17 @@
 Events of a key arrive out of order within and across micro-batches.  The
 processor keeps them in a list state until the watermark passes them, then
 replays the settled events in order (duplicates once) through a *fold*: a
-plain function ``fold(key, memory, events) -> (memory, rows)`` where
-``memory`` is a small JSON-serialisable value kept per key in the state
-store, ``events`` are tuples in order and ``rows`` are output tuples.  An
-event-time timer at the earliest waiting event keeps the replay moving.
+plain function ``fold(key, memory, events, watermark_ms) -> (memory, rows)``
+where ``memory`` is a small picklable value kept per key in the state store,
+``events`` are tuples in order and ``rows`` are output tuples.  An event-time
+timer at the earliest waiting event keeps the replay moving; a fold may ask
+for a later wake-up by returning a memory with a ``wake_ms`` attribute.
 State lives in the checkpoint, so a restart resumes mid-sequence.
 """
 
 from __future__ import annotations
 
-import json
+import base64
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StringType, StructField, StructType
 
-Fold = Callable[[tuple, object, list[tuple]], tuple[object, list[tuple]]]
+from pyspark import cloudpickle
+
+Fold = Callable[[tuple, object, list[tuple], int], tuple[object, list[tuple]]]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -35,22 +38,23 @@ class OrderedFoldProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.buffer = handle.getListState("buffer", self.event_schema)
-        self.memory = handle.getValueState("memory", StructType([StructField("json", StringType())]))
+        self.memory = handle.getValueState("memory", StructType([StructField("pickled", StringType())]))
 
     def _settle(self, key, watermark: int) -> Iterator[pd.DataFrame]:
         ti = self.time_index
         events = list(self.buffer.get()) if self.buffer.exists() else []
         ready = sorted({tuple(e) for e in events if e[ti] <= watermark})
         waiting = [tuple(e) for e in events if e[ti] > watermark]
-        memory = json.loads(self.memory.get()[0]) if self.memory.exists() else None
-        rows: list[tuple] = []
-        if ready:
-            memory, rows = self.fold(key, memory, ready)
-            self.memory.update((json.dumps(memory),))
+        memory = cloudpickle.loads(base64.b64decode(self.memory.get()[0])) if self.memory.exists() else None
+        memory, rows = self.fold(key, memory, ready, watermark)
+        self.memory.update((base64.b64encode(cloudpickle.dumps(memory)).decode("ascii"),))
         self.buffer.clear()
         if waiting:
             self.buffer.put(waiting)
             self.handle.registerTimer(min(e[ti] for e in waiting))
+        wake = getattr(memory, "wake_ms", None)
+        if wake is not None and wake > watermark:
+            self.handle.registerTimer(wake)
         if rows:
             yield pd.DataFrame.from_records(rows, columns=[f.name for f in self.out_schema.fields])
 
@@ -58,6 +62,9 @@ class OrderedFoldProcessor(StatefulProcessor):
         names = [f.name for f in self.event_schema.fields]
         new = []
         for batch in rows:
+            missing = [n for n in names if n not in batch.columns]
+            if missing:
+                raise KeyError(f"columns {list(batch.columns)} lack {missing}")
             new.extend(tuple(_plain(v) for v in r) for r in batch[names].itertuples(index=False, name=None))
         if new:
             self.buffer.appendList(new)

@@ -33,7 +33,7 @@ OUT = StructType([
 ])
 
 
-def monitor_fold(key, memory, events):
+def monitor_fold(key, memory, events, watermark_ms=None):
     """Warnings and alerts of one rack from its next settled events (in order)."""
     prev, prev_warning = (memory or [None, None])
     rows = []

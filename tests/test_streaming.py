@@ -139,3 +139,37 @@ def test_rack_monitor_stream_with_restart_equals_batch(spark, data_root, scratch
 
     assert rows(warnings) == rows(want_w)
     assert rows(alerts) == rows(want_a)
+
+
+def test_match_sequences_stream_with_restart_equals_batch(spark, data_root, scratch):
+    from rillet.operators.matching import Step, match_sequences
+    from rillet.sources.tables import SCHEMAS
+    from rillet.streaming.matching import match_sequences_stream
+    from rillet.streaming.runner import END_OF_INPUT_SECONDS, close_open_windows, file_stream, idempotent_append, run_available
+
+    sf = os.path.join(data_root, "sf0.001")
+    pattern = [Step("fail", F.col("login_type") == "fail"), Step("success", F.col("login_type") == "success")]
+    staged = _split(spark, f"{sf}/logins.parquet", "logins", os.path.join(scratch, "staged"), 2, ["login_id"])
+    f = _folders(os.path.join(scratch, "job"))
+    import datetime as dt
+
+    for i, part in enumerate(staged):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(f["source"], f"p{i}-{name}"))
+        if i == 1:
+            end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
+            close_open_windows(spark, f["control"], SCHEMAS["logins"], {"login_ts": end, "login_id": -1, "user_id": ""})
+        stream = file_stream(spark, f["source"], SCHEMAS["logins"]).unionByName(file_stream(spark, f["control"], SCHEMAS["logins"]))
+        found = match_sequences_stream(stream, ["user_id"], ["login_id"], "login_id", pattern, "login_ts",
+                                       within_us=60_000_000, report_timeouts=True)
+        run_available(found, f["checkpoint"], idempotent_append(f["out"]))
+    got = spark.read.parquet(f["out"]).drop("batch_id")
+    logins = spark.read.parquet(f"{sf}/logins.parquet")
+    want = match_sequences(logins, ["user_id"], ["login_ts", "login_id"], "login_id", pattern, time_col="login_ts",
+                           within_us=60_000_000, report_timeouts=True)
+
+    def rows(df):
+        return sorted((r.user_id, r.status, tuple(r.ids)) for r in df.collect())
+
+    assert rows(got) == rows(want)
