@@ -29,8 +29,10 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 class OrderedFoldProcessor(StatefulProcessor):
-    def __init__(self, fold: Fold, event_schema: StructType, out_schema: StructType, time_field: str):
+    def __init__(self, fold: Fold, event_schema: StructType, out_schema: StructType, time_field: str,
+                 distinct: bool = True):
         self.fold = fold
+        self.distinct = distinct
         self.event_schema = event_schema
         self.out_schema = out_schema
         self.time_index = [f.name for f in event_schema.fields].index(time_field)
@@ -43,7 +45,8 @@ class OrderedFoldProcessor(StatefulProcessor):
     def _settle(self, key, watermark: int) -> Iterator[pd.DataFrame]:
         ti = self.time_index
         events = list(self.buffer.get()) if self.buffer.exists() else []
-        ready = sorted({tuple(e) for e in events if e[ti] <= watermark})
+        settled = [tuple(e) for e in events if e[ti] <= watermark]
+        ready = sorted(set(settled) if self.distinct else settled)
         waiting = [tuple(e) for e in events if e[ti] > watermark]
         memory = cloudpickle.loads(base64.b64decode(self.memory.get()[0])) if self.memory.exists() else None
         memory, rows = self.fold(key, memory, ready, watermark)
@@ -85,17 +88,18 @@ def _plain(v):
 
 def ordered_fold(
     stream: DataFrame, keys: Sequence[str], event_ts: str, event_cols: Sequence[str], event_schema: StructType,
-    fold: Fold, out_schema: StructType,
+    fold: Fold, out_schema: StructType, distinct: bool = True,
 ) -> DataFrame:
     """Apply ``fold`` to each key's events in order once the watermark has passed them.
 
     ``stream`` must be watermarked on ``event_ts``; ``event_cols`` (matching
     ``event_schema``, sorted by its fields in order) must start with the
-    event time in epoch milliseconds.
+    event time in epoch milliseconds.  Events are replayed in the order of
+    their tuples; ``distinct`` folds identical events once.
     """
     stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     rows = stream.select(*keys, event_ts, *event_cols)
-    processor = OrderedFoldProcessor(fold, event_schema, out_schema, event_schema.fields[0].name)
+    processor = OrderedFoldProcessor(fold, event_schema, out_schema, event_schema.fields[0].name, distinct)
     return rows.groupBy(*keys).transformWithStateInPandas(processor, out_schema, "Append", "EventTime")
 
 
