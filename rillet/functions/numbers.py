@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from rillet.functions.times import col
 
 
-def int_div(a: str | Column, b: str | Column) -> Column:
-    """Integer division truncated toward zero; null when either side is null or b is 0."""
-    b = col(b)
-    return F.when(b != 0, F.call_function("div", col(a), b))
-
-
 def truncated_mean(total: str | Column, count: str | Column) -> Column:
     """Mean of integers as an integer (``sum div count``), null for an empty group.
 

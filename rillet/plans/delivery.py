@@ -33,7 +33,7 @@ def side_file_lookup(df: DataFrame, side_path: str, key: str, sep: str = "\t") -
 def side_file_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activity rows enriched with style labels from a side file written from the style table."""
     use_utc(spark)
-    folder = work_folder(spark, "style-labels")
+    folder = work_folder(spark, "style-labels") + "/labels"
     labels = latest_styles(read_table(spark, base_dir, "style_dim"))
     write_lines(labels.select(F.concat_ws("\t", "astyle", F.coalesce("label", F.lit("")))).toDF("value"), folder)
     act = read_table(spark, base_dir, "activity").select("aid", "log_time", "astyle")

@@ -98,7 +98,7 @@ def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     from rillet.sources.tables import SCHEMAS
 
     use_utc(spark)
-    folder = work_folder(spark, "ratings-csv")
+    folder = work_folder(spark, "ratings-csv") + "/ratings"
     ratings = read_table(spark, base_dir, "ratings").select("user_id", "item_id", "rating", "rated_at")
     write_delimited(ratings, folder)
     return read_delimited(spark, folder, SCHEMAS["ratings"])

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_lines(df: DataFrame, path: str, column: str = "value", overwrite: bool = True) -> None:
+def write_lines(df: DataFrame, path: str, column: str = "value", overwrite: bool = False) -> None:
     """One text line per row from a single string column."""
     df.select(F.col(column).alias("value")).write.mode("overwrite" if overwrite else "errorifexists").text(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", overwrite: bool = True) -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", overwrite: bool = False) -> None:
     """Headerless delimited text; a null field is written as an empty field."""
     mode = "overwrite" if overwrite else "errorifexists"
     df.write.mode(mode).option("header", False).option("sep", sep).option("nullValue", "").csv(path)
@@ -20,7 +20,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", overwrite: bool =
 
 def write_word_counts(counts: DataFrame, path: str) -> None:
     """Word counts as ``word cnt`` lines, replacing the target folder."""
-    write_delimited(counts.select("word", "cnt"), path, sep=" ")
+    write_delimited(counts.select("word", "cnt"), path, sep=" ", overwrite=True)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:

@@ -40,8 +40,16 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append a batch under ``batch_id=<n>``; a replay of the same id replaces its rows."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    """Append a batch under ``batch_id=<n>``; replaying a committed batch id writes nothing.
+
+    A streaming micro-batch replayed after a restart carries the same rows,
+    so a batch folder that already holds a ``_SUCCESS`` marker is kept as is.
+    Only an unfinished folder of this batch id (a failed attempt) is rewritten.
+    """
+    target = f"{path.rstrip('/')}/batch_id={batch_id}"
+    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return
+    df.write.mode("overwrite").parquet(target)
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
