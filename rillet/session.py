@@ -54,3 +54,27 @@ def cut_lineage(spark: SparkSession, df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def tune_for_input(spark: SparkSession, input_bytes: int, target_partition_bytes: int = 128 << 20,
+                   cores: int | None = None) -> int:
+    """Size shuffles for an input of ``input_bytes`` and enable adaptive execution.
+
+    Shuffle partitions are set so that each holds about
+    ``target_partition_bytes`` (at least twice the cores, so every core has
+    work); adaptive execution then coalesces small partitions and splits
+    skewed ones in joins.  Returns the partition count chosen.
+    """
+    cores = cores or spark.sparkContext.defaultParallelism
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return partitions
