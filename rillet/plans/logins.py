@@ -234,10 +234,20 @@ def _stretches(qual: DataFrame, pattern: str, min_len: int, max_len: int | None,
     )
 
 
-def _numbered(logins: DataFrame, cond) -> DataFrame:
-    numbered = user_scan(logins.withColumn("_ok", cond), [scan.running_count("_q", F.col("_ok"))])
-    totals = totals_per_key(logins.withColumn("_ok", cond), KEY, F.col("_ok"), "_last_q")
-    return attach_totals(numbered.where(F.col("_ok")), totals, KEY)
+def _numbered(logins: DataFrame, conds: dict) -> dict[str, DataFrame]:
+    """Per condition: its qualifying attempts, numbered per user (``_q``), with the user's last number."""
+    flagged = logins
+    for name, cond in conds.items():
+        flagged = flagged.withColumn(f"_ok_{name}", F.coalesce(cond, F.lit(False)))
+    numbered = user_scan(flagged, [scan.running_count(f"_q_{n}", F.col(f"_ok_{n}")) for n in conds])
+    totals = flagged.groupBy(*KEY).agg(*[F.count(F.when(F.col(f"_ok_{n}"), 1)).alias(f"_last_{n}") for n in conds])
+    withtotals = attach_totals(numbered, totals, KEY)
+    return {
+        n: withtotals.where(F.col(f"_ok_{n}")).select(
+            *KEY, "login_id", F.col(f"_q_{n}").alias("_q"), F.col(f"_last_{n}").alias("_last_q")
+        )
+        for n in conds
+    }
 
 
 FAILURE_PATTERNS = [
@@ -254,7 +264,7 @@ def failure_repeats_of(logins: DataFrame) -> DataFrame:
     """Repeated-failure patterns: contiguous stretches of qualifying attempts per user."""
     logins = logins
     conds = {"fail": is_fail(), "fail_or_heavy": is_fail() | (F.coalesce(F.col("weight"), F.lit(-1)) >= 6)}
-    numbered = {name: _numbered(logins, cond) for name, cond in conds.items()}
+    numbered = _numbered(logins, conds)
     parts = [_stretches(numbered[c], name, lo, hi, KEY) for name, c, lo, hi in FAILURE_PATTERNS]
     out = parts[0]
     for p in parts[1:]:
@@ -297,16 +307,17 @@ def runs_until_stop(spark: SparkSession, base_dir: str) -> DataFrame:
 def failure_sequences_of(logins: DataFrame) -> DataFrame:
     """Two back-to-back failures, then any later heavy attempt (weight > 6) whose next attempt
     exists and does not weigh 11."""
-    logins = logins
     first = user_scan(logins, [scan.next_row("n1", ["login_id", "login_type", "weight"])])
     heavy = (F.col("weight") > 6) & F.col("n1").isNotNull() & (F.coalesce(F.col("n1.weight"), F.lit(0)) != 11)
     marked = first.withColumn("_c", F.coalesce(heavy, F.lit(False)))
-    second = user_scan(marked, [scan.running_count("_k", F.col("_c"))])
-    third = user_scan(second, [scan.next_row("b", ["login_id", "login_type", "_k"])])
+    # One pass numbers the heavy candidates and reads the next row; the next
+    # row's number is this row's plus one when it is itself a candidate.
+    second = user_scan(marked, [scan.running_count("_k", F.col("_c")), scan.next_row("b", ["login_id", "login_type", "_c"])])
     totals = totals_per_key(marked, KEY, F.col("_c"), "_total")
-    pairs = attach_totals(third.where(is_fail() & (F.col("b.login_type") == "fail")), totals, KEY)
+    pairs = attach_totals(second.where(is_fail() & (F.col("b.login_type") == "fail")), totals, KEY)
     partners = second.where(F.col("_c")).select("user_id", "_k", F.col("login_id").alias("third_login_id"))
-    out = expand_to_partners(pairs, KEY, F.col("b._k") + 1, F.col("_total"), partners, "_k")
+    b_k = F.col("_k") + F.when(F.col("b._c"), 1).otherwise(0)
+    out = expand_to_partners(pairs, KEY, b_k + 1, F.col("_total"), partners, "_k")
     return out.select(
         "user_id", F.col("login_id").alias("first_login_id"), F.col("b.login_id").alias("second_login_id"),
         "third_login_id",
