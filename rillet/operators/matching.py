@@ -300,6 +300,11 @@ class _Matcher:
             if self._complete(p):
                 continue
             for q in self._step(p, rec, idx):
+                if q is p:
+                    # Carried over unchanged (the event was skipped): the states
+                    # it reaches without events already exist and were handled.
+                    nxt.append(q)
+                    continue
                 for r in self._closure(q):
                     if self._complete(r):
                         matched.append(r)
@@ -333,7 +338,11 @@ class _Matcher:
                 return []
             # Waiting for the step after the negated one; this event may be it.
             q = _Partial(p.node + 1, 0, True, p.events, p.start_idx, p.start_time)
-            return self._step(q, rec, idx) + [p]
+            moved = [r for r in self._step(q, rec, idx) if r is not q]
+            taken = any(len(r.events) > len(p.events) for r in moved)
+            nxt_node = self.nodes[p.node + 1] if p.node + 1 < len(self.nodes) else None
+            keep = not taken or (nxt_node is not None and nxt_node.entry == "any")
+            return moved + ([p] if keep else [])
         if p.waiting and p.greedy_from is not None:
             loop = self.nodes[p.greedy_from]
             if self._cond(loop, rec, p.events):
