@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rillet.functions.times import col
 from rillet.operators import scan
 
-SEQ_CHUNK = 1 << 16
+SEQ_CHUNK = 1 << 20
 
 
 def with_watermark(

@@ -3,7 +3,7 @@
 A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to a
 single task, so a key holding a third of the data would stall a cluster.
 These scans split each key's rows into *chunks*, contiguous ranges of the
-order (for example 65,536 consecutive ids or one hour of event time), and
+order (for example 2**20 consecutive ids or five minutes of event time), and
 work in two levels:
 
 1. window functions inside ``(key, chunk)``, which spreads a hot key over as
@@ -21,6 +21,12 @@ so only the small summary side is shuffled for the join.
 ``chunk`` must be an expression that never decreases along ``order`` within a
 key.  A null key is a key like any other.
 
+Choosing the width: the rows of one (key, chunk) go to one task, and each key
+has one summary row per chunk in the second level.  The defaults (2**20
+consecutive ids, or 5 minutes of event time) keep a hot key's chunk within a
+task's memory and its summaries to about a million rows even over 10**12 ids,
+or under 9,000 per key and month of event time.
+
 Supported steps (all computed in one pass):
 
 * :func:`prev_row` / :func:`next_row` - the adjacent row's columns;
@@ -86,13 +92,13 @@ def running_count(name: str, cond: Column | None = None) -> Step:
     return Step("running_sum", name, value=one.cast("long"))
 
 
-def id_chunks(c: str | Column, width: int = 1 << 16) -> Column:
+def id_chunks(c: str | Column, width: int = 1 << 20) -> Column:
     """Chunks of ``width`` consecutive values of an integral order column."""
     c = col(c)
     return c - F.pmod(c, F.lit(width))
 
 
-def time_chunks(ts: str | Column, width_us: int = 3_600_000_000) -> Column:
+def time_chunks(ts: str | Column, width_us: int = 300_000_000) -> Column:
     """Chunks of ``width_us`` microseconds of a timestamp order column."""
     us = F.unix_micros(col(ts))
     return us - F.pmod(us, F.lit(width_us))

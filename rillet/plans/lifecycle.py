@@ -21,7 +21,7 @@ from rillet.sources.tables import read_table
 START = "02"
 ENDS = ("00", "01")
 WITHIN_MS = 60_000
-CHUNK_MS = 3_600_000
+CHUNK_MS = 300_000
 ORDER = ["log_time", "ingest_ts", "astatus"]
 
 

@@ -20,7 +20,7 @@ from rillet.sources.tables import read_table
 
 KEY = ["user_id"]
 ORDER = ["login_id"]
-CHUNK_IDS = 1 << 16
+CHUNK_IDS = 1 << 20
 
 
 def _logins(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from rillet.sources.tables import read_table
 HOT = 100.0
 PAIR_WITHIN_US = 10_000_000
 ALERT_WITHIN_US = 20_000_000
-TIME_CHUNK_US = 3_600_000_000
+TIME_CHUNK_US = 300_000_000
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:

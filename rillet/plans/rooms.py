@@ -20,7 +20,7 @@ from rillet.sources.tables import read_table
 
 MINUTE_US = 60_000_000
 WATERMARK_DELAY_US = 10_000_000
-TIME_CHUNK_US = 3_600_000_000
+TIME_CHUNK_US = 300_000_000
 
 
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from rillet.session import use_utc
 from rillet.sources.tables import read_table
 
 INDEX_NAME = "word-counts"
-LINE_CHUNK = 1 << 16
+LINE_CHUNK = 1 << 20
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
