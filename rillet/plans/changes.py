@@ -183,10 +183,12 @@ def latest_merge_of(activity: DataFrame) -> DataFrame:
     null counts as oldest), then a later arrival.
     """
     version = local_text_to_instant("update_time", SHANGHAI)
-    rank = F.struct(version.isNotNull(), version, F.col("ingest_ts"))
     cols = ["astyle", "aname", "log_time", "energy", "age", "tt", "astatus", "create_time", "update_time"]
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(rank, F.col(c)))).alias(c) for c in cols]
-    return activity.groupBy("aid").agg(*aggs)
+    ranked = activity.select(
+        "aid", *cols, F.struct(version.isNotNull().alias("v_ok"), version.alias("v"), F.col("ingest_ts")).alias("_rank")
+    )
+    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct("_rank", F.col(c)))).alias(c) for c in cols]
+    return ranked.groupBy("aid").agg(*aggs)
 
 
 def latest_merge(spark: SparkSession, base_dir: str) -> DataFrame:
