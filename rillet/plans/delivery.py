@@ -99,3 +99,20 @@ def external_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 def external_lookup_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same lookup with results kept in input order within each partition."""
     return _lookups(spark, base_dir, ordered=True)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+SIDE_FILE_ENRICH_SQL = """
+WITH latest AS (SELECT astyle, label FROM (
+  SELECT *, row_number() OVER (PARTITION BY astyle ORDER BY updated_at DESC NULLS LAST, label DESC NULLS LAST,
+                                                   owner DESC NULLS LAST) AS rn FROM style_dim) WHERE rn = 1)
+SELECT a.aid, a.log_time, a.astyle, latest.label FROM activity a LEFT JOIN latest ON a.astyle = latest.astyle
+"""
+CALLBACK_SINK_SQL = "SELECT aid, log_time, astatus FROM activity"
+EXACTLY_ONCE_PUBLISH_SQL = """
+WITH t AS (SELECT unnest(list_filter(regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+'), lambda x: x <> '')) AS word
+           FROM text_lines),
+c AS (SELECT word, count(*) AS cnt FROM t GROUP BY word),
+m AS (SELECT word AS msg_key, '{"word":' || to_json(word) || ',"cnt":' || cnt || '}' AS msg_value FROM c)
+SELECT md5(msg_key || chr(0) || msg_value) AS msg_id, msg_key, msg_value FROM m
+"""

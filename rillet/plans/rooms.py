@@ -232,3 +232,7 @@ IDLE_FLUSH_SQL = _WATERMARKED + """
 SELECT room, make_timestamp(ws) AS window_start, count(*) AS cnt FROM m
 WHERE wm IS NULL OR ws + 60000000 > wm GROUP BY room, ws
 """
+CUSTOM_PARTITION_SQL = "SELECT reading_id, room, CAST(reading_id % 2 AS INTEGER) AS part FROM room_readings"
+REPLICATE_TO_SHARDS_SQL = """
+SELECT reading_id, CAST(s AS INTEGER) AS shard, temperature FROM room_readings CROSS JOIN range(0, 4) t(s)
+"""

@@ -184,3 +184,8 @@ SELECT word AS msg_key, '{{"word":' || to_json(word) || ',"cnt":' || cnt || '}}'
 HOURLY_LINE_ARCHIVE_SQL = """
 SELECT strftime(arrival_ts, '%Y-%m-%d--%H') AS bucket, CAST(line_id AS VARCHAR) || chr(1) || line AS record FROM text_lines
 """
+MAP_PARTITION_SQL = """
+WITH w AS (SELECT line_id, list_filter(regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+'), lambda x: x <> '') AS t
+           FROM text_lines)
+SELECT line_id, CAST(unnest(generate_series(1, len(t))) AS INTEGER) AS pos, unnest(t) AS word FROM w WHERE len(t) > 0
+"""

@@ -32,3 +32,18 @@ def test_external_lookup_against_join(spark, sf_dir):
     assert got.exceptAll(ordered).count() == 0
     first = got.where("status = 'ok'").select(F.get_json_object("value", "$.payments").cast("int").alias("p"))
     assert first.where("p < 1").count() == 0
+
+
+def test_delivery_jobs_match_sql(spark, sf_dir, odd_dir):
+    from rillet.plans import rooms, words
+    from tests.oracle import assert_matches_sql
+
+    cases = [
+        (words.map_partition, words.MAP_PARTITION_SQL), (delivery.side_file_enrich, delivery.SIDE_FILE_ENRICH_SQL),
+        (delivery.callback_sink, delivery.CALLBACK_SINK_SQL),
+        (delivery.exactly_once_publish, delivery.EXACTLY_ONCE_PUBLISH_SQL),
+        (rooms.custom_partition, rooms.CUSTOM_PARTITION_SQL), (rooms.replicate_to_shards, rooms.REPLICATE_TO_SHARDS_SQL),
+    ]
+    for base in (sf_dir, odd_dir):
+        for job, sql in cases:
+            assert_matches_sql(job(spark, base), base, sql)
