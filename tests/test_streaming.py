@@ -173,3 +173,43 @@ def test_match_sequences_stream_with_restart_equals_batch(spark, data_root, scra
         return sorted((r.user_id, r.status, tuple(r.ids)) for r in df.collect())
 
     assert rows(got) == rows(want)
+
+
+def _run_staged(spark, f, staged, run):
+    for i, part in enumerate(staged):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(f["source"], f"p{i}-{name}"))
+        run(i == len(staged) - 1)
+
+
+def test_running_streams_with_restart_equal_batch(spark, data_root, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from rillet.plans import rooms, style_metrics
+    from rillet.sources.tables import SCHEMAS
+    from rillet.streaming import running
+    from rillet.streaming.runner import END_OF_INPUT_SECONDS, close_open_windows, file_stream, idempotent_append, run_available
+
+    sf = os.path.join(data_root, "sf0.001")
+    end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
+    cases = [
+        ("room_readings", "reading_id", {"reading_ts": end, "reading_id": -1, "room": "", "temperature": 0.0},
+         running.moving_average_stream, rooms.moving_average(spark, sf)),
+        ("activity", "ingest_ts", {"ingest_ts": end, "aid": "", "astyle": "", "energy": Decimal("0.00"), "log_time": 0},
+         running.daily_totals_stream, style_metrics.daily_style_running_totals(spark, sf)),
+    ]
+    for table, order, marker, build, want in cases:
+        staged = _split(spark, f"{sf}/{table}.parquet", table, os.path.join(scratch, f"staged-{table}"), 2, [order])
+        f = _folders(os.path.join(scratch, f"job-{table}"))
+
+        def run(last, f=f, table=table, marker=marker, build=build):
+            if last:
+                close_open_windows(spark, f["control"], SCHEMAS[table], marker)
+            stream = file_stream(spark, f["source"], SCHEMAS[table]).unionByName(file_stream(spark, f["control"], SCHEMAS[table]))
+            run_available(build(stream), f["checkpoint"], idempotent_append(f["out"]))
+
+        _run_staged(spark, f, staged, run)
+        got = spark.read.parquet(f["out"]).drop("batch_id")
+        assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect())), table
