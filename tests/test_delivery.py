@@ -47,3 +47,28 @@ def test_delivery_jobs_match_sql(spark, sf_dir, odd_dir):
     for base in (sf_dir, odd_dir):
         for job, sql in cases:
             assert_matches_sql(job(spark, base), base, sql)
+
+
+def test_external_lookup_against_python_summaries(spark, sf_dir):
+    import json
+    from decimal import Decimal
+
+    import pyarrow.parquet as pq
+
+    seen, orders = set(), {}
+    for m in pq.read_table(f"{sf_dir}/payment_messages.parquet").to_pylist():
+        if (m["kafka_partition"], m["msg_offset"]) in seen:
+            continue
+        seen.add((m["kafka_partition"], m["msg_offset"]))
+        p = json.loads(m["payload"], parse_float=str, parse_int=str)
+        if p.get("orderNo") is None:
+            continue
+        n, total = orders.get(p["orderNo"], (0, Decimal(0)))
+        orders[p["orderNo"]] = (n + 1, total + Decimal(str(p["totalAmount"])))
+    for r in delivery.external_lookup(spark, sf_dir).collect():
+        if r.order_no is None:
+            assert r.status == "missing" and r.value is None
+            continue
+        n, total = orders[r.order_no]
+        v = json.loads(r.value, parse_float=Decimal)
+        assert r.status == "ok" and v["payments"] == n and Decimal(str(v["total"])) == total
