@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from rillet.plans.lifecycle import LIFECYCLE_TIMEOUTS_SQL
 from rillet.sources.tables import SCHEMAS
 from rillet.streaming.runner import (
-    END_OF_INPUT_SECONDS, before_end, close_open_windows, file_stream, idempotent_append, run_available,
+    END_OF_INPUT_SECONDS, ROCKSDB, before_end, close_open_windows, file_stream, idempotent_append, run_available,
 )
 
 WITHIN_MS = 60_000
@@ -36,7 +36,6 @@ OUTPUT = StructType([
 _EVENT = StructType([StructField("log_time", LongType()), StructField("ingest_us", LongType()),
                      StructField("astatus", StringType())])
 _OPEN = StructType([StructField("start", LongType())])
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class LifecycleProcessor(StatefulProcessor):
@@ -106,12 +105,11 @@ def lifecycle_stream(activity: DataFrame) -> DataFrame:
 
 def run_lifecycle(spark: SparkSession, source: str, glob: str | None, control: str, checkpoint: str, out: str,
                   finish: bool = True) -> None:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     schema = SCHEMAS["activity"]
     if finish:
         close_open_windows(spark, control, schema, {"log_time": END_OF_INPUT_SECONDS * 1000, "aid": ""})
     stream = file_stream(spark, source, schema, glob).unionByName(file_stream(spark, control, schema))
-    run_available(lifecycle_stream(stream), checkpoint, idempotent_append(out))
+    run_available(lifecycle_stream(stream), checkpoint, idempotent_append(out), state_store=ROCKSDB)
 
 
 def lifecycle_timeouts_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from rillet.plans.logins import SEQ_WITHIN_SQL
 from rillet.sources.tables import SCHEMAS
 from rillet.streaming.matching import match_sequences_stream
 from rillet.streaming.runner import (
-    END_OF_INPUT_SECONDS, close_open_windows, file_stream, idempotent_append, job_folders, read_output, run_available,
+    END_OF_INPUT_SECONDS, ROCKSDB, close_open_windows, file_stream, idempotent_append, job_folders, read_output, run_available,
 )
 
 WITHIN_US = 60_000_000
@@ -40,7 +40,7 @@ def seq_within_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     close_open_windows(spark, f["control"], SCHEMAS["logins"], {"login_ts": end, "login_id": -1, "user_id": ""})
     stream = file_stream(spark, base_dir, SCHEMAS["logins"], "logins.parquet").unionByName(
         file_stream(spark, f["control"], SCHEMAS["logins"]))
-    run_available(answered_failures(stream), f["checkpoint"], idempotent_append(f["out"]))
+    run_available(answered_failures(stream), f["checkpoint"], idempotent_append(f["out"]), state_store=ROCKSDB)
     return read_output(spark, f["out"], ["user_id", "fail_login_id", "status", "success_login_id"])
 
 

@@ -25,7 +25,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pyspark import cloudpickle
 
 Fold = Callable[[tuple, object, list[tuple], int], tuple[object, list[tuple]]]
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class OrderedFoldProcessor(StatefulProcessor):
@@ -95,9 +94,9 @@ def ordered_fold(
     ``stream`` must be watermarked on ``event_ts``; ``event_cols`` (matching
     ``event_schema``, sorted by its fields in order) must start with the
     event time in epoch milliseconds.  Events are replayed in the order of
-    their tuples; ``distinct`` folds identical events once.
+    their tuples; ``distinct`` folds identical events once.  Run the result
+    with ``run_available(..., state_store=ROCKSDB)``.
     """
-    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     rows = stream.select(*keys, event_ts, *event_cols)
     processor = OrderedFoldProcessor(fold, event_schema, out_schema, event_schema.fields[0].name, distinct)
     return rows.groupBy(*keys).transformWithStateInPandas(processor, out_schema, "Append", "EventTime")

@@ -18,7 +18,7 @@ from rillet.plans.racks import ALERT_WITHIN_US, ESCALATION_ALERTS_SQL, HOT, PAIR
 from rillet.sources.tables import SCHEMAS
 from rillet.streaming.ordered import event_millis, ordered_fold
 from rillet.streaming.runner import (
-    END_OF_INPUT_SECONDS, before_end, close_open_windows, file_stream, job_folders, read_output, run_available,
+    END_OF_INPUT_SECONDS, ROCKSDB, before_end, close_open_windows, file_stream, job_folders, read_output, run_available,
 )
 
 EVENT = StructType([
@@ -90,7 +90,7 @@ def run_monitor(spark: SparkSession, source: str, glob: str | None, control: str
         end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
         close_open_windows(spark, control, schema, {"event_ts": end, "event_id": -1, "rack_id": -1, "kind": "end"})
     stream = file_stream(spark, source, schema, glob).unionByName(file_stream(spark, control, schema))
-    run_available(monitor_stream(stream), checkpoint, _write_outputs(out))
+    run_available(monitor_stream(stream), checkpoint, _write_outputs(out), state_store=ROCKSDB)
 
 
 def escalation_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -43,14 +43,35 @@ def file_stream(
     return reader.parquet(path)
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
 def run_available(
-    df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], name: str | None = None
+    df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], name: str | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
-    """Process everything available now, batch by batch, then stop (state is kept)."""
+    """Process everything available now, batch by batch, then stop (state is kept).
+
+    ``state_store`` names a state store provider for this query only (the
+    custom stateful processors need RocksDB); the session setting is restored
+    once the query has started, so other queries keep their own.
+    """
     writer = df.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    spark = df.sparkSession
+    previous = spark.conf.get(_PROVIDER, None)
+    if state_store:
+        spark.conf.set(_PROVIDER, state_store)
+    try:
+        query = writer.start()
+    finally:
+        if state_store:
+            if previous is None:
+                spark.conf.unset(_PROVIDER)
+            else:
+                spark.conf.set(_PROVIDER, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -20,7 +20,7 @@ from rillet.plans.style_metrics import DAILY_STYLE_RUNNING_TOTALS_SQL
 from rillet.sources.tables import SCHEMAS
 from rillet.streaming.ordered import event_millis, ordered_fold
 from rillet.streaming.runner import (
-    END_OF_INPUT_SECONDS, before_end, close_open_windows, file_stream, idempotent_append, job_folders, read_output,
+    END_OF_INPUT_SECONDS, ROCKSDB, before_end, close_open_windows, file_stream, idempotent_append, job_folders, read_output,
     run_available,
 )
 
@@ -63,7 +63,7 @@ def moving_average_continuous(spark: SparkSession, base_dir: str) -> DataFrame:
                        {"reading_ts": end, "reading_id": -1, "room": "", "temperature": 0.0})
     stream = file_stream(spark, base_dir, SCHEMAS["room_readings"], "room_readings.parquet").unionByName(
         file_stream(spark, f["control"], SCHEMAS["room_readings"]))
-    run_available(moving_average_stream(stream), f["checkpoint"], idempotent_append(f["out"]))
+    run_available(moving_average_stream(stream), f["checkpoint"], idempotent_append(f["out"]), state_store=ROCKSDB)
     return read_output(spark, f["out"], [x.name for x in SMOOTHED.fields])
 
 
@@ -110,7 +110,7 @@ def daily_style_running_totals_continuous(spark: SparkSession, base_dir: str) ->
                        {"ingest_ts": end, "aid": "", "astyle": "", "energy": Decimal("0.00"), "log_time": 0})
     stream = file_stream(spark, base_dir, SCHEMAS["activity"], "activity.parquet").unionByName(
         file_stream(spark, f["control"], SCHEMAS["activity"]))
-    run_available(daily_totals_stream(stream), f["checkpoint"], idempotent_append(f["out"]))
+    run_available(daily_totals_stream(stream), f["checkpoint"], idempotent_append(f["out"]), state_store=ROCKSDB)
     return read_output(spark, f["out"], [x.name for x in TOTALS.fields])
 
 

@@ -6,6 +6,7 @@ from rillet.plans import movies, words
 from rillet.sinks.tables import _mkdirs
 from rillet.streaming import activity, trending
 from rillet.streaming import words as stream_words
+from rillet.streaming.runner import ROCKSDB
 
 
 def _split(spark, src, table, folder, parts, order):
@@ -163,7 +164,7 @@ def test_match_sequences_stream_with_restart_equals_batch(spark, data_root, scra
         stream = file_stream(spark, f["source"], SCHEMAS["logins"]).unionByName(file_stream(spark, f["control"], SCHEMAS["logins"]))
         found = match_sequences_stream(stream, ["user_id"], ["login_id"], "login_id", pattern, "login_ts",
                                        within_us=60_000_000, report_timeouts=True)
-        run_available(found, f["checkpoint"], idempotent_append(f["out"]))
+        run_available(found, f["checkpoint"], idempotent_append(f["out"]), state_store=ROCKSDB)
     got = spark.read.parquet(f["out"]).drop("batch_id")
     logins = spark.read.parquet(f"{sf}/logins.parquet")
     want = match_sequences(logins, ["user_id"], ["login_ts", "login_id"], "login_id", pattern, time_col="login_ts",
@@ -208,7 +209,7 @@ def test_running_streams_with_restart_equal_batch(spark, data_root, scratch):
             if last:
                 close_open_windows(spark, f["control"], SCHEMAS[table], marker)
             stream = file_stream(spark, f["source"], SCHEMAS[table]).unionByName(file_stream(spark, f["control"], SCHEMAS[table]))
-            run_available(build(stream), f["checkpoint"], idempotent_append(f["out"]))
+            run_available(build(stream), f["checkpoint"], idempotent_append(f["out"]), state_store=ROCKSDB)
 
         _run_staged(spark, f, staged, run)
         got = spark.read.parquet(f["out"]).drop("batch_id")
