@@ -82,8 +82,11 @@ class LifecycleProcessor(StatefulProcessor):
         for batch in rows:
             new.extend(zip(batch["log_time"].tolist(), batch["ingest_us"].tolist(), batch["astatus"].tolist()))
         if new:
+            # Only buffer here: a timer at the earliest new event replays the
+            # buffer once the watermark passes it, so state is read once.
             self.buffer.appendList([(int(a), int(b), c) for a, b, c in new])
-        yield from self._settle(key[0], timerValues.getCurrentWatermarkInMs())
+            self.handle.registerTimer(min(int(a) for a, _, _ in new))
+        return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         yield from self._settle(key[0], timerValues.getCurrentWatermarkInMs())

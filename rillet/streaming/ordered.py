@@ -69,8 +69,11 @@ class OrderedFoldProcessor(StatefulProcessor):
                 raise KeyError(f"columns {list(batch.columns)} lack {missing}")
             new.extend(tuple(_plain(v) for v in r) for r in batch[names].itertuples(index=False, name=None))
         if new:
+            # Only buffer here: a timer at the earliest new event replays the
+            # buffer once the watermark passes it, so state is read once.
             self.buffer.appendList(new)
-        yield from self._settle(key, timerValues.getCurrentWatermarkInMs())
+            self.handle.registerTimer(min(e[self.time_index] for e in new))
+        return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         yield from self._settle(key, timerValues.getCurrentWatermarkInMs())
