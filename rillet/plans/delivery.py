@@ -81,12 +81,28 @@ def _order_store(spark: SparkSession, base_dir: str, path: str) -> None:
     write_store(summary.select("order_no", F.to_json(F.struct("payments", "total")).alias("v")), "order_no", "v", path)
 
 
+def is_local_path(path: str) -> bool:
+    """True for paths every Python worker can open directly (no URI scheme, or file:)."""
+    return "://" not in path or path.startswith("file://")
+
+
+def lookup_by_join(keys: DataFrame, key: str, store_path: str) -> DataFrame:
+    """The store read as a table and left-joined: the same columns as :func:`async_lookup`."""
+    store = keys.sparkSession.read.parquet(store_path).select(F.col("k").alias(key), F.col("v").alias("value"))
+    out = keys.join(checked_broadcast(store), on=key, how="left")
+    status = F.when(F.col("value").isNotNull(), "ok").otherwise("missing")
+    return out.select(*keys.columns, status.alias("status"), "value")
+
+
 def _lookups(spark: SparkSession, base_dir: str, ordered: bool) -> DataFrame:
     use_utc(spark)
     store = work_folder(spark, "order-store")
     _order_store(spark, base_dir, store)
     msgs = read_table(spark, base_dir, "payment_messages")
     keys = msgs.select("kafka_partition", "msg_offset", M.field(M.fields_of("payload"), "orderNo").alias("order_no"))
+    if not is_local_path(store):
+        # Workers cannot open the store files directly; the store reads as a table.
+        return lookup_by_join(keys, "order_no", store)
     path = store.replace("file://", "")
     return async_lookup(keys, "order_no", lambda: BucketedStoreClient(path), ordered=ordered)
 

@@ -72,3 +72,20 @@ def test_external_lookup_against_python_summaries(spark, sf_dir):
         n, total = orders[r.order_no]
         v = json.loads(r.value, parse_float=Decimal)
         assert r.status == "ok" and v["payments"] == n and Decimal(str(v["total"])) == total
+
+
+def test_lookup_by_join_equals_client_lookup(spark, sf_dir, scratch):
+    import os
+
+    from rillet.plans.delivery import _order_store, lookup_by_join
+    from rillet.functions import messages as M
+    from rillet.operators.lookup import async_lookup
+    from rillet.sources.kv import BucketedStoreClient
+
+    store = os.path.join(scratch, "store")
+    _order_store(spark, sf_dir, store)
+    msgs = spark.read.parquet(f"{sf_dir}/payment_messages.parquet")
+    keys = msgs.select("kafka_partition", "msg_offset", M.field(M.fields_of("payload"), "orderNo").alias("order_no"))
+    a = lookup_by_join(keys, "order_no", store)
+    b = async_lookup(keys, "order_no", lambda: BucketedStoreClient(store))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
