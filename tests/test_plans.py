@@ -33,3 +33,39 @@ def test_flagship_pushes_filter_and_prunes_columns(spark, sf_dir):
 def test_small_dimension_is_broadcast(spark, sf_dir):
     plan = _plan(styles.broadcast_lookup(spark, sf_dir))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def _nodes(plan):
+    """All physical plan nodes (the adaptive wrapper is looked through)."""
+    stack, out = [plan], []
+    while stack:
+        node = stack.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.inputPlan()
+        out.append(node)
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return out
+
+
+def _reduced_below(node) -> bool:
+    """True when an aggregate or a limit lies between ``node`` and every scan below it."""
+    children = node.children()
+    kids = [children.apply(i) for i in range(children.size())]
+    if not kids:
+        return False
+    name = node.nodeName()
+    if "Aggregate" in name or "Limit" in name or name == "TakeOrderedAndProject":
+        return True
+    return all(_reduced_below(k) for k in kids)
+
+
+UNPARTITIONED_CHECK = RELATIONAL + [logins.first_n, logins.sorted_top_n, racks.seq_event_order, rooms.allowed_lateness]
+
+
+@pytest.mark.parametrize("job", UNPARTITIONED_CHECK, ids=[j.__name__ for j in UNPARTITIONED_CHECK])
+def test_no_unpartitioned_window_over_raw_rows(spark, sf_dir, job):
+    plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan()
+    for node in _nodes(plan):
+        if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+            assert _reduced_below(node.child()), node.toString()
