@@ -292,8 +292,9 @@ class _Matcher:
                 (expired if t - p.start_time >= self.within else alive).append(p)
             self.partials = alive
             self._report_timeouts(expired, alive)
-        start = _Partial(0, 0, True, [], idx, t)
-        candidates = self.partials + (self._closure(start) if own else [])
+        candidates = list(self.partials)
+        if own and self._may_start(rec):
+            candidates += self._closure(_Partial(0, 0, True, [], idx, t))
         nxt: list[_Partial] = []
         matched: list[_Partial] = []
         for p in candidates:
@@ -321,6 +322,13 @@ class _Matcher:
             self.matched.add(tuple(e[0] for e in m.events))
             limit = max(limit, self._apply_skip(m))
 
+    def _may_start(self, rec) -> bool:
+        """Whether ``rec`` can begin a match (skips building start states for most events)."""
+        first = self.nodes[0]
+        if first.min_times == 0 or 0 in self.skip_edges or first.negate or first.cond is None:
+            return True
+        return bool(rec[f"_c{first.cond}"])
+
     def _exhausted(self, p: _Partial) -> bool:
         node = self.nodes[p.node]
         return (not p.waiting) and node.max_times is not None and p.count >= node.max_times
