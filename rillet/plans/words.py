@@ -189,3 +189,16 @@ WITH w AS (SELECT line_id, list_filter(regexp_split_to_array(lower(line), '[^A-Z
            FROM text_lines)
 SELECT line_id, CAST(unnest(generate_series(1, len(t))) AS INTEGER) AS pos, unnest(t) AS word FROM w WHERE len(t) > 0
 """
+
+
+def word_count_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts of text files (one record per line), the job's plain-text input form."""
+    from rillet.sources.files import text_lines
+
+    return count_words(text_lines(spark, path).withColumnRenamed("value", "line"))
+
+
+def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Counts written by :func:`rillet.sinks.files.write_word_counts`, read back as (word, cnt)."""
+    parts = F.split(F.col("value"), " ")
+    return spark.read.text(path).select(parts.getItem(0).alias("word"), parts.getItem(1).cast("long").alias("cnt"))

@@ -39,3 +39,19 @@ def test_table_write_ids_are_stable_and_unique(spark, sf_dir):
     two = words.word_count_table_write(spark, sf_dir)
     assert one.select("id", "word_text").exceptAll(two.select("id", "word_text")).count() == 0
     assert one.select("id").distinct().count() == one.count()
+
+
+def test_word_count_job_on_text_files(spark, sf_dir, scratch):
+    import os
+
+    from rillet.sinks.files import write_lines, write_word_counts
+
+    lines_dir, counts_dir = os.path.join(scratch, "lines"), os.path.join(scratch, "counts")
+    write_lines(spark.read.parquet(f"{sf_dir}/text_lines.parquet"), lines_dir, column="line")
+    counts = words.word_count_from_text(spark, lines_dir)
+    write_word_counts(counts, counts_dir)
+    write_word_counts(counts, counts_dir)  # the target is replaced, not appended to
+    back = words.read_word_counts(spark, counts_dir)
+    want = words.word_count(spark, sf_dir)
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    assert all(" " in line for line in [r.value for r in spark.read.text(counts_dir).limit(5).collect()])
