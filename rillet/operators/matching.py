@@ -83,7 +83,7 @@ class _Node:
     after: list[int] = field(default_factory=list)
 
 
-def _compile(pattern: Sequence[Step | Group]):
+def compile_pattern(pattern: Sequence[Step | Group]):
     """Flatten steps and groups into nodes; groups are unrolled by their bounds.
 
     A group repeated ``n..m`` times becomes ``n`` copies plus ``m - n``
@@ -161,7 +161,7 @@ def match_sequences(
     ``first_id``, ``last_id``, ``n_events``, ``ids`` (event ids in order) and
     ``steps`` (step name to the ids it captured).
     """
-    nodes, conds, untils, skip_edges = _compile(pattern)
+    nodes, conds, untils, skip_edges = compile_pattern(pattern)
     time_expr = F.unix_micros(F.col(time_col)) if time_col else F.lit(0).cast("long")
     cols = [
         *[F.col(k) for k in keys], F.col(event_id).cast("long").alias("_id"), time_expr.alias("_t"),
@@ -198,7 +198,7 @@ def match_sequences(
                     if matcher is not None:
                         out.extend(matcher.finish())
                     current = gkey
-                    matcher = _Matcher(nodes, skip_edges, tuple(rec[k] for k in key_names), within_us, skip,
+                    matcher = KeyMatcher(nodes, skip_edges, tuple(rec[k] for k in key_names), within_us, skip,
                                        report_timeouts, split, n_cond, n_until, payload_names)
                 matcher.feed(rec)
                 if len(out) >= 10_000:
@@ -229,7 +229,7 @@ def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame.from_records(rows, columns=[f.name for f in schema.fields])
 
 
-class _Matcher:
+class KeyMatcher:
     """Runs the automaton over one key's events (in order)."""
 
     def __init__(self, nodes, skip_edges, key, within_us, skip, report_timeouts, split, n_cond, n_until, payload):

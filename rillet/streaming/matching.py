@@ -1,6 +1,6 @@
 """General sequence matching on streams.
 
-Each key's automaton (:class:`rillet.operators.matching._Matcher`, its open
+Each key's automaton (:class:`rillet.operators.matching.KeyMatcher`, its open
 partial matches) is kept in the state store between micro-batches by
 :mod:`rillet.streaming.ordered`; settled events are fed to it in event-time
 order.  With a ``within`` limit, an event-time timer at the earliest deadline
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.operators.matching import Group, Step, _compile, _Matcher, output_schema
+from rillet.operators.matching import Group, KeyMatcher, Step, compile_pattern, output_schema
 from rillet.streaming.ordered import event_millis, ordered_fold
 from rillet.streaming.runner import before_end
 
@@ -28,7 +28,7 @@ class _MatcherFold:
 
     def __call__(self, key, memory, events, watermark_ms):
         nodes, skip_edges, within_us, skip, report, payload = self.args
-        matcher = memory or _Matcher(nodes, skip_edges, tuple(key), within_us, skip, report, False,
+        matcher = memory or KeyMatcher(nodes, skip_edges, tuple(key), within_us, skip, report, False,
                                      self.n_cond, self.n_until, list(payload))
         for e in events:
             rec = {(("_" + n[3:]) if n.startswith("ev_") else n): v for n, v in zip(self.names, e)}
@@ -58,7 +58,7 @@ def match_sequences_stream(
     Events are ordered by ``time_col`` then ``order``; output columns are those
     of :func:`rillet.operators.matching.match_sequences`.
     """
-    nodes, conds, untils, skip_edges = _compile(pattern)
+    nodes, conds, untils, skip_edges = compile_pattern(pattern)
     timed = stream.withWatermark(time_col, disorder).where(before_end(time_col))
     # Field names starting with an underscore do not survive the trip into the
     # processor, so the matcher's internal names travel with an ``ev_`` prefix.
