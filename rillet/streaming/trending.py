@@ -1,9 +1,9 @@
 """The trending-movies job as a continuous query.
 
 Ratings stream in with up to 4 hours of disorder.  Scores are summed per
-movie and 180-minute window sliding by 5 minutes; a window is final once the
-watermark (newest time minus 4 hours) passes its end, and append mode emits
-it exactly once.  All movies of a window are emitted in the same micro-batch,
+movie and 5-minute pane, then per 180-minute window sliding by 5 minutes (two
+chained stateful aggregations); a window is final once the watermark (newest
+time minus 4 hours) passes its end, and append mode emits it exactly once.  All movies of a window are emitted in the same micro-batch,
 so each batch ranks its own windows (``WindowGroupLimit``) and stores the top
 three under its batch id.
 """
@@ -24,10 +24,19 @@ DISORDER = "4 hours"
 
 
 def scored_windows(ratings: DataFrame, size: str = "180 minutes", slide: str = "5 minutes") -> DataFrame:
-    """Streaming window scores per movie, final windows only (append mode)."""
+    """Streaming window scores per movie, final windows only (append mode).
+
+    Ratings are first summed per movie and 5-minute pane; each final pane then
+    enters the 36 sliding windows that contain it (its ``window_time`` lies in
+    exactly those), so the sliding state is updated once per pane instead of
+    once per rating.
+    """
     timed = ratings.withColumn("rated_ts", F.timestamp_seconds("rated_at")).withWatermark("rated_ts", DISORDER)
     real = timed.where(before_end("rated_ts") & (F.col("rating") > 0))
-    return real.groupBy(F.window("rated_ts", size, slide), "item_id").agg(F.sum("rating").alias("score"))
+    panes = real.groupBy(F.window("rated_ts", slide).alias("pane"), "item_id").agg(F.sum("rating").alias("pane_score"))
+    return panes.groupBy(F.window(F.window_time("pane"), size, slide), "item_id").agg(
+        F.sum("pane_score").alias("score")
+    )
 
 
 def rank_batch(batch: DataFrame, n: int = 3) -> DataFrame:
