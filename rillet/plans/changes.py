@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from rillet.functions import messages as M
 from rillet.functions.times import SHANGHAI, local_text_to_instant
-from rillet.functions.times import micros
 from rillet.operators.windows import tumbling_aggregate
 from rillet.session import use_utc
 from rillet.sources.tables import read_table

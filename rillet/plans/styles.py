@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rillet.functions.numbers import truncated_mean
 from rillet.functions.times import micros
 from rillet.operators.ranking import top_n_per_group
-from rillet.operators.relational import checked_broadcast, dim_preserving_join, latest_per_key, lookup
+from rillet.operators.relational import dim_preserving_join, latest_per_key, lookup
 from rillet.operators.windows import hopping_aggregate, tumbling_aggregate
 from rillet.session import use_utc
 from rillet.sources.tables import read_table

@@ -1,10 +1,9 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from rillet.plans import movies
-from rillet.sinks.files import read_delimited, write_delimited
+from rillet.sinks.files import read_delimited
 from rillet.sources.tables import SCHEMAS
 from tests.oracle import assert_matches_sql
 

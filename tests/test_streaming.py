@@ -3,7 +3,6 @@ import os
 from pyspark.sql import functions as F
 
 from rillet.plans import movies, words
-from rillet.sinks.tables import _mkdirs
 from rillet.streaming import activity, trending
 from rillet.streaming import words as stream_words
 from rillet.streaming.runner import ROCKSDB
