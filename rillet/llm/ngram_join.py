@@ -26,7 +26,7 @@ SIMILARITY_PCT = 75
 #: Share of a document's n-grams, smallest hashes first, that the first pass compares.
 PROBE = 0.4
 #: Segments into which an n-gram set is cut when the overlap of a pair is counted.
-SEGMENTS = 8
+SEGMENTS = 32
 BLOCK_DOCS = 30_000
 
 _BLOCK = "block long, ids array<long>, classes array<long>, sizes array<int>, kept array<int>, grams binary"
@@ -160,13 +160,14 @@ def _rare_grams(pct: int):
             rank = np.arange(len(grams)) - starts[owner]
             shared = np.bincount(owner, counts > 1, minlength=len(sizes)).astype(np.int64)
             misses = _allowed_misses(sizes.astype(np.int64), pct)
+            common = np.bincount(owner, np.log2(np.maximum(counts, 1)), minlength=len(sizes)) / np.maximum(sizes, 1)
             counts, grams = counts[order], grams[order]
             keep = (counts > 1) & (rank <= misses[owner]) & (shared >= sizes - misses)[owner]
             who = owner[keep]
             out.append(pa.table({"gram": grams[keep].view(np.int64), "class": classes[who],
-                                 "n": sizes[who].astype(np.int32), "shared": shared[who].astype(np.int32)}))
+                                 "n": sizes[who].astype(np.int32), "shared": shared[who].astype(np.int32), "common": common[who]}))
         return pa.concat_tables(out) if out else pa.schema(
-            [("gram", pa.int64()), ("class", pa.int64()), ("n", pa.int32()), ("shared", pa.int32())]).empty_table()
+            [("gram", pa.int64()), ("class", pa.int64()), ("n", pa.int32()), ("shared", pa.int32()), ("common", pa.float64())]).empty_table()
 
     return pick
 
@@ -197,7 +198,8 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     partial = (pairs.select("a", "b").join(left, "a").join(right, ["b", "segment"])
                .select("a", "b", "segment", F.size(F.array_intersect("left", "right")).alias("part")))
     once = partial.groupBy("a", "b", "segment").agg(F.max("part").alias("part"))
-    return once.groupBy("a", "b").agg(F.sum("part").cast("int").alias("overlap"))
+    return once.groupBy("a", "b").agg(
+        F.sum("part").cast("int").alias("overlap"), F.sort_array(F.collect_list(F.struct("segment", "part"))).alias("parts"))
 
 
 def _similar(overlap, size_a, size_b, pct: int):
@@ -208,30 +210,31 @@ def _links(rare: DataFrame, sets: DataFrame, pct: int, folder: str) -> DataFrame
     """Links that connect every two similar classes, directly or through others.
 
     All classes holding an n-gram are first compared with one of them, the
-    pivot (that with the smallest set).  Two classes both linked with the pivot
+    pivot.  That is the class whose n-grams are the most widespread, which among
+    edited copies of a text is the one nearest to the original.  Two classes both linked with the pivot
     need no comparison of their own.  Of the rest, a pair is compared unless
-    what each shares with the pivot proves it dissimilar.
+    what each shares with the pivot, in all and segment by segment, proves it
+    dissimilar.
     """
     spark = rare.sparkSession
-    pivots = rare.groupBy("gram").agg(F.min(F.struct("n", "class")).alias("p"))
-    near = rare.join(pivots, "gram").select("gram", "class", "n", "shared", F.col("p.class").alias("pivot"), F.col("p.n").alias("pivot_n"))
-    near.write.parquet(f"{folder}/near")
-    near = spark.read.parquet(f"{folder}/near")
-    to_pivot = near.where("class <> pivot").select(F.col("class").alias("a"), F.col("pivot").alias("b"), "n", "pivot_n").distinct()
-    found = _overlaps(to_pivot, sets).join(to_pivot, ["a", "b"]).withColumn("linked", _similar(F.col("overlap"), F.col("n"), F.col("pivot_n"), pct))
-    found.write.parquet(f"{folder}/to_pivot")
-    found = spark.read.parquet(f"{folder}/to_pivot")
-
-    known = near.where("class <> pivot").join(
-        found.select(F.col("a").alias("class"), F.col("b").alias("pivot"), "overlap", "linked"), ["class", "pivot"])
-    known = known.select("gram", "class", "n", "linked", "overlap", (F.col("shared") - F.col("overlap")).alias("other"))
-    x, y = known.where("not linked").alias("x"), known.alias("y")
-    most = F.least("x.overlap", "y.overlap") + F.greatest(F.lit(0), F.least("x.other", "y.other"))
-    most = F.least(most, F.col("x.n"), F.col("y.n"))
-    rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.class") != F.col("y.class"))
-                   & (F.col("y.linked") | (F.col("x.class") < F.col("y.class")))
-                   & _similar(most, F.col("x.n"), F.col("y.n"), pct))
-            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b"), F.col("x.n").alias("n"), F.col("y.n").alias("m")).distinct())
+    pivots = rare.groupBy("gram").agg(F.max(F.struct("common", "class", "n")).alias("p"))
+    to_pivot = rare.join(pivots, "gram").where(F.col("class") != F.col("p.class")).select(
+        F.col("class").alias("a"), F.col("p.class").alias("b"), "n", F.col("p.n").alias("pivot_n"), "shared").distinct()
+    to_pivot.write.parquet(f"{folder}/to_pivot")
+    to_pivot = spark.read.parquet(f"{folder}/to_pivot")
+    found = _overlaps(to_pivot, sets).join(to_pivot, ["a", "b"]).select(
+        "a", "b", "n", _similar(F.col("overlap"), F.col("n"), F.col("pivot_n"), pct).alias("linked"), "overlap",
+        F.greatest(F.lit(0), F.col("shared") - F.col("overlap")).alias("other"), F.col("parts.part").alias("parts"))
+    found.write.parquet(f"{folder}/compared")
+    found = spark.read.parquet(f"{folder}/compared")
+
+    x, y = found.where("not linked").alias("x"), found.alias("y")
+    other = F.least("x.other", "y.other")
+    most = F.least(F.least("x.overlap", "y.overlap") + other, "x.n", "y.n")
+    inside = F.aggregate(F.zip_with("x.parts", "y.parts", lambda a, b: F.least(a, b)), F.lit(0), lambda total, part: total + part)
+    rest = x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.a") != F.col("y.a")) & (F.col("y.linked") | (F.col("x.a") < F.col("y.a")))
+                  & _similar(most, F.col("x.n"), F.col("y.n"), pct) & _similar(inside + other, F.col("x.n"), F.col("y.n"), pct))
+    rest = rest.select(F.col("x.a").alias("a"), F.col("y.a").alias("b"), F.col("x.n").alias("n"), F.col("y.n").alias("m")).distinct()
     rest.write.parquet(f"{folder}/rest")
     rest = spark.read.parquet(f"{folder}/rest")
     more = _overlaps(rest, sets).join(rest, ["a", "b"]).where(_similar(F.col("overlap"), F.col("n"), F.col("m"), pct))
@@ -270,7 +273,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts.mapInArrow(_blocks(n, similarity_pct, None), _BLOCK).write.parquet(f"{folder}/sets")
     blocks = spark.read.parquet(f"{folder}/sets")
     rare = (blocks.groupBy("block").cogroup(_fragment_counts(blocks, 8, fragments).groupBy("block"))
-            .applyInArrow(_rare_grams(similarity_pct), "gram long, class long, n int, shared int"))
+            .applyInArrow(_rare_grams(similarity_pct), "gram long, class long, n int, shared int, common double"))
     sets = blocks.select("classes", "kept", "grams").mapInArrow(_segments, "class long, segment int, grams array<long>")
     links = _links(rare, sets, similarity_pct, folder)
     roots = connected_components(links)
