@@ -41,9 +41,10 @@ def template(text: Column) -> Column:
 def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int = WINDOW) -> DataFrame:
     """One row per window: ``id``, ``at`` (first word), ``words`` in the text, ``hash``, and the values at its placeholders."""
     text = F.trim(F.regexp_replace(text_col, r"[\x20\x09-\x0D]+", " "))
-    split = texts.select(F.col(id_col).alias("id"), F.split(text, " ").alias("raw"), F.split(template(text), " ").alias("terms"))
     value = f"[{NUMBER}{NAME}{UNIT}]"
-    split = split.where(F.size("terms") >= size).withColumn("valued", F.exists("terms", lambda w: w.rlike(value)))
+    shaped = texts.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("template", template(F.col("text")))
+    split = shaped.select("id", F.split("text", " ").alias("raw"), F.split("template", " ").alias("terms"), F.col("template").rlike(value).alias("valued"))
+    split = split.where(F.size("terms") >= size)
 
     def window(at: Column) -> Column:
         places = [at + k for k in range(size)]
