@@ -45,14 +45,14 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int = W
     shaped = texts.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("template", template(F.col("text")))
     split = shaped.select("id", F.split("text", " ").alias("raw"), F.split("template", " ").alias("terms"), F.col("template").rlike(value).alias("valued"))
     split = split.where(F.size("terms") >= size)
-
-    def window(at: Column) -> Column:
-        places = [at + k for k in range(size)]
-        slots = F.array(*(F.when(F.get("terms", p).rlike(value), F.get("raw", p)) for p in places))
-        return F.struct(at.alias("at"), F.xxhash64(*(F.get("terms", p) for p in places)).alias("hash"), F.when(F.col("valued"), slots).alias("slots"))
-
-    starts = F.sequence(F.lit(0), F.size("terms") - size)
-    return split.select("id", F.size("terms").alias("words"), F.inline(F.transform(starts, window)))
+    values = F.zip_with("terms", "raw", lambda term, raw: F.when(term.rlike(value), raw))
+    count = F.size("terms")
+    split = split.select("id", count.alias("words"), F.transform("terms", lambda term: F.xxhash64(term)).alias("hashes"),
+                         F.when(F.col("valued"), values).otherwise(F.array_repeat(F.lit(None).cast("string"), count)).alias("values"))
+    shifted = [F.slice(name, k + 1, F.col("words") - size + 1).alias(f"{name}_{k}") for name in ("hashes", "values") for k in range(size)]
+    windows = split.select("id", "words", F.posexplode(F.arrays_zip(*shifted)).alias("at", "window"))
+    return windows.select("id", "words", "at", F.xxhash64(*(F.col("window")[f"hashes_{k}"] for k in range(size))).alias("hash"),
+                          F.array(*(F.col("window")[f"values_{k}"] for k in range(size))).alias("slots"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
@@ -74,7 +74,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         items = F.broadcast(items)
     hits = template_windows(docs, id_col, text_col).where("id is not null").drop("words").join(items, "hash")
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc")), lambda p: p["item"].isNotNull())
-    hits = hits.select("id", "item", "item_words", "item_at", "at", F.when(F.col("item_slots").isNotNull(), pairs).alias("pairs"))
+    hits = hits.select("id", "item", "item_words", "item_at", "at", pairs.alias("pairs"))
 
     lined_up = hits.groupBy("id", "item", "item_words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("places"), F.min("at").alias("at"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
