@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents scored below the toxicity threshold by a model of the labelled ones."""
     source = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     model = toxicity.train(source, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.with_toxicity(docs, model, score_col="_toxicity").where(F.col("_toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    return toxicity.with_toxicity(docs, model, score_col="_rillet_toxicity").where(F.col("_rillet_toxicity") < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     groups = ngram_join.similar_groups(docs)
     others = groups.where("component_id <> doc_id").select("doc_id").distinct()
     kept = docs.join(others, "doc_id", "left_anti")
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    return kept.withColumn("_rillet_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_rillet_text"]).select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,9 +75,9 @@ def delete_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     A document that is all repetition keeps an empty text.
     """
-    runs = repeated_runs(docs, id_col, text_col, min_words).groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_copy")).agg(
-        F.collect_list(F.struct("first_line", "last_line")).alias("_runs"))
-    found = docs.join(runs, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_copy")), "left")
-    kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.exists("_runs", lambda r: i.between(r["first_line"], r["last_line"])))
-    text = F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    runs = repeated_runs(docs, id_col, text_col, min_words).groupBy(F.col(id_col).alias("_rillet_id"), F.col("text_hash").alias("_rillet_copy")).agg(
+        F.collect_list(F.struct("first_line", "last_line")).alias("_rillet_runs"))
+    found = docs.join(runs, F.col(id_col).eqNullSafe(F.col("_rillet_id")) & (F.xxhash64(text_col) == F.col("_rillet_copy")), "left")
+    kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.exists("_rillet_runs", lambda r: i.between(r["first_line"], r["last_line"])))
+    text = F.when(F.col("_rillet_runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     return found.withColumn(text_col, text).select(*docs.columns)

@@ -77,9 +77,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     count as the source with the empty name.
     """
     spark = docs.sparkSession
-    rows = docs.drop("mix_pass", "mix_block", "mix_rank").withColumn("_group", F.coalesce(F.col(source_col).cast("string"), F.lit("")))
-    rows = rows.withColumn("_tokens", tokens(F.col(text_col)))
-    totals = cut_lineage(spark, rows.groupBy("_group").agg(F.sum("_tokens").alias("tokens"), F.count("*").alias("docs")))
+    rows = docs.drop("mix_pass", "mix_block", "mix_rank").withColumn("_rillet_group", F.coalesce(F.col(source_col).cast("string"), F.lit("")))
+    rows = rows.withColumn("_rillet_tokens", tokens(F.col(text_col)))
+    totals = cut_lineage(spark, rows.groupBy("_rillet_group").agg(F.sum("_rillet_tokens").alias("tokens"), F.count("*").alias("docs")))
     power = exponent(totals, max_passes, target_entropy)
     weight = F.pow(F.col("tokens").cast("double"), F.lit(power))
     sums = totals.agg(F.sum(weight).alias("weights"), F.max(F.col("tokens") / weight).alias("scale")).first()
@@ -87,23 +87,23 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return rows.select(*docs.columns, *(F.lit(0).cast("long").alias(c) for c in ("mix_pass", "mix_block", "mix_rank")))
     total = float(budget) if budget else sums.scale * sums.weights
     blocks = max(1, round(total / block_tokens))
-    plan = totals.select("_group", (F.lit(total / sums.weights) * weight).alias("_budget"), F.col("tokens").alias("_all"),
-                         F.ceil(F.sqrt("docs")).alias("_buckets"))
+    plan = totals.select("_rillet_group", (F.lit(total / sums.weights) * weight).alias("_rillet_budget"), F.col("tokens").alias("_rillet_all"),
+                         F.ceil(F.sqrt("docs")).alias("_rillet_buckets"))
 
-    last_pass = F.greatest(F.ceil(F.col("_budget") / F.col("_all") - 1e-9) - 1, F.lit(0))
-    passes = rows.join(F.broadcast(plan) if totals.count() <= 100_000 else plan, "_group")
+    last_pass = F.greatest(F.ceil(F.col("_rillet_budget") / F.col("_rillet_all") - 1e-9) - 1, F.lit(0))
+    passes = rows.join(F.broadcast(plan) if totals.count() <= 100_000 else plan, "_rillet_group")
     passes = passes.withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("long"), last_pass)))
     passes = passes.withColumn("mix_rank", F.xxhash64(F.lit(seed), "mix_pass", F.col(id_col)))
-    place = F.floor((F.col("mix_rank") / F.lit(2.0**64) + 0.5) * F.col("_buckets"))
-    passes = passes.withColumn("_bucket", F.least(place, F.col("_buckets") - 1))
-
-    before = Window.partitionBy("_group").orderBy("mix_pass", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    keys = ["_group", "mix_pass", "_bucket"]
-    starts = passes.groupBy(keys).agg(F.sum("_tokens").alias("_n")).select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    own = F.sum("_tokens").over(Window.partitionBy(keys).orderBy("mix_rank", id_col).rowsBetween(Window.unboundedPreceding, 0))
-    laid = passes.withColumn("_own", own).join(starts, keys)
-    begin = F.col("_start") + F.col("_own") - F.col("_tokens")
-    middle = (begin + F.col("_tokens") / 2) / F.col("_budget")
-    laid = laid.where((begin < F.col("_budget") - 1e-6 * F.col("_all")) | ((F.col("mix_pass") == 0) & (F.col("_budget") >= F.col("_all") * (1 - 1e-9))))
+    place = F.floor((F.col("mix_rank") / F.lit(2.0**64) + 0.5) * F.col("_rillet_buckets"))
+    passes = passes.withColumn("_rillet_bucket", F.least(place, F.col("_rillet_buckets") - 1))
+
+    before = Window.partitionBy("_rillet_group").orderBy("mix_pass", "_rillet_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    keys = ["_rillet_group", "mix_pass", "_rillet_bucket"]
+    starts = passes.groupBy(keys).agg(F.sum("_rillet_tokens").alias("_rillet_n")).select(*keys, F.coalesce(F.sum("_rillet_n").over(before), F.lit(0)).alias("_rillet_start"))
+    own = F.sum("_rillet_tokens").over(Window.partitionBy(keys).orderBy("mix_rank", id_col).rowsBetween(Window.unboundedPreceding, 0))
+    laid = passes.withColumn("_rillet_own", own).join(starts, keys)
+    begin = F.col("_rillet_start") + F.col("_rillet_own") - F.col("_rillet_tokens")
+    middle = (begin + F.col("_rillet_tokens") / 2) / F.col("_rillet_budget")
+    laid = laid.where((begin < F.col("_rillet_budget") - 1e-6 * F.col("_rillet_all")) | ((F.col("mix_pass") == 0) & (F.col("_rillet_budget") >= F.col("_rillet_all") * (1 - 1e-9))))
     block = F.least(F.floor(middle * blocks), F.lit(blocks - 1)).cast("long")
     return laid.withColumn("mix_block", block).select(*docs.columns, "mix_pass", "mix_block", "mix_rank")

@@ -43,10 +43,10 @@ def shard_documents(docs: DataFrame, shards: int, key_col: str = "doc_id") -> Da
     docs = docs.drop("shard", "slot")
     buckets = max(1, math.isqrt(docs.count() // shards))
     bucket = F.pmod(F.xxhash64(F.lit("slot"), F.col(key_col)), F.lit(buckets))
-    placed = docs.withColumn("shard", jump_shard(key_col, shards)).withColumn("_bucket", bucket)
-    before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("shard", "_bucket").agg(F.count("*").alias("_n")).select(
-        "shard", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    own = F.row_number().over(Window.partitionBy("shard", "_bucket").orderBy(key_col))
-    numbered = placed.withColumn("_own", own).join(starts, ["shard", "_bucket"])
-    return numbered.withColumn("slot", F.col("_start") + F.col("_own") - 1).select(*docs.columns, "shard", "slot")
+    placed = docs.withColumn("shard", jump_shard(key_col, shards)).withColumn("_rillet_bucket", bucket)
+    before = Window.partitionBy("shard").orderBy("_rillet_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("shard", "_rillet_bucket").agg(F.count("*").alias("_rillet_n")).select(
+        "shard", "_rillet_bucket", F.coalesce(F.sum("_rillet_n").over(before), F.lit(0)).alias("_rillet_start"))
+    own = F.row_number().over(Window.partitionBy("shard", "_rillet_bucket").orderBy(key_col))
+    numbered = placed.withColumn("_rillet_own", own).join(starts, ["shard", "_rillet_bucket"])
+    return numbered.withColumn("slot", F.col("_rillet_start") + F.col("_rillet_own") - 1).select(*docs.columns, "shard", "slot")
