@@ -118,10 +118,12 @@ def keyed_scan(
     inner = Window.partitionBy(GROUP).orderBy(*ordering)
     before = inner.rowsBetween(Window.unboundedPreceding, -1)
     upto = inner.rowsBetween(Window.unboundedPreceding, 0)
-    after = inner.rowsBetween(1, Window.unboundedFollowing)
+    # The rows after one are those before it in reverse order, where a frame grows by one row at a time.
+    after = Window.partitionBy(GROUP).orderBy(*[c.desc() for c in ordering]).rowsBetween(Window.unboundedPreceding, -1)
     outer = Window.partitionBy(*[F.col(f"{GROUP}.{k}") for k in keys]).orderBy(F.col(f"{GROUP}.{CHUNK}"))
     outer_before = outer.rowsBetween(Window.unboundedPreceding, -1)
-    outer_after = outer.rowsBetween(1, Window.unboundedFollowing)
+    outer_after = Window.partitionBy(*[F.col(f"{GROUP}.{k}") for k in keys]).orderBy(
+        F.col(f"{GROUP}.{CHUNK}").desc()).rowsBetween(Window.unboundedPreceding, -1)
 
     local: list[Column] = []
     summary: list[Column] = []
@@ -142,9 +144,9 @@ def keyed_scan(
             combine.append(F.coalesce(loc, car).alias(s.name))
         elif s.kind == "next_match":
             hit = F.when(s.cond, packed)
-            local.append(F.first(hit, ignorenulls=True).over(after).alias(loc))
+            local.append(F.last(hit, ignorenulls=True).over(after).alias(loc))
             summary.append(F.min_by(packed, F.when(s.cond, rank)).alias(summ))
-            carry.append(F.first(summ, ignorenulls=True).over(outer_after).alias(car))
+            carry.append(F.last(summ, ignorenulls=True).over(outer_after).alias(car))
             combine.append(F.coalesce(loc, car).alias(s.name))
         elif s.kind == "last_match":
             hit = F.when(s.cond, packed)
@@ -157,7 +159,7 @@ def keyed_scan(
             local.append(F.sum(s.value).over(upto).alias(loc))
             summary.append(F.sum(s.value).alias(summ))
             carry.append(F.sum(summ).over(outer_before).alias(car))
-            combine.append((F.col(loc) + F.coalesce(car, F.lit(0))).alias(s.name))
+            combine.append(F.coalesce(F.col(loc) + F.col(car), loc, car).alias(s.name))
         elif s.kind == "max_before":
             local.append(F.max(s.value).over(before).alias(loc))
             summary.append(F.max(s.value).alias(summ))

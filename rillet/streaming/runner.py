@@ -34,10 +34,15 @@ def before_end(ts_col: str):
 def file_stream(
     spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Parquet files landing in ``path`` as a stream with a fixed schema."""
+    """Parquet files landing in ``path`` as a stream with a fixed schema.
+
+    With ``glob``, only what has this name in ``path`` is read, be it one file
+    or a folder of part files.
+    """
     reader = spark.readStream.schema(schema)
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
+        # Spark takes a plain path for a folder; a pattern may also name a file.
+        path = f"{path.rstrip('/')}/{glob[:-1]}[{glob[-1]}]"
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
