@@ -13,6 +13,7 @@ lists them.
 from __future__ import annotations
 
 import io
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,7 +33,10 @@ from rillet.session import work_folder
 SHARD_IDS = 1 << 26
 #: Distinct text pieces whose ids a task remembers.
 _KNOWN_PIECES = 1_000_000
-_SLICE_BYTES = 8 << 20
+#: Text encoded at once; memory grows by about 40 times as much.
+_SLICE_BYTES = 1 << 20
+#: Ids read from a shard at once.
+_READ_IDS = 1 << 21
 _MANIFEST = "part int, number int, path string, documents long, ids long, first_key long, last_key long"
 
 
@@ -75,6 +79,8 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_path: str):
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -329,7 +335,7 @@ def read_tokens(manifest: DataFrame, id_col: str = "doc_id") -> DataFrame:
                 shard = Shard(path)
                 offsets, row = shard.index["offsets"], 0
                 while row < len(offsets) - 1:
-                    end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _SLICE_BYTES // 4, side="right")) - 1)
+                    end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _READ_IDS, side="right")) - 1)
                     ids = shard.ids(int(offsets[row]), int(offsets[end])).astype("<u4")
                     cuts = offsets[row:end + 1] - offsets[row]
                     yield pa.RecordBatch.from_arrays([
