@@ -32,7 +32,8 @@ Semantics (per key, events in order):
   ``report_timeouts`` is set;
 * ``skip``: after a match, ``no_skip``, ``skip_to_next``,
   ``skip_past_last_event``, ``skip_to_first:<step>`` or ``skip_to_last:<step>``
-  discards partial matches as named.
+  discards partial matches as named; with ``!`` after the step's name, a match
+  that left that step empty is an error instead of skipping nothing.
 """
 
 from __future__ import annotations
@@ -129,6 +130,8 @@ def compile_pattern(pattern: Sequence[Step | Group]):
         if item.max_times is None:
             first, last = spans[-1]
             nodes[last].after.append(first)
+            if item.min_times == 0:
+                skip_edges[first] = last + 1
     return nodes, conds, untils, skip_edges
 
 
@@ -201,6 +204,7 @@ def match_sequences(
                     matcher = KeyMatcher(nodes, skip_edges, tuple(rec[k] for k in key_names), within_us, skip,
                                        report_timeouts, split, n_cond, n_until, payload_names)
                 matcher.feed(rec)
+                out.extend(matcher.take_output())
                 if len(out) >= 10_000:
                     yield _frame(out, out_schema)
                     out = []
@@ -243,7 +247,7 @@ class KeyMatcher:
         self.index = 0
         self.payload = payload
         self.skip_edges = skip_edges
-        self.matched: set = set()
+        self.matched: dict[tuple, int] = {}
         self.out: list[tuple] = []
 
     # -- helpers -----------------------------------------------------------
@@ -292,6 +296,7 @@ class KeyMatcher:
                 (expired if t - p.start_time >= self.within else alive).append(p)
             self.partials = alive
             self._report_timeouts(expired, alive)
+            self._forget_matches(t)
         candidates = list(self.partials)
         if own and self._may_start(rec):
             candidates += self._closure(_Partial(0, 0, True, [], idx, t))
@@ -319,7 +324,8 @@ class KeyMatcher:
             if m.start_idx < limit:
                 continue
             self._emit(m, "matched")
-            self.matched.add(tuple(e[0] for e in m.events))
+            if self.report:
+                self.matched[tuple(e[0] for e in m.events)] = m.start_time
             limit = max(limit, self._apply_skip(m))
 
     def _may_start(self, rec) -> bool:
@@ -394,8 +400,10 @@ class KeyMatcher:
             limit = idxs[-1] + 1
         elif self.skip.startswith("skip_to_first:") or self.skip.startswith("skip_to_last:"):
             name = self.skip.split(":", 1)[1]
-            named = [e[0] for e in m.events if e[3] == name]
+            named = [e[0] for e in m.events if e[3] == name.removesuffix("!")]
             if not named:
+                if name.endswith("!"):
+                    raise ValueError(f"can't skip to step {name.removesuffix('!')!r}, which is empty in a match")
                 return -1
             limit = named[0] if self.skip.startswith("skip_to_first:") else named[-1]
         else:
@@ -415,6 +423,14 @@ class KeyMatcher:
                 done.add(ident)
                 self._emit(p, "timed_out")
 
+    def _forget_matches(self, now_us: int) -> None:
+        """Drop matches whose attempts can't expire any more; matches are kept in order of their end."""
+        while self.matched:
+            oldest = next(iter(self.matched))
+            if now_us - self.matched[oldest] < self.within:
+                break
+            del self.matched[oldest]
+
     def expire(self, now_us: int) -> None:
         """Report and drop partial matches whose time limit has passed by ``now_us``."""
         if self.within is None:
@@ -424,6 +440,7 @@ class KeyMatcher:
             (expired if now_us - p.start_time >= self.within else alive).append(p)
         self.partials = alive
         self._report_timeouts(expired, alive)
+        self._forget_matches(now_us)
 
     def earliest_deadline(self) -> int | None:
         if self.within is None or not self.partials:

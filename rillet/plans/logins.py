@@ -162,26 +162,50 @@ def timed_out_attempts(results: DataFrame) -> DataFrame:
     return results.where(F.col("status") == "timed_out")
 
 
-def seq_skip_of(logins: DataFrame) -> DataFrame:
-    """One match per maximal run of back-to-back failures directly followed by a success."""
+def _answered_runs(logins: DataFrame) -> DataFrame:
+    """Maximal runs of back-to-back failures directly followed by a success."""
     first = user_scan(
         logins,
-        [scan.prev_row("prv", ["login_type"]), scan.running_count("pos")],
+        [scan.prev_row("prv", ["login_id", "login_type"]), scan.running_count("pos")],
     )
     run_start = is_fail() & (F.col("prv").isNull() | (F.col("prv.login_type") != "fail"))
     second = user_scan(first, [scan.last_match("start", run_start, ["login_id", "pos"])])
     hit = second.where(is_success() & (F.col("prv.login_type") == "fail"))
     return hit.select(
         "user_id", F.col("start.login_id").alias("first_login_id"), F.col("login_id").alias("success_login_id"),
-        (F.col("pos") - F.col("start.pos")).cast("int").alias("n_fails"),
+        (F.col("pos") - F.col("start.pos")).cast("int").alias("n_fails"), F.col("prv.login_id").alias("last_fail_id"),
     )
 
 
+def seq_skip_of(logins: DataFrame) -> DataFrame:
+    """One match per maximal run of back-to-back failures directly followed by a success."""
+    return _answered_runs(logins).drop("last_fail_id")
+
+
 def seq_skip(spark: SparkSession, base_dir: str) -> DataFrame:
     """One match per maximal run of back-to-back failures directly followed by a success."""
     return seq_skip_of(_logins(spark, base_dir))
 
 
+def seq_skip_to_step_of(logins: DataFrame) -> DataFrame:
+    """Answered runs of failures, skipping after each match to its last failure.
+
+    A run of two or more failures therefore matches from its first failure and
+    again from its last.  :func:`rillet.operators.matching.match_sequences`
+    does the same for any pattern with ``skip="skip_to_last:<step>"``.
+    """
+    whole = F.struct("first_login_id", "n_fails")
+    last = F.struct(F.col("last_fail_id").alias("first_login_id"), F.lit(1).alias("n_fails"))
+    matches = F.when(F.col("n_fails") >= 2, F.array(whole, last)).otherwise(F.array(whole))
+    found = _answered_runs(logins).select("user_id", "success_login_id", F.explode(matches).alias("m"))
+    return found.select("user_id", "m.first_login_id", "success_login_id", "m.n_fails")
+
+
+def seq_skip_to_step(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answered runs of failures, each also reported from its last failure."""
+    return seq_skip_to_step_of(_logins(spark, base_dir))
+
+
 def seq_optional_of(logins: DataFrame) -> DataFrame:
     """fail, optional success, fail - each step the very next attempt."""
     one = user_scan(logins, [scan.next_row("n1", ["login_id", "login_type"])])
@@ -435,6 +459,12 @@ m AS (SELECT s.user_id, s.login_id AS sid, s.pos AS spos, max(st.pos) AS stpos
 SELECT m.user_id, st.login_id AS first_login_id, m.sid AS success_login_id, CAST(m.spos - m.stpos AS INTEGER) AS n_fails
 FROM m JOIN starts st ON st.user_id = m.user_id AND st.pos = m.stpos
 """
+SEQ_SKIP_TO_STEP_SQL = f"""
+WITH r AS ({SEQ_SKIP_SQL}),
+b AS (SELECT login_id, lag(login_id) OVER (PARTITION BY user_id ORDER BY login_id) AS before FROM logins)
+SELECT user_id, first_login_id, success_login_id, n_fails FROM r
+UNION ALL SELECT r.user_id, b.before, r.success_login_id, 1 FROM r JOIN b ON b.login_id = r.success_login_id WHERE r.n_fails >= 2
+"""
 SEQ_OPTIONAL_SQL = """
 WITH n AS (
   SELECT *, lead(login_id) OVER w AS id1, lead(login_type) OVER w AS t1,

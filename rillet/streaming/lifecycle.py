@@ -34,7 +34,7 @@ OUTPUT = StructType([
     StructField("end_time", LongType()), StructField("end_status", StringType()),
 ])
 _EVENT = StructType([StructField("log_time", LongType()), StructField("ingest_us", LongType()),
-                     StructField("astatus", StringType())])
+                     StructField("astatus", StringType()), StructField("row_hash", LongType())])
 _OPEN = StructType([StructField("start", LongType())])
 
 
@@ -50,7 +50,7 @@ class LifecycleProcessor(StatefulProcessor):
         ready = sorted({e for e in events if e[0] <= watermark}, key=lambda e: (e[0], e[1], e[2] or ""))
         waiting = [e for e in events if e[0] > watermark]
         rows = []
-        for log_time, _, status in ready:
+        for log_time, _, status, _ in ready:
             if status == "02":
                 opened.append(log_time)
             elif status in ("00", "01"):
@@ -80,12 +80,12 @@ class LifecycleProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         new = []
         for batch in rows:
-            new.extend(zip(batch["log_time"].tolist(), batch["ingest_us"].tolist(), batch["astatus"].tolist()))
+            new.extend(zip(batch["log_time"].tolist(), batch["ingest_us"].tolist(), batch["astatus"].tolist(), batch["row_hash"].tolist()))
         if new:
             # Only buffer here: a timer at the earliest new event replays the
             # buffer once the watermark passes it, so state is read once.
-            self.buffer.appendList([(int(a), int(b), c) for a, b, c in new])
-            self.handle.registerTimer(min(int(a) for a, _, _ in new))
+            self.buffer.appendList([(int(a), int(b), c, int(d)) for a, b, c, d in new])
+            self.handle.registerTimer(min(int(a) for a, *_ in new))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -98,8 +98,10 @@ class LifecycleProcessor(StatefulProcessor):
 def lifecycle_stream(activity: DataFrame) -> DataFrame:
     """Attempts of a watermarked activity stream, each reported once when settled."""
     timed = activity.withColumn("event_ts", F.timestamp_millis("log_time")).withWatermark("event_ts", DISORDER)
+    # Hashing skips nulls, so where they stand is hashed too.
+    row_hash = F.xxhash64(*activity.columns, *(F.col(c).isNull() for c in activity.columns))
     rows = timed.where(before_end("event_ts")).select(
-        "aid", "event_ts", "log_time", F.unix_micros("ingest_ts").alias("ingest_us"), "astatus"
+        "aid", "event_ts", "log_time", F.unix_micros("ingest_ts").alias("ingest_us"), "astatus", row_hash.alias("row_hash")
     )
     return rows.groupBy("aid").transformWithStateInPandas(
         LifecycleProcessor(), OUTPUT, "Append", "EventTime"

@@ -90,3 +90,23 @@ def test_within_reports_timeouts(spark):
     out = match_sequences(_events(spark, ["a", "x", "b"]), ["key"], ["id"], "id", pattern,
                           time_col="ts", within_us=3_000_000, report_timeouts=True).collect()
     assert [r.status for r in out] == ["matched"]
+
+
+def test_unbounded_group_may_be_absent(spark):
+    loop = Group([Step("b", kind("b"), contiguity="strict"), Step("c", kind("c"), contiguity="strict")], 0, None, contiguity="strict")
+    pattern = [Step("a", kind("a")), loop, Step("d", kind("d"), contiguity="strict")]
+    for names in (["a", "d"], ["a", "b", "c", "d"], ["a", "b", "c", "b", "c", "d"]):
+        assert run(spark, names, pattern) == [" ".join(names)]
+    assert run(spark, ["a", "b", "d"], pattern) == []
+
+
+def test_skip_to_last_event_of_a_step(spark):
+    pattern = [Step("f", kind("f"), 1, None, loop="strict"), Step("s", kind("s"), contiguity="strict")]
+    assert run(spark, ["f1", "f2", "f3", "s"], pattern, skip="skip_to_last:f!") == ["f1 f2 f3 s", "f3 s"]
+
+
+def test_skip_to_an_empty_step_can_fail(spark):
+    pattern = [Step("a", kind("a")), Step("b", kind("b"), min_times=0, contiguity="strict"), Step("c", kind("c"), contiguity="strict")]
+    assert run(spark, ["a", "c"], pattern, skip="skip_to_last:b") == ["a c"]
+    with pytest.raises(Exception, match="which is empty in a match"):
+        run(spark, ["a", "c"], pattern, skip="skip_to_last:b!")

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from rillet.plans import history, payments, reports
+from rillet.plans import history, logins, payments, reports
 from rillet.sources.tables import SCHEMAS
 from tests.oracle import assert_matches_sql
 
@@ -15,6 +15,7 @@ JOBS = [
     (reports.daily_status_report, reports.DAILY_STATUS_REPORT_SQL),
     (history.account_history, history.ACCOUNT_HISTORY_SQL),
     (payments.order_settlement, payments.ORDER_SETTLEMENT_SQL),
+    (logins.seq_skip_to_step, logins.SEQ_SKIP_TO_STEP_SQL),
 ]
 
 

@@ -213,3 +213,17 @@ def test_running_streams_with_restart_equal_batch(spark, data_root, scratch):
         _run_staged(spark, f, staged, run)
         got = spark.read.parquet(f["out"]).drop("batch_id")
         assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect())), table
+
+
+def test_lifecycle_stream_keeps_starts_that_differ_in_any_column(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from rillet.sources.tables import SCHEMAS
+    from rillet.streaming.lifecycle import lifecycle_timeouts_stream
+
+    # Made-up events: three starts at one time, of which two are equal.
+    empty = {f.name: None for f in SCHEMAS["activity"].fields}
+    rows = [empty | {"aid": "a", "astatus": "02", "log_time": 1_000, "energy": Decimal(e), "ingest_ts": dt.datetime(2024, 4, 1)} for e in (1, 1, 2)]
+    spark.createDataFrame(rows, SCHEMAS["activity"]).write.parquet(f"{scratch}/activity.parquet")
+    assert [r.status for r in lifecycle_timeouts_stream(spark, scratch).collect()] == ["timed_out", "timed_out"]
