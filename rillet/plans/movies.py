@@ -9,7 +9,7 @@ best movies of every window (score descending, then item id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.times import from_epoch_seconds
@@ -21,6 +21,8 @@ from rillet.sources.tables import read_table
 WINDOW_SIZE = "180 minutes"
 WINDOW_SLIDE = "5 minutes"
 TOP_N = 3
+#: More rows than any file holds.
+FILE_ROWS = 1 << 40
 
 
 def real_ratings(ratings: DataFrame) -> DataFrame:
@@ -104,18 +106,25 @@ def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_delimited(spark, folder, SCHEMAS["ratings"])
 
 
-def time_violations(ratings: DataFrame) -> DataFrame:
-    """Ratings whose time is earlier than a rating before them in file order.
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """Add ``file_pos`` to rows read from files: these follow each other by name, with a gap between their rows."""
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = placed.select("_file").distinct().select("_file", F.row_number().over(Window.orderBy("_file")).alias("_number"))
+    position = (F.col("_number") - 1) * F.lit(FILE_ROWS) + F.col("_row")
+    return placed.join(files, "_file").select(*rows.columns, position.alias("file_pos"))
 
-    File order is the scan order (``monotonically_increasing_id`` grows with
-    the file offset); the largest earlier time is a two-level running maximum,
-    as an ascending-time reader would track it.
+
+def time_violations(ratings: DataFrame, position: Column | None = None) -> DataFrame:
+    """Ratings whose time is earlier than a rating before them.
+
+    ``position`` gives their order, by default that in which Spark reads them.
+    The largest earlier time is a two-level running maximum, as an
+    ascending-time reader would track it.
     """
     from rillet.operators.lateness import with_watermark
 
-    rows = ratings.withColumn("file_pos", F.monotonically_increasing_id()).withColumn(
-        "rated_ts", from_epoch_seconds("rated_at")
-    )
+    position = F.monotonically_increasing_id() if position is None else position
+    rows = ratings.withColumn("file_pos", position).withColumn("rated_ts", from_epoch_seconds("rated_at"))
     marked = with_watermark(rows, "file_pos", "rated_ts", 0, "max_seen_us")
     late = marked.where(F.unix_micros("rated_ts") < F.col("max_seen_us"))
     return late.select(
@@ -128,7 +137,7 @@ def time_violations(ratings: DataFrame) -> DataFrame:
 def ascending_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings whose event time runs backwards against earlier rows of the file."""
     use_utc(spark)
-    return time_violations(read_table(spark, base_dir, "ratings"))
+    return time_violations(in_file_order(read_table(spark, base_dir, "ratings")), F.col("file_pos"))
 
 
 CSV_ROUND_TRIP_SQL = "SELECT user_id, item_id, rating, rated_at FROM ratings"

@@ -28,3 +28,15 @@ def test_time_violations_against_brute_force(spark):
     got = sorted(r.user_id for r in movies.time_violations(df).collect())
     want = [i for i, t in enumerate(times) if i > 0 and t < max(times[:i])]
     assert got == want
+
+
+def test_files_follow_each_other_by_name(spark, scratch):
+    """The second file is larger, so Spark reads it first."""
+    schema = "user_id long, item_id long, rating long, rated_at long"
+    for name, times in (("a", range(10)), ("b", range(10, 5000))):
+        rows = spark.createDataFrame([(t, 1, 3, t) for t in times], schema).coalesce(1)
+        rows.write.parquet(f"{scratch}/ratings.parquet/part={name}")
+    assert movies.ascending_event_time(spark, scratch).count() == 0
+    late = spark.createDataFrame([(7, 1, 3, 20)], schema)
+    late.write.parquet(f"{scratch}/ratings.parquet/part=c")
+    assert [r.user_id for r in movies.ascending_event_time(spark, scratch).collect()] == [7]
