@@ -74,15 +74,15 @@ class Encoder:
     space before them, and never joins what it has split.  Texts cut at such
     places therefore get the same ids as in one go.  Pieces that are one word,
     number or run of marks go to the vocabulary's merges directly, all others
-    through the whole tokenizer, and texts with white space outside ASCII are
-    encoded in one go.
+    through the whole tokenizer.  Texts with white space outside ASCII, or with
+    a token added to the vocabulary such as an end mark, are encoded in one go.
     """
 
     def __init__(self, tokenizer_path: str):
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.merges = Tokenizer(self.tokenizer.model)
         self.merges.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
@@ -98,7 +98,7 @@ class Encoder:
         raw, offsets = wordhash.text_buffers(texts)
         if not len(raw):
             return self.ids[:0], np.zeros(len(texts), np.int64)
-        begins, plain = _pieces(raw, offsets)
+        begins, plain = _pieces(raw, offsets, self.added)
         ends = np.append(begins[1:], len(raw))
         keys = wordhash.hash_spans(raw, begins, ends)
         if len(self.keys) > _KNOWN_PIECES:
@@ -150,7 +150,7 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.repeat(starts - sums[:-1], lengths) + np.arange(sums[-1]), sums
 
 
-def _pieces(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _pieces(raw: np.ndarray, offsets: np.ndarray, added: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Places where texts can be cut without changing their ids, and which pieces are one word, number or run of marks.
 
     Of a run of white space, the last character stands apart from those before
@@ -164,14 +164,28 @@ def _pieces(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     cut[1:] = (word[:-1] & ~word[1:]) | (word[1:] & ~word[:-1] & (raw[:-1] != 0x20))
     cut[1:-1] |= ~word[1:-1] & word[2:] & ~last[1:-2]
     cut[1:] |= (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
-    for row in _texts_with_wide_space(raw, offsets):
+    marked = _texts_with_added_token(raw, offsets, added)
+    for row in (*_texts_with_wide_space(raw, offsets), *marked):
         cut[offsets[row]:offsets[row + 1]] = False
     begins = np.flatnonzero(begin[:-1] | cut)
     ends = np.append(begins[1:], len(raw))
     first = np.minimum(begins + (raw[begins] == 0x20), ends - 1)
     odd = np.concatenate([[0], np.cumsum(kind == 0, dtype=np.int64)])
     mixed = np.concatenate([[0, 0], np.cumsum(kind[1:] != kind[:-1], dtype=np.int64)])
-    return begins, (odd[ends] == odd[first]) & (mixed[ends] == mixed[first + 1])
+    plain = (odd[ends] == odd[first]) & (mixed[ends] == mixed[first + 1])
+    plain[np.searchsorted(begins, offsets[marked])] = False
+    return begins, plain
+
+
+def _texts_with_added_token(raw: np.ndarray, offsets: np.ndarray, added: list[bytes]) -> np.ndarray:
+    data, found = raw.tobytes(), set()
+    for token in added:
+        at = data.find(token)
+        while at >= 0:
+            row = int(np.searchsorted(offsets, at, side="right")) - 1
+            found.add(row)
+            at = data.find(token, int(offsets[row + 1]))
+    return np.array(sorted(found), dtype=np.int64)
 
 
 def _texts_with_wide_space(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -70,7 +70,6 @@ def test_token_files_round_trip(spark):
     docs = spark.createDataFrame([(3 * i - 5, t, 1) for i, t in enumerate(texts)] + [(None, "no key", 1), (4, "again", 2)], "doc_id long, text string, start int")
     manifest = token_files.write_tokens(docs, token_files.token_folder(docs), tokenizer_path(), shard_ids=2000)
     plain = Tokenizer.from_file(tokenizer_path())
-    plain.encode_special_tokens = True
     expected = {3 * i - 5: [*plain.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
     found = sorted(token_files.read_tokens(manifest).collect(), key=lambda r: r.start)
     assert found[0].doc_id is None and [r.doc_id for r in found[1:]] == sorted([*expected, 4])
@@ -96,11 +95,11 @@ def test_perfect_hash_gives_each_key_its_own_slot():
 
 def test_encoder_equals_the_tokenizer():
     rng = np.random.default_rng(2)
-    texts = ["".join(rng.choice(list(" \n\t ab's1.é "), size=rng.integers(0, 14))) for _ in range(3000)]
+    texts = ["".join(rng.choice([*" \n\t ab's1.é ", "<|endoftext|>"], size=rng.integers(0, 14))) for _ in range(3000)]
     encoder = token_files.Encoder(tokenizer_path())
     ids, counts = encoder.encode(pa.array(texts))
     ends = np.cumsum(counts)
-    plain = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    plain = Tokenizer.from_file(tokenizer_path()).encode_batch(texts, add_special_tokens=False)
     assert all(ids[e - n:e].tolist() == p.ids for e, n, p in zip(ends, counts, plain))
 
 
