@@ -10,6 +10,7 @@ that many documents share is sent once per block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,28 @@ def _allowed_misses(sizes: np.ndarray, pct: int) -> np.ndarray:
     return sizes - -(-pct * sizes // 100)
 
 
+def _compared(sizes: np.ndarray, pct: int, probe: float) -> np.ndarray:
+    """How many n-grams of a set, smallest hashes first, the first pass compares."""
+    return np.minimum(sizes, np.maximum(_allowed_misses(sizes, pct) + 1, np.ceil(probe * sizes).astype(np.int64)))
+
+
+@lru_cache(maxsize=100_000)
+def _least_shared(size: int, pct: int, probe: float) -> int:
+    """How many compared n-grams a set of this size has in common with any set it is linked with.
+
+    What only one of the two sets has may come first in both and fill part of
+    what is compared, so the sizes of both decide.
+    """
+    if not size:
+        return 0
+    others = np.arange(-(-pct * size // 100), 100 * size // pct + 1)
+    overlap = -(-pct * (size + others) // (100 + pct))
+    linked = overlap <= np.minimum(size, others)
+    others, overlap = others[linked], overlap[linked]
+    own = _compared(np.array([size]), pct, probe)[0] - (size - overlap)
+    return int(np.minimum(own, _compared(others, pct, probe) - (others - overlap)).min())
+
+
 def _document_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """A hash of each text's word sequence, and each text's sorted distinct n-gram hashes."""
     words, offsets = wordhash.hash_words(texts)
@@ -61,7 +84,7 @@ def _blocks(n: int, pct: int, probe: float | None):
                     sizes = np.array([len(s) for s in sets], dtype=np.int64)
                     kept = sizes
                     if probe is not None:
-                        kept = np.minimum(sizes, np.maximum(_allowed_misses(sizes, pct) + 1, np.ceil(probe * sizes).astype(np.int64)))
+                        kept = _compared(sizes, pct, probe)
                         first = np.zeros(len(sets), dtype=bool)
                         first[np.unique(classes, return_index=True)[1]] = True
                         kept = np.where(first, kept, 0)
@@ -140,7 +163,9 @@ def _members(pct: int):
         for ids, classes, sizes, kept, _, counts in _with_totals(blocks, totals, 4):
             owner = np.repeat(np.arange(len(sizes)), kept)
             shared = np.bincount(owner, counts > 1, minlength=len(sizes))
-            possible = (kept > 0) & (shared >= kept - _allowed_misses(sizes, pct))
+            distinct, place = np.unique(sizes, return_inverse=True)
+            least = np.array([_least_shared(int(size), pct, PROBE) for size in distinct], dtype=np.int64)
+            possible = (kept > 0) & (shared >= least[place])
             out.append(pa.table({"id": ids, "class": classes, "n": sizes.astype(np.int32), "possible": possible}))
         return pa.concat_tables(out) if out else pa.schema(
             [("id", pa.int64()), ("class", pa.int64()), ("n", pa.int32()), ("possible", pa.bool_())]).empty_table()

@@ -49,6 +49,18 @@ def test_groups_equal_brute_force(spark, seed):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts)
 
 
+def test_short_texts_with_words_added_equal_brute_force(spark):
+    texts = []
+    for size in range(5, 41):
+        for copy in range(6):
+            base = [f"s{size}c{copy}w{i}" for i in range(size)]
+            more = [f"{base[0]}more{i}" for i in range(1 + copy % 3 * (size - 4) // 6)]
+            texts += [" ".join(base), " ".join(more + base if copy < 3 else base + more)]
+    texts = list(enumerate(texts))
+    found = ngram_join.similar_groups(rows(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts)
+
+
 def test_groups_of_odd_rows(spark):
     text = "one two three four five six seven"
     docs = rows(spark, [(1, text, 5), (1, text, 6), (None, text, 7), (None, None, 8)], ", n int")
