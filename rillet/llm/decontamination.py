@@ -3,8 +3,8 @@
 Both texts are brought to template form: numbers, names and units of measure
 become placeholders of their kind.  Windows of template words are joined by
 hash.  What stands at the placeholders then tells a re-worded item from a
-chance likeness: wherever the item repeats a value, the document must repeat
-its own.
+chance likeness: where the item repeats a value, the document must repeat its
+own, or hold the item's words unchanged.
 """
 
 from __future__ import annotations
@@ -55,18 +55,39 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int = W
                           F.array(*(F.col("window")[f"values_{k}"] for k in range(size))).alias("slots"))
 
 
+def _consistent(windows: str) -> Column:
+    """The windows of a line-up that are word for word the item's, or in which each value stands for the one it mostly stands for."""
+    pairs = F.flatten(f"{windows}.pairs")
+
+    def chosen(counted: Column) -> Column:
+        return F.filter(counted, lambda p: ~F.exists(counted, lambda q: (q["pair"]["item"] == p["pair"]["item"]) & (
+            F.struct(q["n"], q["pair"]["doc"]) > F.struct(p["n"], p["pair"]["doc"]))))["pair"]
+
+    def fits(window: Column, allowed: Column) -> Column:
+        return F.forall(window["pairs"], lambda p: p["item"] == p["doc"]) | F.forall(window["pairs"], lambda p: F.array_contains(allowed, p))
+
+    # Arrays of one element hold what is computed once and used for every window.
+    counted = F.transform(F.array_distinct(pairs), lambda p: F.struct(p.alias("pair"), F.size(F.filter(pairs, lambda q: q == p)).alias("n")))
+    allowed = F.transform(F.array(counted), chosen)
+    kept = F.flatten(F.transform(allowed, lambda a: F.filter(windows, lambda w: fits(w, a))))
+    clash = F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"]))) < F.size(F.array_distinct(pairs))
+    return F.when(clash, kept).otherwise(F.col(windows))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                  item_text_col: str = "text", min_cover_pct: int = MIN_COVER_PCT) -> DataFrame:
     """Documents that hold a benchmark item, or one with other numbers, names or units.
 
     Windows are lined up by how far the item is shifted within the document.
     In each line-up, equal values of the item must stand for equal values of the
-    document and the other way round, else it is dropped.  An item is found if
-    the remaining windows cover at least ``min_cover_pct`` per cent of its
-    words.  Returns one row per document and item: the ids, ``covered_words``,
-    ``item_words``, ``first_word`` of the match in the document, and
-    ``reworded``, whether any value differs.  Rows without an id, null texts,
-    and texts and items shorter than a window are never found.
+    document; different ones may become equal.  Where a value stands for several,
+    the one in most windows counts, and windows with another are dropped unless
+    they are word for word the item's.  An item is found if the remaining
+    windows cover at least ``min_cover_pct`` per cent of its words.  Returns one
+    row per document and item: the ids, ``covered_words``, ``item_words``,
+    ``first_word`` of the match in the document, and ``reworded``, whether any
+    value differs.  Rows without an id, null texts, and texts and items shorter
+    than a window are never found.
     """
     items = template_windows(benchmark.dropDuplicates([item_col, item_text_col]), item_col, item_text_col)
     items = items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("words").alias("item_words"), "hash", F.col("slots").alias("item_slots"))
@@ -74,15 +95,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         items = F.broadcast(items)
     hits = template_windows(docs, id_col, text_col).where("id is not null").drop("words").join(items, "hash")
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc")), lambda p: p["item"].isNotNull())
-    hits = hits.select("id", "item", "item_words", "item_at", "at", pairs.alias("pairs"))
-
-    lined_up = hits.groupBy("id", "item", "item_words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("places"), F.min("at").alias("at"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
-    same = [F.size(F.array_distinct(F.col(f"pairs.{side}"))) == F.size("pairs") for side in ("item", "doc")]
-    consistent = lined_up.where(F.coalesce(same[0] & same[1], F.lit(True)))
-    cover = F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_list("places")), lambda p: F.sequence(p, p + WINDOW - 1))))
-    found = consistent.groupBy("id", "item", "item_words").agg(
-        F.size(cover).alias("covered_words"), F.min("at").alias("first_word"),
-        F.coalesce(F.max(F.exists("pairs", lambda p: p["item"] != p["doc"])), F.lit(False)).alias("reworded"))
+    hits = hits.select("id", "item", "item_words", F.struct("item_at", "at", pairs.alias("pairs")).alias("window"), (F.col("at") - F.col("item_at")).alias("shift"))
+
+    lined_up = hits.groupBy("id", "item", "item_words", "shift").agg(F.collect_list("window").alias("windows"))
+    lined_up = lined_up.select("id", "item", "item_words", _consistent("windows").alias("windows"), F.exists(
+        "windows", lambda w: F.exists(w["pairs"], lambda p: p["item"] != p["doc"])).alias("reworded")).where(F.size("windows") > 0)
+    places = F.flatten(F.collect_list("windows.item_at"))
+    cover = F.array_distinct(F.flatten(F.transform(F.array_distinct(places), lambda p: F.sequence(p, p + WINDOW - 1))))
+    found = lined_up.groupBy("id", "item", "item_words").agg(
+        F.size(cover).alias("covered_words"), F.min(F.array_min("windows.at")).alias("first_word"), F.max("reworded").alias("reworded"))
     return found.where(100 * F.col("covered_words") >= min_cover_pct * F.col("item_words")).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), "covered_words", "item_words", "first_word", "reworded")

@@ -114,6 +114,19 @@ def test_benchmark_items_with_other_values_are_found(spark):
     ]
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.reworded) for r in decontamination.contaminated(rows(spark, texts), benchmark).collect()}
-    assert found == {(1, 1, False), (2, 1, True)}
+    assert found == {(1, 1, False), (2, 1, True), (3, 1, True)}
     assert decontamination.contaminated(rows(spark, []), benchmark).count() == 0
     assert decontamination.contaminated(rows(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_values_of_benchmark_items_may_become_equal_but_not_contradict(spark):
+    # Made-up arithmetic questions.
+    items = [
+        (1, "In the shop there are 3 apples in a bowl and 5 more on the shelf, so how many are there in all?"),
+        (2, "First you count 3 red then you count 3 blue then you count 3 green then you count 3 white then you count 3 black"),
+    ]
+    texts = [(1, items[0][1].replace("3", "4").replace("5", "4")), (2, items[1][1].replace("3", "8"))]
+    several = iter("45678")
+    texts.append((3, "".join(next(several) if c == "3" else c for c in items[1][1])))
+    found = decontamination.contaminated(rows(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found.collect()} == {(1, 1, True), (2, 2, True)}
