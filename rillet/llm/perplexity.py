@@ -1,12 +1,12 @@
-"""Quality rules: word and line counts, and perplexity under a modified Kneser-Ney model.
-
-One model per language is estimated from all documents of that language that
-are not strewn with symbols, so that junk does not teach it junk.  Its
-tokens are the bytes of the text, so it needs no word list, spells every word,
-and its size follows the writing system and not the number of documents.  The
-counts of n-grams are summed by Spark.  A model is a few sorted arrays of
-n-gram keys with log-probabilities beside them; scoring looks up all n-grams of
-a batch of texts by binary search.
+"""Quality rules: word and line counts, perplexity, and spelling.
+
+Perplexity comes from the word pairs of all documents (``word_pairs``) and
+tells prose from words in a senseless order.  Spelling is judged by a second
+modified Kneser-Ney model per language, whose tokens are the bytes of the text.
+It learns only from documents that are not strewn with symbols, so that junk
+does not teach it junk, and its size follows the writing system.  It is a few
+sorted arrays of n-gram keys with log-probabilities beside them; scoring looks
+up all n-grams of a batch of texts by binary search.
 """
 
 from __future__ import annotations
@@ -20,13 +20,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm import storage, wordhash
+from rillet.llm import storage, word_pairs, wordhash
 from rillet.session import work_folder
 
 ORDER = 4
 MIN_WORDS = 50
 MAX_REPEAT_PCT = 50
-#: Width of the accepted band on either side of a language's median, in robust standard deviations of log-perplexity.
+#: Width of the accepted band above a language's median, in robust standard deviations of log-perplexity.
+PAIR_WIDTH = 4.0
+#: Share of words that other documents also have, in a language's median document, below which word pairs tell nothing.
+MIN_KNOWN_PCT = 50
+#: The same for spelling, on either side of the median.
 LOWER_WIDTH, UPPER_WIDTH = 10.0, 22.0
 #: Smallest robust deviation assumed, so that a language of nearly equal texts keeps a band.
 MIN_SPREAD = 0.01
@@ -62,12 +66,6 @@ def _few_symbols(texts: pa.Array) -> np.ndarray:
     return 100 * symbols <= MAX_SYMBOL_PCT * np.diff(offsets)
 
 
-def _by_language(languages: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
-    names = languages.fill_null("").to_numpy(zero_copy_only=False)
-    for name in dict.fromkeys(names):
-        yield name, np.flatnonzero(names == name)
-
-
 def count_grams(docs: DataFrame) -> DataFrame:
     """Number of times each n-gram occurs in each language, over all documents to learn from (columns ``lang``, ``text``)."""
 
@@ -78,7 +76,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[str, list] = {}
         for batch in batches:
-            for name, rows in _by_language(batch.column(0)):
+            for name, rows in word_pairs.by_language(batch.column(0)):
                 texts, own = batch.column(1).take(pa.array(rows)), parts.setdefault(name, [])
                 texts = texts.filter(pa.array(_few_symbols(texts)))
                 for a, b in wordhash.slices(texts):
@@ -230,55 +228,56 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _scorer(path: str):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = _load(path)
-        for batch in batches:
-            texts = batch.column(2)
-            logs, counts = np.full(len(texts), np.nan), {name: np.zeros(len(texts), np.int64) for name in _COUNTS}
-            for name, rows in _by_language(batch.column(1)):
-                own = texts.take(pa.array(rows))
-                for a, b in wordhash.slices(own):
-                    part, at = own.slice(a, b - a), rows[a:b]
-                    for key, values in text_counts(part).items():
-                        counts[key][at] = values
-                    sums = np.zeros(b - a)
-                    for keys, owner in _grams(part):
-                        sums += np.bincount(owner, log_chances(models.get(name, []), keys), minlength=b - a)
-                    length = np.diff(wordhash.text_buffers(part)[1])
-                    logs[at] = np.where(length > 0, -sums / np.maximum(length, 1), np.nan)
-            yield pa.RecordBatch.from_pydict({"id": batch.column(0), "lang": batch.column(1).fill_null(""), **{k: pa.array(v) for k, v in counts.items()},
-                                              "log_perplexity": pa.array(logs, from_pandas=True)})
-
-    return score
+def _measure(path: str) -> word_pairs.Measure:
+    """Text counts and ``spelling``, the mean log-improbability of a byte."""
+
+    def measure(lang: str, texts: pa.Array) -> dict[str, np.ndarray]:
+        model, sums = _load(path).get(lang, []), np.zeros(len(texts))
+        for keys, owner in _grams(texts):
+            sums += np.bincount(owner, log_chances(model, keys), minlength=len(texts))
+        length = np.diff(wordhash.text_buffers(texts)[1])
+        return {**text_counts(texts), "spelling": np.where(length > 0, -sums / np.maximum(length, 1), np.nan)}
+
+    return measure
+
+
+def _band(judged: DataFrame, col: str, lower_width: float, upper_width: float) -> DataFrame:
+    """Where the accepted values of each language begin and end (``<col>_low``, ``<col>_high``)."""
+    middle = judged.groupBy("lang").agg(F.percentile_approx(col, 0.5, 10_000).alias("middle"))
+    away = judged.join(middle, "lang").withColumn("away", F.abs(F.col(col) - F.col("middle")))
+    spread = F.greatest(1.4826 * F.percentile_approx("away", 0.5, 10_000), F.lit(MIN_SPREAD))
+    return away.groupBy("lang", "middle").agg(spread.alias("spread")).select(
+        "lang", (F.col("middle") - lower_width * F.col("spread")).alias(f"{col}_low"), (F.col("middle") + upper_width * F.col("spread")).alias(f"{col}_high"))
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   lower_width: float = LOWER_WIDTH, upper_width: float = UPPER_WIDTH) -> DataFrame:
-    """Judge every document by base rules and by its language's perplexity band.
+    """Judge every document by base rules, by its language's perplexity band, and by its spelling.
 
     A document fails the base rules with fewer than 50 words, or if over half
     of its words lie in repeated three-word windows.  Of the others, those are
-    kept whose log-perplexity is within ``lower_width`` and ``upper_width``
-    robust deviations of the median of their language.  Rows without a language
-    form a language of their own.  A null or empty text has no perplexity and
-    fails.  Returns one row per input row.
+    kept whose log-perplexity is at most ``PAIR_WIDTH`` robust deviations above
+    the median of their language, and whose spelling is within ``lower_width``
+    and ``upper_width`` of its median.  Low perplexity has no limit, as copies
+    of other documents have it.  Where the documents of a language have too few
+    words in common there is no perplexity band, and spelling decides.   Rows without a language form a language of their own.  A
+    null or empty text has no perplexity and fails.  Returns one row per input
+    row.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "perplexity")
     source = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
-    model = train(source, folder)
-    fields = ", ".join(f"{name} long" for name in _COUNTS)
-    kind = source.schema["id"].dataType.simpleString()
-    source.mapInArrow(_scorer(model), f"id {kind}, lang string, {fields}, log_perplexity double").write.parquet(f"{folder}/scores")
-    scores = spark.read.parquet(f"{folder}/scores").withColumn(
+    measure = _measure(train(source, folder))
+    word_pairs.perplexities(source, folder, measure, [*_COUNTS, "spelling"]).write.parquet(f"{folder}/scores")
+    scores = spark.read.parquet(f"{folder}/scores").withColumn("spelling", F.nanvl("spelling", F.lit(None))).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PCT * F.col("n_words")))
     judged = scores.where("not base_failed")
-    middle = judged.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
-    away = judged.join(middle, "lang").withColumn("away", F.abs(F.col("log_perplexity") - F.col("middle")))
-    bands = away.groupBy("lang", "middle").agg(F.greatest(1.4826 * F.percentile_approx("away", 0.5, 10_000), F.lit(MIN_SPREAD)).alias("spread"))
-    low, high = F.col("middle") - lower_width * F.col("spread"), F.col("middle") + upper_width * F.col("spread")
-    inside = F.coalesce(F.col("log_perplexity").between(low, high), F.lit(False))
-    return scores.join(bands, "lang", "left").select(
-        F.col("id").alias(id_col), *_COUNTS, "base_failed", (~F.col("base_failed") & inside).alias("kept"),
-        F.exp("log_perplexity").alias("perplexity"), F.exp(low).alias("lower_band"), F.exp(high).alias("upper_band"))
+    known = judged.groupBy("lang").agg(F.percentile_approx(100 * F.col("n_known") / F.col("n_words"), 0.5, 10_000).alias("known"))
+    pairs = _band(judged, "log_perplexity", 0.0, PAIR_WIDTH).join(known.where(F.col("known") >= MIN_KNOWN_PCT), "lang").drop("known", "log_perplexity_low")
+    spelled = F.coalesce(F.col("spelling").between(F.col("spelling_low"), F.col("spelling_high")), F.lit(False))
+    ordered = F.coalesce(F.col("log_perplexity") <= F.col("log_perplexity_high"), F.lit(True))
+    return scores.join(pairs, "lang", "left").join(_band(judged, "spelling", lower_width, upper_width), "lang", "left").select(
+        F.col("id").alias(id_col), *(F.col(name).cast("long").alias(name) for name in _COUNTS), "base_failed",
+        (~F.col("base_failed") & spelled & ordered).alias("kept"), F.exp("log_perplexity").alias("perplexity"),
+        F.when(F.col("log_perplexity_high").isNotNull(), 0.0).alias("lower_band"), F.exp("log_perplexity_high").alias("upper_band"),
+        (~spelled).alias("misspelled"))

@@ -7,7 +7,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from rillet.llm import perplexity, queries, quality, toxicity
+from rillet.llm import perplexity, queries, quality, toxicity, word_pairs
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -45,6 +45,30 @@ def test_rules_keep_prose_and_reject_noise(spark):
     assert all(found[i].kept != found[i].base_failed for i in range(60))
 
 
+def test_rules_reject_words_in_senseless_order(spark):
+    # A made-up language in which three words can follow each word.
+    rng = random.Random(4)
+    words = [f"{a}{b}{c}" for a in ("ba", "de", "ki", "lo", "mu", "ra", "so", "ti") for b in ("na", "ve", "go", "li") for c in ("n", "rt", "l", "sh", "m", "ck", "st", "p")]
+    after = {w: rng.sample(words, 3) for w in words}
+    texts = []
+    for _ in range(120):
+        text = [rng.choice(words)]
+        while len(text) < 150:
+            text.append(rng.choice(after[text[-1]]))
+        texts.append(text)
+    docs = [(i, " ".join(t), "xx") for i, t in enumerate(texts)] + [(1000 + i, " ".join(rng.sample(t, len(t))), "xx") for i, t in enumerate(texts[:5])]
+    kept = {r.doc_id for r in perplexity.quality_rules(spark.createDataFrame(docs, "doc_id long, text string, lang string")).collect() if r.kept}
+    assert not any(i >= 1000 for i in kept) and len(kept) >= 118
+
+
+def test_words_count_as_known_only_if_other_documents_have_them(spark, scratch):
+    texts = ["a b a c", "a b c", "b a b b"]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)] + [(9, None, "xx"), (None, "a", None)], "id long, text string, lang string")
+    found = {r.id: r for r in word_pairs.perplexities(docs, scratch, lambda lang, part: {}, []).collect()}
+    assert [found[i].n_known for i in (0, 1, 2, 9, None)] == [4, 3, 4, 0, 0]
+    assert found[9].log_perplexity is None and all(found[i].log_perplexity > 0 for i in (0, 1, 2))
+
+
 @pytest.mark.parametrize(("job", "label", "floor"), [(queries.document_quality, "quality", 0.95), (queries.document_toxicity, "toxic", 0.93)])
 def test_scores_of_held_out_documents(spark, sf_dir, job, label, floor):
     labels = {r.doc_id: r[label] for r in spark.read.parquet(f"{sf_dir}/labels.parquet").collect()}
