@@ -229,14 +229,14 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
 def _measure(path: str) -> word_pairs.Measure:
-    """Text counts and ``spelling``, the mean log-improbability of a byte."""
+    """Text counts and ``spelling``, the mean log-improbability of a byte (no number without a text or a model)."""
 
     def measure(lang: str, texts: pa.Array) -> dict[str, np.ndarray]:
-        model, sums = _load(path).get(lang, []), np.zeros(len(texts))
-        for keys, owner in _grams(texts):
+        model, sums = _load(path).get(lang), np.zeros(len(texts))
+        for keys, owner in _grams(texts) if model else ():
             sums += np.bincount(owner, log_chances(model, keys), minlength=len(texts))
         length = np.diff(wordhash.text_buffers(texts)[1])
-        return {**text_counts(texts), "spelling": np.where(length > 0, -sums / np.maximum(length, 1), np.nan)}
+        return {**text_counts(texts), "spelling": np.where((length > 0) & bool(model), -sums / np.maximum(length, 1), np.nan)}
 
     return measure
 
@@ -260,7 +260,9 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     the median of their language, and whose spelling is within ``lower_width``
     and ``upper_width`` of its median.  Low perplexity has no limit, as copies
     of other documents have it.  Where the documents of a language have too few
-    words in common there is no perplexity band, and spelling decides.   Rows without a language form a language of their own.  A
+    words in common there is no perplexity band, and spelling decides.  A
+    language whose texts are all strewn with symbols has no spelling to learn,
+    and they fail.  Rows without a language form a language of their own.  A
     null or empty text has no perplexity and fails.  Returns one row per input
     row.
     """

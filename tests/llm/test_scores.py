@@ -61,6 +61,14 @@ def test_rules_reject_words_in_senseless_order(spark):
     assert not any(i >= 1000 for i in kept) and len(kept) >= 118
 
 
+def test_a_language_of_symbols_only_is_rejected(spark):
+    # Made-up noise.
+    rng = random.Random(6)
+    docs = [(i, " ".join("".join(rng.choices("#*$%&|<>abc", k=7)) for _ in range(80)), "yy") for i in range(20)]
+    rows = perplexity.quality_rules(spark.createDataFrame(docs, "doc_id long, text string, lang string")).collect()
+    assert len(rows) == 20 and not any(r.kept or r.base_failed for r in rows)
+
+
 def test_words_count_as_known_only_if_other_documents_have_them(spark, scratch):
     texts = ["a b a c", "a b c", "b a b b"]
     docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)] + [(9, None, "xx"), (None, "a", None)], "id long, text string, lang string")
