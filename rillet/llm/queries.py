@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm import (
-    decontamination, line_dedup, mixing, ngram_join, perplexity, quality, samples, sharding, token_files, toxicity, warc,
+    clustering, decontamination, line_dedup, mixing, ngram_join, perplexity, quality, samples, sharding, token_files, toxicity, warc,
 )
 from rillet.session import work_folder
 
@@ -94,3 +95,18 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items found in the documents, word for word or with other values."""
     return decontamination.contaminated(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, with each vector's distance and the spread of its cluster."""
+    vectors = clustering.usable_vectors(_table(spark, base_dir, "embeddings").select("vec_id", "embedding"), 64)
+    centroids = clustering.fit_centroids(vectors, clusters=16, rounds=3)
+    folder = work_folder(spark, "clusters")
+    clustering.with_clusters(vectors, centroids).drop("embedding").write.parquet(f"{folder}/vectors")
+    placed = spark.read.parquet(f"{folder}/vectors")
+    spread = clustering.inertia(placed)
+    total = sum(row.inertia for row in spread)
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in centroids]
+    rows = [(row.cluster, row.inertia, total, digests[row.cluster]) for row in spread]
+    about = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return placed.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
