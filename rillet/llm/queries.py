@@ -5,11 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm import (
-    clustering, decontamination, line_dedup, mixing, ngram_join, perplexity, quality, samples, sharding, token_files, toxicity, warc,
+    clustering, decontamination, divergence, line_dedup, mixing, ngram_join, perplexity, quality, samples, secrets, sharding, token_files, toxicity, warc,
 )
 from rillet.session import work_folder
 
@@ -110,3 +110,20 @@ def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = [(row.cluster, row.inertia, total, digests[row.cluster]) for row in spread]
     about = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return placed.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def diverging_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language diverge in their word use, and by which terms."""
+    return divergence.source_divergence(_table(spark, base_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in every document: how many of each sure kind, a digest of those, and the places of all."""
+    found = secrets.find_secrets(_table(spark, base_dir, "documents"))
+    sure = F.filter("spans", lambda s: s["kind"].isin(*secrets.SURE))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.SURE]
+    return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
