@@ -57,13 +57,13 @@ def envelope(
 ) -> DataFrame:
     """Wrap each record as a change record: type, table, original text and field map.
 
-    With ``as_written`` the map keeps numbers exactly as the payload writes
-    them; typed reading does not need that and skips the extra text pass.
+    With ``as_written`` the map holds text, with numbers exactly as the payload
+    writes them; otherwise it holds typed values, as :func:`normalize` reads them.
     """
-    fields = M.fields_as_written("payload") if as_written else M.fields_of("payload")
-    return messages.select(
+    with_fields = messages.withColumn("fields", M.fields_as_written("payload")) if as_written else M.with_fields(messages)
+    return with_fields.select(
         *RECORD, F.lit(event_type).alias("event_type"), F.lit(table).alias("table_name"),
-        F.col("payload").alias("original_json"), fields.alias("fields"), "ingest_ts",
+        F.col("payload").alias("original_json"), "fields", "ingest_ts",
     )
 
 
@@ -72,10 +72,10 @@ def change_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
     return envelope(_messages(spark, base_dir), as_written=True).drop("ingest_ts")
 
 
-def valid_change(fields: Column, payload: Column, mapping=POJO_MAPPING) -> Column:
+def valid_change(fields: Column, mapping=POJO_MAPPING) -> Column:
     """A JSON object with a non-empty string ``aid`` whose present values read as their types."""
     aid = M.field(fields, "aid")
-    return M.all_readable(fields, mapping) & aid.isNotNull() & (aid != "") & M.has_string_key(payload, "aid")
+    return M.all_readable(fields, mapping) & M.is_text(fields, "aid") & (aid != "")
 
 
 def normalize(changes: DataFrame, mapping=POJO_MAPPING) -> DataFrame:
@@ -84,7 +84,7 @@ def normalize(changes: DataFrame, mapping=POJO_MAPPING) -> DataFrame:
     ``changes`` holds an envelope (``fields``, ``original_json``); records of
     tables other than the mapping's, and invalid records, are left out.
     """
-    valid = changes.where(valid_change(F.col("fields"), F.col("original_json"), mapping))
+    valid = changes.where(valid_change(F.col("fields"), mapping))
     typed = valid.select("*", *M.typed_fields(F.col("fields"), mapping))
     return typed.withColumn("ts_create_time", local_text_to_instant("create_time", SHANGHAI)).withColumn(
         "ts_update_time", local_text_to_instant("update_time", SHANGHAI)
@@ -93,7 +93,7 @@ def normalize(changes: DataFrame, mapping=POJO_MAPPING) -> DataFrame:
 
 def rejected(changes: DataFrame, mapping=POJO_MAPPING) -> DataFrame:
     """Quarantine: records that are not valid change records, with their raw payload."""
-    return changes.where(~F.coalesce(valid_change(F.col("fields"), F.col("original_json"), mapping), F.lit(False)))
+    return changes.where(~F.coalesce(valid_change(F.col("fields"), mapping), F.lit(False)))
 
 
 NORMALIZED = [*RECORD, *POJO_MAPPING, "ts_create_time", "ts_update_time"]
@@ -107,10 +107,10 @@ def change_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lenient_ingest(messages: DataFrame, mapping=POJO_MAPPING) -> DataFrame:
     """Every record with status 'ok' and typed values, or 'rejected' with the raw payload."""
-    fields = M.fields_of("payload")
+    fields = F.col("fields")
     ok = M.all_readable(fields, mapping)
     typed = [F.when(ok, c).alias(n) for c, n in zip(M.typed_fields(fields, mapping), mapping)]
-    return messages.select(
+    return M.with_fields(messages).select(
         *RECORD, F.when(ok, "ok").otherwise("rejected").alias("status"), *typed,
         F.when(~ok, F.col("payload")).alias("raw"),
     )
@@ -204,9 +204,9 @@ UNION_MAPPING = {
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload is a JSON object with readable log time and energy."""
-    fields = M.fields_of("payload")
+    fields = F.col("fields")
     ok = M.all_readable(fields, UNION_MAPPING)
-    return messages.where(ok).select(*RECORD, *M.typed_fields(fields, UNION_MAPPING))
+    return M.with_fields(messages).where(ok).select(*RECORD, *M.typed_fields(fields, UNION_MAPPING))
 
 
 def union_all(spark: SparkSession, base_dir: str) -> DataFrame:

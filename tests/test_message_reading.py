@@ -16,13 +16,15 @@ def values(spark, column, texts):
 
 
 def test_only_one_whole_object_is_read(spark):
-    texts = ['{"a":"x"}', ' {"a":"x"} ', '{"a":"x"} more', '{"a":"x"},{"a":"y"}', '{"a":"x"}{}', "[1]", "word", "", None, '{"a":', "{}"]
-    assert values(spark, messages.fields_of("p"), texts) == [{"a": "x"}, {"a": "x"}, *[None] * 8, {}]
+    texts = ['{"a":"x"}', ' {"a":"x"} ', '{"a":"x"} more', '{"a":"x"},{"a":"y"}', '{"a":"x"}{}', "[1]", "word", "", None, '{"a":',
+             '{"a":"x"}] more', '{"a":"x"}]', '{"a":"x"},{"end":"1"}] more', "{'a':'x'}", "{}"]
+    assert values(spark, messages.fields_of("p"), texts) == [{"a": "x"}, {"a": "x"}, *[None] * 12, {}]
+    assert values(spark, messages.fields_of("p", "variant").isNotNull(), texts) == [True, True, *[False] * 12, True]
 
 
 def test_nested_keys_do_not_stand_for_top_level_ones(spark):
     texts = ['{"aid":"b"}', '{"aid":7,"extra":{"aid":"b"}}', '{"extra":{"aid":"b"}}', '{"aid":null}', "x"]
-    assert values(spark, messages.has_string_key("p", "aid"), texts) == [True, False, False, False, False]
+    assert values(spark, messages.is_text(messages.fields_of("p", "variant"), "aid"), texts) == [True, False, False, False, False]
     written = values(spark, messages.fields_as_written("p"), ['{"energy":"x","extra":{"energy":5}}', '{"energy":1.50}'])
     assert written[0]["energy"] == "x" and written[1]["energy"] == "1.50"
 
