@@ -144,35 +144,34 @@ def insert_if_absent(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_per_key(normalized)
 
 
-def upsert_changes(normalized: DataFrame, run_time: Column | None = None) -> DataFrame:
-    """Last-write-wins per key, where a field absent from a message never overwrites.
+#: Columns of the keyed table, each with the message key whose presence lets it be overwritten.
+UPSERTED = {out: key for out, (key, _) in POJO_MAPPING.items() if out not in KEY} | {"ts_update_time": "updateTime"}
 
-    Each column takes the value of the last message (in arrival order) in
-    which its field was present, JSON null included.
+
+def change_versions(normalized: DataFrame, run_time: Column | None = None) -> DataFrame:
+    """The changes as rows of a keyed table that can be merged in any order.
+
+    Each column holds the value that a message gave it and ``at``, the place of
+    that message in arrival order.  It is null where the message lacks the
+    field; a JSON null is a value.
     """
     run_time = F.current_timestamp() if run_time is None else run_time
-    rank = _arrival_rank()
-    aggs = []
-    for out, (key, _) in POJO_MAPPING.items():
-        if out in KEY:
-            continue
-        aggs.append(F.max_by(F.col(out), F.when(M.present(F.col("fields"), key), rank)).alias(out))
-    aggs.append(F.max_by("ts_update_time", F.when(M.present(F.col("fields"), "updateTime"), rank)).alias("ts_update_time"))
-    merged = normalized.groupBy(*KEY).agg(*aggs)
-    return merged.select(
-        *POJO_MAPPING, "ts_create_time", "ts_update_time",
-        run_time.alias("sys_create_time"), run_time.alias("sys_update_time"),
-    )
+    versions = [F.when(M.present(F.col("fields"), key), F.struct(_arrival_rank().alias("at"), F.col(out).alias("value"))).alias(out)
+                for out, key in UPSERTED.items()]
+    return merge_versions(normalized.select(*KEY, *versions, run_time.alias("sys_create_time"), run_time.alias("sys_update_time")))
 
 
-def activity_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyed table after upserting every valid activity message into an empty table.
+def merge_versions(rows: DataFrame) -> DataFrame:
+    """One row per key with the newest version of every column, the first creation and the last update time."""
+    return rows.groupBy(*KEY).agg(*(F.max(c).alias(c) for c in UPSERTED), F.min("sys_create_time").alias("sys_create_time"),
+                                  F.max("sys_update_time").alias("sys_update_time"))
 
-    :func:`rillet.sinks.tables.upsert_into` applies the same merge batch by
-    batch to a stored table, keeping the first creation time.
-    """
-    normalized = normalize(envelope(unique_records(_messages(spark, base_dir))))
-    return upsert_changes(normalized)
+
+def current_values(rows: DataFrame) -> DataFrame:
+    """The keyed table as its readers see it, without arrival places."""
+    values = {c: F.col(f"{c}.value").alias(c) for c in UPSERTED}
+    columns = [*POJO_MAPPING, "ts_create_time", "ts_update_time", "sys_create_time", "sys_update_time"]
+    return rows.select(*(values.get(c, F.col(c)) for c in columns))
 
 
 def latest_merge_of(activity: DataFrame) -> DataFrame:

@@ -1,99 +1,22 @@
-"""Keyed table writes on plain Parquet: idempotent batch appends and upserts.
-
-Parquet has no ``MERGE``.  A keyed table is therefore stored as immutable
-versions: each applied batch writes a new version folder computed from the
-previous version and the batch, and a small ``_applied`` folder records which
-batch ids are in.  Replaying a batch id changes nothing, and a crash before the
-version is complete leaves the previous version readable.
-"""
+"""Batch appends to Parquet tables that a replay leaves as they are."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def _fs(spark: SparkSession, path: str):
-    """Hadoop FileSystem of ``path`` (local, HDFS or object store alike)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p)]
+from pyspark.sql import DataFrame
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.mkdirs(p)
+from rillet.sinks import folders
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append a batch under ``batch_id=<n>``; replaying a committed batch id writes nothing.
 
     A streaming micro-batch replayed after a restart carries the same rows,
-    so a batch folder that already holds a ``_SUCCESS`` marker is kept as is.
+    so a batch folder that already holds a ``_SUCCESS`` marker is kept as is;
+    the batch is still read, since a stateful query saves its state that way.
     Only an unfinished folder of this batch id (a failed attempt) is rewritten.
     """
     target = f"{path.rstrip('/')}/batch_id={batch_id}"
-    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+    if folders.exists(df.sparkSession, f"{target}/_SUCCESS"):
+        df.write.format("noop").mode("overwrite").save()
         return
     df.write.mode("overwrite").parquet(target)
-
-
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    root = path.rstrip("/")
-    names = [n for n in _children(spark, root) if n.startswith("v=")]
-    return sorted(int(n[2:]) for n in names if _exists(spark, f"{root}/{n}/_SUCCESS"))
-
-
-def _applied(spark: SparkSession, path: str) -> set[int]:
-    return {int(n) for n in _children(spark, f"{path.rstrip('/')}/_applied")}
-
-
-def current_version(spark: SparkSession, path: str) -> DataFrame | None:
-    v = _versions(spark, path)
-    return spark.read.parquet(f"{path.rstrip('/')}/v={v[-1]}") if v else None
-
-
-def upsert_into(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    batch_id: int,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-) -> None:
-    """Apply ``merge(previous_table_or_None, batch)`` as the next version of the table.
-
-    ``merge`` must return the whole new table.  A batch id already applied is
-    skipped, so replaying a batch after a restart changes nothing.
-    """
-    if batch_id in _applied(spark, path):
-        return
-    previous = current_version(spark, path)
-    versions = _versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 0
-    merged = merge(previous, batch)
-    merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={nxt}")
-    _mkdirs(spark, f"{path.rstrip('/')}/_applied/{batch_id}")
-
-
-def keep_first(previous_col: Column, new_col: Column) -> Column:
-    """Audit columns such as a creation time keep the stored value once written."""
-    return F.coalesce(previous_col, new_col)

@@ -6,40 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.numbers import truncated_mean
-from rillet.plans.changes import STREAM_UNION_SQL
-from rillet.plans.styles import SQL_TUMBLE_MINMAX_SQL, STYLE_WINDOW_STATS_EXPORT_SQL
-from rillet.plans.styles import STATS_GROUP_ID, STATS_TOPIC
+from rillet.plans.changes import STREAM_UNION_SQL, parsed_messages
+from rillet.plans.styles import SQL_TUMBLE_MINMAX_SQL, STATS_GROUP_ID, STATS_TOPIC, STYLE_WINDOW_STATS_EXPORT_SQL
 from rillet.sources.tables import SCHEMAS
-from rillet.streaming.runner import file_stream, idempotent_append, run_available
+from rillet.streaming.runner import (
+    END_OF_INPUT, END_OF_INPUT_SECONDS, ROCKSDB, before_end, file_stream, idempotent_append, input_stream, run_available, run_job, run_whole,
+)
+from rillet.streaming.sql import STYLE_MINMAX_QUERY, sql_over_stream
+from rillet.streaming.topics import from_offsets
 
-REDELIVERY_HORIZON = "3 hours"
+ACTIVITY_END = {"log_time": END_OF_INPUT_SECONDS * 1000, "aid": ""}
+MESSAGE_END = {
+    "kafka_partition": -1, "msg_offset": -1, "ingest_ts": END_OF_INPUT, "payload": '{"aid":"","logTime":%d}' % ACTIVITY_END["log_time"],
+}
 
 
-def from_offsets(records: DataFrame, start_offsets: dict[int, int], default_start: int = 0) -> DataFrame:
-    """Records at or after their partition's start offset, each delivered once.
-
-    Redelivered copies share partition, offset and record time, so they are
-    dropped with state bounded by the record-time watermark.
-    """
-    start = F.lit(default_start)
-    for part, offset in sorted(start_offsets.items()):
-        start = F.when(F.col("kafka_partition") == part, F.lit(offset)).otherwise(start)
-    kept = records.where(F.col("msg_offset") >= start).withWatermark("ingest_ts", REDELIVERY_HORIZON)
-    return kept.dropDuplicates(["kafka_partition", "msg_offset", "ingest_ts"]).select(
-        "kafka_partition", "msg_offset", "ingest_ts", "payload"
-    )
+def run_replay(spark: SparkSession, source: str, folder: str, glob: str | None = None, start_offset: int = 1000) -> None:
+    """Deliver the records that have arrived in ``source`` since the last run with this ``folder``."""
+    records = file_stream(spark, source, SCHEMAS["activity_messages"], glob)
+    run_available(from_offsets(records, {}, start_offset), f"{folder}/checkpoint", idempotent_append(f"{folder}/final"), state_store=ROCKSDB)
 
 
-def run_replay(spark: SparkSession, source: str, glob: str | None, checkpoint: str, out: str,
-               start_offset: int = 1000) -> None:
-    records = file_stream(spark, source, SCHEMAS["activity_messages"], glob)
-    run_available(from_offsets(records, {}, start_offset), checkpoint, idempotent_append(out))
+def activity_replay_from_offset(spark: SparkSession, base_dir: str, start_offset: int = 1000) -> DataFrame:
+    """Consume the activity topic from offset ``start_offset`` of every partition; return what was delivered."""
+    return run_whole(spark, "activity-replay", lambda folder: run_replay(spark, base_dir, folder, "activity_messages.parquet", start_offset),
+                     ["kafka_partition", "msg_offset", "ingest_ts", "payload"])
 
 
 def style_window_stats_stream(activity: DataFrame, disorder: str = "3 hours") -> DataFrame:
     """10-second style statistics of a watermarked activity stream, final windows only."""
-    from rillet.streaming.runner import before_end
-
     timed = activity.withColumn("event_ts", F.timestamp_millis("log_time")).withWatermark("event_ts", disorder)
     timed = timed.where(before_end("event_ts"))
     agg = timed.groupBy(F.window("event_ts", "10 seconds"), "astyle").agg(
@@ -54,34 +49,16 @@ def style_window_stats_stream(activity: DataFrame, disorder: str = "3 hours") ->
     )
 
 
-def activity_replay_from_offset(spark: SparkSession, base_dir: str, start_offset: int = 1000) -> DataFrame:
-    """Consume the activity topic from offset ``start_offset`` of every partition; return what was delivered."""
-    from rillet.session import use_utc
-    from rillet.streaming.runner import job_folders, read_output
-
-    use_utc(spark)
-    f = job_folders(spark, "activity-replay")
-    run_replay(spark, base_dir, "activity_messages.parquet", f["checkpoint"], f["out"], start_offset)
-    run_replay(spark, base_dir, "activity_messages.parquet", f["checkpoint"], f["out"], start_offset)
-    return read_output(spark, f["out"], ["kafka_partition", "msg_offset", "ingest_ts", "payload"])
-
-
-def run_style_stats(spark: SparkSession, source: str, glob: str | None, control: str, checkpoint: str, out: str,
-                    finish: bool = True) -> None:
-    """Append each closed 10-second style window once to the results table at ``out``."""
-    from rillet.streaming.runner import END_OF_INPUT_SECONDS, close_open_windows
+def run_style_stats(spark: SparkSession, source: str, folder: str, glob: str | None = None, finish: bool = True) -> None:
+    """Append each closed 10-second style window once to the results table."""
+    run_job(spark, folder, {"activity": ACTIVITY_END},
+            lambda control: style_window_stats_stream(input_stream(spark, source, "activity", control, glob)), finish=finish)
 
-    schema = SCHEMAS["activity"]
-    if finish:
-        close_open_windows(spark, control, schema, {"log_time": END_OF_INPUT_SECONDS * 1000, "aid": ""})
-    stream = file_stream(spark, source, schema, glob).unionByName(file_stream(spark, control, schema))
-    run_available(style_window_stats_stream(stream), checkpoint, idempotent_append(out))
 
-
-# Reference SQL (DuckDB) stating what the replay delivers.
-ACTIVITY_REPLAY_FROM_OFFSET_SQL = """
-SELECT DISTINCT kafka_partition, msg_offset, ingest_ts, payload FROM activity_messages WHERE msg_offset >= 1000
-"""
+def style_window_stats_continuous(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the topic-to-table style statistics stream to its end; return the appended rows."""
+    return run_whole(spark, "style-stats-stream", lambda folder: run_style_stats(spark, base_dir, folder, "activity.parquet"),
+                     ["astyle", "time_start", "time_end", "sum_energy", "cnt", "avg_age", "topic", "group_id"])
 
 
 def stream_union_stream(activity: DataFrame, messages: DataFrame, disorder: str = "4 hours") -> DataFrame:
@@ -92,9 +69,6 @@ def stream_union_stream(activity: DataFrame, messages: DataFrame, disorder: str
     within the watermark; the merged aggregation follows the slower input.
     Both inputs need their own end-of-input row to close the last windows.
     """
-    from rillet.plans.changes import parsed_messages
-    from rillet.streaming.runner import before_end
-
     msgs = (
         parsed_messages(messages).where(F.col("log_time").isNotNull())
         .withColumn("event_ts", F.timestamp_millis("log_time")).withWatermark("event_ts", disorder)
@@ -114,71 +88,35 @@ def stream_union_stream(activity: DataFrame, messages: DataFrame, disorder: str
     )
 
 
-def _end_rows(spark: SparkSession, root: str) -> tuple[str, str]:
-    """Control folders with end-of-input rows for the typed and the raw activity streams."""
-    import datetime as dt
-
-    from rillet.sinks.tables import _mkdirs
-    from rillet.streaming.runner import END_OF_INPUT_SECONDS, close_open_windows
-
-    typed, raw = f"{root}/control-activity", f"{root}/control-messages"
-    _mkdirs(spark, typed)
-    _mkdirs(spark, raw)
-    end_ms = END_OF_INPUT_SECONDS * 1000
-    close_open_windows(spark, typed, SCHEMAS["activity"], {"log_time": end_ms, "aid": ""})
-    close_open_windows(spark, raw, SCHEMAS["activity_messages"], {
-        "kafka_partition": -1, "msg_offset": -1, "payload": '{"aid":"","logTime":%d}' % end_ms,
-        "ingest_ts": dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc),
-    })
-    return typed, raw
-
-
 def stream_union_continuous(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the merged typed-and-raw activity stream to its end; return its 10-second style windows."""
-    from rillet.session import use_utc, work_folder
-    from rillet.streaming.runner import read_output
+    ends = {"activity": ACTIVITY_END, "activity_messages": MESSAGE_END}
 
-    use_utc(spark)
-    root = work_folder(spark, "stream-union")
-    typed, raw = _end_rows(spark, root)
-    act = file_stream(spark, base_dir, SCHEMAS["activity"], "activity.parquet").unionByName(
-        file_stream(spark, typed, SCHEMAS["activity"]))
-    msgs = file_stream(spark, base_dir, SCHEMAS["activity_messages"], "activity_messages.parquet").unionByName(
-        file_stream(spark, raw, SCHEMAS["activity_messages"]))
-    run_available(stream_union_stream(act, msgs), f"{root}/checkpoint", idempotent_append(f"{root}/out"))
-    return read_output(spark, f"{root}/out", ["astyle", "window_start", "sum_energy", "cnt"])
+    def build(control: str) -> DataFrame:
+        return stream_union_stream(*(input_stream(spark, base_dir, t, control, f"{t}.parquet") for t in ends))
 
+    return run_whole(spark, "stream-union", lambda folder: run_job(spark, folder, ends, build), ["astyle", "window_start", "sum_energy", "cnt"])
 
-def style_window_stats_continuous(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the topic-to-table style statistics stream to its end; return the appended rows."""
-    from rillet.session import use_utc
-    from rillet.streaming.runner import job_folders, read_output
 
-    use_utc(spark)
-    f = job_folders(spark, "style-stats-stream")
-    run_style_stats(spark, base_dir, "activity.parquet", f["control"], f["checkpoint"], f["out"])
-    cols = ["astyle", "time_start", "time_end", "sum_energy", "cnt", "avg_age", "topic", "group_id"]
-    return read_output(spark, f["out"], cols)
+def style_minmax_stream(activity: DataFrame) -> DataFrame:
+    """The 10-second energy extremes per style, written in Spark SQL over the activity stream."""
+    timed = activity.withColumn("event_ts", F.timestamp_millis("log_time")).withWatermark("event_ts", "3 hours")
+    return sql_over_stream(timed, "activity_stream", STYLE_MINMAX_QUERY.format(view="activity_stream"))
 
 
 def sql_tumble_minmax_continuous(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 10-second energy extremes per style written in Spark SQL over the activity stream."""
-    from rillet.session import use_utc
-    from rillet.streaming.runner import job_folders, read_output
-    from rillet.streaming.sql import STYLE_MINMAX_QUERY, sql_over_stream
-
-    from rillet.streaming.runner import END_OF_INPUT_SECONDS, close_open_windows
-
-    use_utc(spark)
-    f = job_folders(spark, "sql-minmax-stream")
-    close_open_windows(spark, f["control"], SCHEMAS["activity"], {"log_time": END_OF_INPUT_SECONDS * 1000, "aid": ""})
-    stream = file_stream(spark, base_dir, SCHEMAS["activity"], "activity.parquet").unionByName(
-        file_stream(spark, f["control"], SCHEMAS["activity"]))
-    timed = stream.withColumn("event_ts", F.timestamp_millis("log_time")).withWatermark("event_ts", "3 hours")
-    query = sql_over_stream(timed, "activity_stream", STYLE_MINMAX_QUERY.format(view="activity_stream"))
-    run_available(query, f["checkpoint"], idempotent_append(f["out"]))
-    return read_output(spark, f["out"], ["astyle", "time_start", "time_end", "max_energy", "min_energy"])
+    """Run the energy extremes stream over the activity to its end; return its windows."""
+    def build(control: str) -> DataFrame:
+        return style_minmax_stream(input_stream(spark, base_dir, "activity", control, "activity.parquet"))
+
+    return run_whole(spark, "sql-minmax-stream", lambda folder: run_job(spark, folder, {"activity": ACTIVITY_END}, build),
+                     ["astyle", "time_start", "time_end", "max_energy", "min_energy"])
+
 
+# Reference SQL (DuckDB) stating what the replay delivers.
+ACTIVITY_REPLAY_FROM_OFFSET_SQL = """
+SELECT DISTINCT kafka_partition, msg_offset, ingest_ts, payload FROM activity_messages WHERE msg_offset >= 1000
+"""
 
 # Reference SQL (DuckDB): each settled stream equals its batch job.
 STREAM_UNION_CONTINUOUS_SQL = STREAM_UNION_SQL

@@ -22,10 +22,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rillet.plans.lifecycle import LIFECYCLE_TIMEOUTS_SQL
-from rillet.sources.tables import SCHEMAS
-from rillet.streaming.runner import (
-    END_OF_INPUT_SECONDS, ROCKSDB, before_end, close_open_windows, file_stream, idempotent_append, run_available,
-)
+from rillet.streaming.runner import END_OF_INPUT_SECONDS, ROCKSDB, before_end, input_stream, run_job, run_whole
 
 WITHIN_MS = 60_000
 DISORDER = "4 hours"
@@ -108,24 +105,17 @@ def lifecycle_stream(activity: DataFrame) -> DataFrame:
     )
 
 
-def run_lifecycle(spark: SparkSession, source: str, glob: str | None, control: str, checkpoint: str, out: str,
-                  finish: bool = True) -> None:
-    schema = SCHEMAS["activity"]
-    if finish:
-        close_open_windows(spark, control, schema, {"log_time": END_OF_INPUT_SECONDS * 1000, "aid": ""})
-    stream = file_stream(spark, source, schema, glob).unionByName(file_stream(spark, control, schema))
-    run_available(lifecycle_stream(stream), checkpoint, idempotent_append(out), state_store=ROCKSDB)
+def run_lifecycle(spark: SparkSession, source: str, folder: str, glob: str | None = None, finish: bool = True) -> None:
+    """Settle the attempts that ``source`` covers; with ``finish`` also report those still open."""
+    ends = {"activity": {"log_time": END_OF_INPUT_SECONDS * 1000, "aid": ""}}
+    run_job(spark, folder, ends, lambda control: lifecycle_stream(input_stream(spark, source, "activity", control, glob)),
+            finish=finish, state_store=ROCKSDB)
 
 
 def lifecycle_timeouts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the stateful lifecycle stream over the activity table to its end; return what it appended."""
-    from rillet.session import use_utc
-    from rillet.streaming.runner import job_folders, read_output
-
-    use_utc(spark)
-    f = job_folders(spark, "lifecycle-stream")
-    run_lifecycle(spark, base_dir, "activity.parquet", f["control"], f["checkpoint"], f["out"])
-    return read_output(spark, f["out"], [x.name for x in OUTPUT.fields])
+    """Run the stateful lifecycle stream over the activity table to its end; return what it stored."""
+    return run_whole(spark, "lifecycle-stream", lambda folder: run_lifecycle(spark, base_dir, folder, "activity.parquet"),
+                     [x.name for x in OUTPUT.fields])
 
 
 # Reference SQL (DuckDB): the settled stream equals the batch lifecycle job.

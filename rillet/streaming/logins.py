@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.matching import Step
 from rillet.plans.logins import SEQ_WITHIN_SQL
-from rillet.sources.tables import SCHEMAS
 from rillet.streaming.matching import match_sequences_stream
-from rillet.streaming.runner import (
-    END_OF_INPUT_SECONDS, ROCKSDB, close_open_windows, file_stream, idempotent_append, job_folders, read_output, run_available,
-)
+from rillet.streaming.runner import END_OF_INPUT, ROCKSDB, input_stream, run_job, run_whole
 
 WITHIN_US = 60_000_000
 
@@ -30,18 +25,16 @@ def answered_failures(logins: DataFrame) -> DataFrame:
     )
 
 
+def run_answered_failures(spark: SparkSession, source: str, folder: str, glob: str | None = None, finish: bool = True) -> None:
+    ends = {"logins": {"login_ts": END_OF_INPUT, "login_id": -1, "user_id": ""}}
+    run_job(spark, folder, ends, lambda control: answered_failures(input_stream(spark, source, "logins", control, glob)),
+            finish=finish, state_store=ROCKSDB)
+
+
 def seq_within_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the continuous failure-answer job over the logins to their end; return its rows."""
-    from rillet.session import use_utc
-
-    use_utc(spark)
-    f = job_folders(spark, "login-within-stream")
-    end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
-    close_open_windows(spark, f["control"], SCHEMAS["logins"], {"login_ts": end, "login_id": -1, "user_id": ""})
-    stream = file_stream(spark, base_dir, SCHEMAS["logins"], "logins.parquet").unionByName(
-        file_stream(spark, f["control"], SCHEMAS["logins"]))
-    run_available(answered_failures(stream), f["checkpoint"], idempotent_append(f["out"]), state_store=ROCKSDB)
-    return read_output(spark, f["out"], ["user_id", "fail_login_id", "status", "success_login_id"])
+    return run_whole(spark, "login-within-stream", lambda folder: run_answered_failures(spark, base_dir, folder, "logins.parquet"),
+                     ["user_id", "fail_login_id", "status", "success_login_id"])
 
 
 # Reference SQL (DuckDB): the settled stream equals the batch job.

@@ -8,11 +8,11 @@ times travel as epoch microseconds and are restored after the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.plans.people import WINDOW_JOIN_SQL
-from rillet.streaming.runner import before_end
+from rillet.streaming.runner import END_OF_INPUT, before_end, input_stream, run_job, run_whole
 
 
 def window_join_stream(grades: DataFrame, salaries: DataFrame, size: str = "2 seconds",
@@ -30,29 +30,21 @@ def window_join_stream(grades: DataFrame, salaries: DataFrame, size: str = "2 se
     )
 
 
-def window_join_continuous(spark, base_dir: str) -> DataFrame:
-    """Run the stream-stream window join over the grade and salary tables to their end."""
-    import datetime as dt
+def run_window_join(spark: SparkSession, source: str, folder: str, globs: bool = False, finish: bool = True) -> None:
+    """Join the grades and salaries in ``source``; with ``globs`` they lie there as ``<table>.parquet``."""
+    tables = ("grades", "salaries")
 
-    from rillet.session import use_utc, work_folder
-    from rillet.sinks.tables import _mkdirs
-    from rillet.sources.tables import SCHEMAS
-    from rillet.streaming.runner import (
-        END_OF_INPUT_SECONDS, close_open_windows, file_stream, idempotent_append, read_output, run_available,
-    )
+    def build(control: str) -> DataFrame:
+        places = [(source, f"{t}.parquet") if globs else (f"{source}/{t}", None) for t in tables]
+        return window_join_stream(*(input_stream(spark, place, t, control, glob) for t, (place, glob) in zip(tables, places)))
+
+    run_job(spark, folder, {t: {"ts": END_OF_INPUT, "name": ""} for t in tables}, build, finish=finish)
 
-    use_utc(spark)
-    root = work_folder(spark, "window-join-stream")
-    end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
-    sides = []
-    for table in ("grades", "salaries"):
-        control = f"{root}/control-{table}"
-        _mkdirs(spark, control)
-        close_open_windows(spark, control, SCHEMAS[table], {"ts": end, "name": ""})
-        sides.append(file_stream(spark, base_dir, SCHEMAS[table], f"{table}.parquet").unionByName(
-            file_stream(spark, control, SCHEMAS[table])))
-    run_available(window_join_stream(*sides), f"{root}/checkpoint", idempotent_append(f"{root}/out"))
-    return read_output(spark, f"{root}/out", ["name", "window_start", "grade", "grade_ts", "salary", "salary_ts"])
+
+def window_join_continuous(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the stream-stream window join over the grade and salary tables to their end."""
+    return run_whole(spark, "window-join-stream", lambda folder: run_window_join(spark, base_dir, folder, globs=True),
+                     ["name", "window_start", "grade", "grade_ts", "salary", "salary_ts"])
 
 
 # Reference SQL (DuckDB): the stream join equals the batch window join.

@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from rillet.plans.racks import ALERT_WITHIN_US, ESCALATION_ALERTS_SQL, HOT, PAIR_WITHIN_US
-from rillet.sources.tables import SCHEMAS
+from rillet.sinks.tables import append_batch
 from rillet.streaming.ordered import event_millis, ordered_fold
-from rillet.streaming.runner import (
-    END_OF_INPUT_SECONDS, ROCKSDB, before_end, close_open_windows, file_stream, job_folders, read_output, run_available,
-)
+from rillet.streaming.runner import END_OF_INPUT, ROCKSDB, before_end, input_stream, run_job, run_whole
 
 EVENT = StructType([
     StructField("t_ms", LongType()), StructField("t_us", LongType()), StructField("event_id", LongType()),
@@ -60,8 +58,6 @@ def monitor_stream(events: DataFrame, disorder: str = "2 minutes") -> DataFrame:
 
 
 def _write_outputs(out: str):
-    from rillet.sinks.tables import append_batch
-
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         warnings = batch.where(F.col("output") == "warning").select(
@@ -81,27 +77,17 @@ def _write_outputs(out: str):
     return write
 
 
-def run_monitor(spark: SparkSession, source: str, glob: str | None, control: str, checkpoint: str, out: str,
-                finish: bool = True) -> None:
-    import datetime as dt
-
-    schema = SCHEMAS["rack_events"]
-    if finish:
-        end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
-        close_open_windows(spark, control, schema, {"event_ts": end, "event_id": -1, "rack_id": -1, "kind": "end"})
-    stream = file_stream(spark, source, schema, glob).unionByName(file_stream(spark, control, schema))
-    run_available(monitor_stream(stream), checkpoint, _write_outputs(out), state_store=ROCKSDB)
+def run_monitor(spark: SparkSession, source: str, folder: str, glob: str | None = None, finish: bool = True) -> None:
+    """Write the warnings and alerts of the events in ``source``, each to an output of its own."""
+    ends = {"rack_events": {"event_ts": END_OF_INPUT, "event_id": -1, "rack_id": -1, "kind": "end"}}
+    run_job(spark, folder, ends, lambda control: monitor_stream(input_stream(spark, source, "rack_events", control, glob)),
+            _write_outputs, finish, ROCKSDB)
 
 
 def escalation_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the continuous rack monitor over the rack events to their end; return its alerts."""
-    from rillet.session import use_utc
-
-    use_utc(spark)
-    f = job_folders(spark, "rack-monitor")
-    run_monitor(spark, base_dir, "rack_events.parquet", f["control"], f["checkpoint"], f["out"])
     cols = ["rack_id", "first_warning_event_id", "second_warning_event_id", "first_avg", "second_avg", "alert_ts"]
-    return read_output(spark, f"{f['out']}/alerts", cols)
+    return run_whole(spark, "rack-monitor", lambda folder: run_monitor(spark, base_dir, folder, "rack_events.parquet"), cols, "alerts")
 
 
 # Reference SQL (DuckDB): the settled alerts equal the batch monitoring job's.

@@ -1,33 +1,44 @@
 """Shared plumbing for the continuous jobs.
 
-*End of input.*  An event-time window is emitted once the watermark passes
-its end, and the watermark only moves with newer data.  When a bounded input
-is exhausted, :func:`close_open_windows` drops one end-of-input row, with an
-event time far in the future, into the job's control folder.  The job reads
-that folder as a second stream, so the row lifts the watermark past every open
-window.  It is removed right after the watermark by :func:`before_end`, a
-predicate on the event-time column: Catalyst keeps such a predicate above the
-watermark, while other filters may be pushed below it into the scan, so the
-row's other fields are chosen to pass the job's ordinary filters.
+*End of input.*  An event-time window is final once the watermark passes its
+end, and the watermark only moves with newer data, so the last windows of an
+input stay open.  :func:`run_job` publishes them without giving up on later
+data: after the job has stored its final results, a copy of its checkpoint is
+run on with an end-of-input row, whose event time lies far in the future.  What
+the copy emits is kept apart and holds until the job itself has gone on.  The
+job's own checkpoint never sees that row.
+
+The row comes from a control folder that the job reads as a second stream.  It
+is removed right after the watermark by :func:`before_end`, a predicate on the
+event-time column: Catalyst keeps such a predicate above the watermark, while
+other filters may be pushed below it into the scan, so the row's other fields
+are chosen to pass the job's ordinary filters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.session import use_utc, work_folder
+from rillet.sinks import folders
 from rillet.sinks.tables import append_batch
+from rillet.sources.tables import SCHEMAS
 
 END_OF_INPUT_SECONDS = 253_370_764_800  # 9999-01-01T00:00:00Z
+END_OF_INPUT = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
 
+BatchWriter = Callable[[DataFrame, int], None]
 
-def before_end(ts_col: str):
-    """Rows earlier than the end-of-input time (drops the end-of-input row)."""
-    from pyspark.sql import functions as F
 
+def before_end(ts_col: str) -> Column:
+    """Rows earlier than the end-of-input time (drops the end-of-input row)."""
     return F.col(ts_col) < F.timestamp_seconds(F.lit(END_OF_INPUT_SECONDS))
 
 
@@ -93,23 +104,62 @@ def idempotent_append(out_path: str, prepare: Callable[[DataFrame], DataFrame] |
     return write
 
 
-def close_open_windows(spark: SparkSession, control_dir: str, schema: T.StructType, values: dict) -> None:
-    """Write the end-of-input row (``values``, other fields null) into the control folder."""
-    row = {f.name: values.get(f.name) for f in schema.fields}
-    spark.createDataFrame([row], schema).write.mode("append").parquet(control_dir)
-
+def input_stream(spark: SparkSession, source: str, table: str, control: str, glob: str | None = None) -> DataFrame:
+    """A table's files in ``source`` as a stream, with the end-of-input rows of the job's control folder."""
+    schema = SCHEMAS[table]
+    return file_stream(spark, source, schema, glob).unionByName(file_stream(spark, f"{control}/{table}", schema))
 
-def job_folders(spark: SparkSession, name: str) -> dict[str, str]:
-    """Fresh control, checkpoint and output folders for one run of a continuous job."""
-    from rillet.session import work_folder
-    from rillet.sinks.tables import _mkdirs
 
-    root = work_folder(spark, name)
-    folders = {k: f"{root}/{k}" for k in ("control", "checkpoint", "out")}
-    _mkdirs(spark, folders["control"])
-    return folders
+def run_job(
+    spark: SparkSession, folder: str, ends: Mapping[str, Mapping], build: Callable[[str], DataFrame],
+    writer: Callable[[str], BatchWriter] = idempotent_append, finish: bool = True, state_store: str | None = None,
+) -> None:
+    """Process the input available now; with ``finish`` also publish the windows that are still open.
 
-
-def read_output(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
-    """The rows a continuous job stored, without the batch id."""
-    return spark.read.parquet(out).select(*columns)
+    ``build`` makes the streaming query from a control folder, ``ends`` gives
+    the fields of each input table's end-of-input row, and ``writer`` makes the
+    batch writer for an output path.  Run it again with the same ``folder`` to
+    go on with data that arrived since.  :func:`read_output` reads the results.
+    """
+    control, checkpoint = f"{folder}/control", f"{folder}/checkpoint"
+    for table in ends:
+        folders.make(spark, f"{control}/{table}")
+    run_available(build(control), checkpoint, writer(f"{folder}/final"), state_store=state_store)
+    if not finish:
+        return
+    done = max((int(n) for n in folders.children(spark, f"{checkpoint}/commits") if n.isdigit()), default=-1)
+    if _open_results(spark, folder, done):
+        return
+    trial = f"{folder}/closing-{uuid.uuid4().hex[:12]}"
+    folders.copy(spark, checkpoint, f"{trial}/checkpoint")
+    for table, values in ends.items():
+        row = {f.name: values.get(f.name) for f in SCHEMAS[table].fields}
+        spark.createDataFrame([row], SCHEMAS[table]).write.parquet(f"{trial}/control/{table}")
+    run_available(build(f"{trial}/control"), f"{trial}/checkpoint", writer(f"{trial}/out"), state_store=state_store)
+    folders.make(spark, f"{folder}/open/{done}/{trial.rpartition('/')[2]}")
+
+
+def _open_results(spark: SparkSession, folder: str, done: int) -> str | None:
+    """What was published of the windows open after batch ``done``; only complete results are listed there."""
+    trials = folders.children(spark, f"{folder}/open/{done}")
+    return f"{folder}/{min(trials)}/out" if trials else None
+
+
+def read_output(spark: SparkSession, folder: str, columns: list[str], part: str = "") -> DataFrame:
+    """The rows a continuous job stored: final ones, and those of open windows if nothing has come in since.
+
+    ``part`` names one of several outputs.
+    """
+    final = f"{folder}/final/{part}".rstrip("/")
+    done = max(int(n.partition("=")[2]) for n in folders.children(spark, final) if n.startswith("batch_id="))
+    still_open = _open_results(spark, folder, done)
+    rows = spark.read.parquet(final).select(*columns)
+    return rows.union(spark.read.parquet(f"{still_open}/{part}".rstrip("/")).select(*columns)) if still_open else rows
+
+
+def run_whole(spark: SparkSession, name: str, run: Callable[[str], None], columns: list[str], part: str = "") -> DataFrame:
+    """Run a continuous job in a folder of its own to the end of its input, and return its results."""
+    use_utc(spark)
+    folder = work_folder(spark, name)
+    run(folder)
+    return read_output(spark, folder, columns, part)

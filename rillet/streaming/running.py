@@ -7,7 +7,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +16,8 @@ from pyspark.sql import types as T
 from rillet.functions.times import SHANGHAI, local_date
 from rillet.plans.rooms import MOVING_AVERAGE_SQL
 from rillet.plans.style_metrics import DAILY_STYLE_RUNNING_TOTALS_SQL
-from rillet.sources.tables import SCHEMAS
 from rillet.streaming.ordered import event_millis, ordered_fold
-from rillet.streaming.runner import (
-    END_OF_INPUT_SECONDS, ROCKSDB, before_end, close_open_windows, file_stream, idempotent_append, job_folders, read_output,
-    run_available,
-)
+from rillet.streaming.runner import END_OF_INPUT, ROCKSDB, before_end, input_stream, run_job, run_whole
 
 READING = T.StructType([
     T.StructField("t_ms", T.LongType()), T.StructField("t_us", T.LongType()), T.StructField("reading_id", T.LongType()),
@@ -52,19 +47,16 @@ def moving_average_stream(readings: DataFrame, disorder: str = "90 minutes") ->
     return ordered_fold(unique, ["room"], "reading_ts", cols, READING, smooth_fold, SMOOTHED)
 
 
+def run_moving_average(spark: SparkSession, source: str, folder: str, glob: str | None = None, finish: bool = True) -> None:
+    ends = {"room_readings": {"reading_ts": END_OF_INPUT, "reading_id": -1, "room": "", "temperature": 0.0}}
+    run_job(spark, folder, ends, lambda control: moving_average_stream(input_stream(spark, source, "room_readings", control, glob)),
+            finish=finish, state_store=ROCKSDB)
+
+
 def moving_average_continuous(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the continuous room smoothing over the readings to their end; return every smoothed reading."""
-    from rillet.session import use_utc
-
-    use_utc(spark)
-    f = job_folders(spark, "moving-average-stream")
-    end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
-    close_open_windows(spark, f["control"], SCHEMAS["room_readings"],
-                       {"reading_ts": end, "reading_id": -1, "room": "", "temperature": 0.0})
-    stream = file_stream(spark, base_dir, SCHEMAS["room_readings"], "room_readings.parquet").unionByName(
-        file_stream(spark, f["control"], SCHEMAS["room_readings"]))
-    run_available(moving_average_stream(stream), f["checkpoint"], idempotent_append(f["out"]), state_store=ROCKSDB)
-    return read_output(spark, f["out"], [x.name for x in SMOOTHED.fields])
+    return run_whole(spark, "moving-average-stream", lambda folder: run_moving_average(spark, base_dir, folder, "room_readings.parquet"),
+                     [x.name for x in SMOOTHED.fields])
 
 
 TOTAL_EVENT = T.StructType([
@@ -99,19 +91,16 @@ def daily_totals_stream(activity: DataFrame, zone: str = SHANGHAI, disorder: str
     return ordered_fold(kept, ["astyle", "day"], "ingest_ts", cols, TOTAL_EVENT, totals_fold, TOTALS, distinct=False)
 
 
+def run_daily_totals(spark: SparkSession, source: str, folder: str, glob: str | None = None, finish: bool = True) -> None:
+    ends = {"activity": {"ingest_ts": END_OF_INPUT, "aid": "", "astyle": "", "energy": Decimal("0.00"), "log_time": 0}}
+    run_job(spark, folder, ends, lambda control: daily_totals_stream(input_stream(spark, source, "activity", control, glob)),
+            finish=finish, state_store=ROCKSDB)
+
+
 def daily_style_running_totals_continuous(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the continuous daily style totals over the activity to its end; return every updated total."""
-    from rillet.session import use_utc
-
-    use_utc(spark)
-    f = job_folders(spark, "daily-totals-stream")
-    end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
-    close_open_windows(spark, f["control"], SCHEMAS["activity"],
-                       {"ingest_ts": end, "aid": "", "astyle": "", "energy": Decimal("0.00"), "log_time": 0})
-    stream = file_stream(spark, base_dir, SCHEMAS["activity"], "activity.parquet").unionByName(
-        file_stream(spark, f["control"], SCHEMAS["activity"]))
-    run_available(daily_totals_stream(stream), f["checkpoint"], idempotent_append(f["out"]), state_store=ROCKSDB)
-    return read_output(spark, f["out"], [x.name for x in TOTALS.fields])
+    return run_whole(spark, "daily-totals-stream", lambda folder: run_daily_totals(spark, base_dir, folder, "activity.parquet"),
+                     [x.name for x in TOTALS.fields])
 
 
 # Reference SQL (DuckDB): each settled stream equals its batch job.

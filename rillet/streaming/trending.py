@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.ranking import top_n_per_group
 from rillet.plans.movies import TRENDING_TOP_N_SQL
-from rillet.sources.tables import SCHEMAS
-from rillet.streaming.runner import (
-    END_OF_INPUT_SECONDS, before_end, close_open_windows, file_stream, idempotent_append, run_available,
-)
+from rillet.streaming.runner import END_OF_INPUT_SECONDS, before_end, idempotent_append, input_stream, run_job, run_whole
 
 DISORDER = "4 hours"
 
@@ -45,25 +42,17 @@ def rank_batch(batch: DataFrame, n: int = 3) -> DataFrame:
     return top.select("window_end", "item_id", "score", F.col("rnk").cast("int"))
 
 
-def run_trending(spark: SparkSession, source: str, glob: str | None, control: str, checkpoint: str, out: str,
-                 finish: bool = True) -> None:
-    """Process the ratings available in ``source``; with ``finish`` also close the last windows."""
-    schema = SCHEMAS["ratings"]
-    if finish:
-        close_open_windows(spark, control, schema, {"rated_at": END_OF_INPUT_SECONDS, "rating": 1, "item_id": 0})
-    stream = file_stream(spark, source, schema, glob).unionByName(file_stream(spark, control, schema))
-    run_available(scored_windows(stream), checkpoint, idempotent_append(out, rank_batch))
+def run_trending(spark: SparkSession, source: str, folder: str, glob: str | None = None, finish: bool = True) -> None:
+    """Process the ratings available in ``source``; with ``finish`` also publish the open windows."""
+    ends = {"ratings": {"rated_at": END_OF_INPUT_SECONDS, "rating": 1, "item_id": 0}}
+    run_job(spark, folder, ends, lambda control: scored_windows(input_stream(spark, source, "ratings", control, glob)),
+            lambda out: idempotent_append(out, rank_batch), finish)
 
 
 def trending_top_n_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the continuous trending job over the ratings table to its end; return what it appended."""
-    from rillet.session import use_utc
-    from rillet.streaming.runner import job_folders, read_output
-
-    use_utc(spark)
-    f = job_folders(spark, "trending-stream")
-    run_trending(spark, base_dir, "ratings.parquet", f["control"], f["checkpoint"], f["out"])
-    return read_output(spark, f["out"], ["window_end", "item_id", "score", "rnk"])
+    """Run the continuous trending job over the ratings table to its end; return what it stored."""
+    return run_whole(spark, "trending-stream", lambda folder: run_trending(spark, base_dir, folder, "ratings.parquet"),
+                     ["window_end", "item_id", "score", "rnk"])
 
 
 # Reference SQL (DuckDB): the continuous job's final result equals the batch flagship.

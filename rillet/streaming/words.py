@@ -8,17 +8,12 @@ in the checkpoint, so a cancelled job resumes where it stopped.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import whitespace_tokens
 from rillet.plans.words import SLIDING_WORD_COUNT_SQL
-from rillet.sources.tables import SCHEMAS
-from rillet.streaming.runner import (
-    END_OF_INPUT_SECONDS, before_end, close_open_windows, file_stream, idempotent_append, run_available,
-)
+from rillet.streaming.runner import END_OF_INPUT, before_end, input_stream, run_job, run_whole
 
 
 def windowed_word_counts(lines: DataFrame, delay: str = "1 second") -> DataFrame:
@@ -28,25 +23,16 @@ def windowed_word_counts(lines: DataFrame, delay: str = "1 second") -> DataFrame
     return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "cnt")
 
 
-def run_word_counts(spark: SparkSession, source: str, glob: str | None, control: str, checkpoint: str, out: str,
-                    finish: bool = True) -> None:
-    schema = SCHEMAS["text_lines"]
-    if finish:
-        end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
-        close_open_windows(spark, control, schema, {"arrival_ts": end, "line": "", "line_id": 0})
-    stream = file_stream(spark, source, schema, glob).unionByName(file_stream(spark, control, schema))
-    run_available(windowed_word_counts(stream), checkpoint, idempotent_append(out))
+def run_word_counts(spark: SparkSession, source: str, folder: str, glob: str | None = None, finish: bool = True) -> None:
+    """Count the lines that have arrived in ``source``; with ``finish`` also publish the open windows."""
+    ends = {"text_lines": {"arrival_ts": END_OF_INPUT, "line": "", "line_id": 0}}
+    run_job(spark, folder, ends, lambda control: windowed_word_counts(input_stream(spark, source, "text_lines", control, glob)), finish=finish)
 
 
 def resumable_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the continuous sliding word count over the lines to their end; return its windows."""
-    from rillet.session import use_utc
-    from rillet.streaming.runner import job_folders, read_output
-
-    use_utc(spark)
-    f = job_folders(spark, "word-count-stream")
-    run_word_counts(spark, base_dir, "text_lines.parquet", f["control"], f["checkpoint"], f["out"])
-    return read_output(spark, f["out"], ["window_start", "window_end", "word", "cnt"])
+    return run_whole(spark, "word-count-stream", lambda folder: run_word_counts(spark, base_dir, folder, "text_lines.parquet"),
+                     ["window_start", "window_end", "word", "cnt"])
 
 
 # Reference SQL (DuckDB): the final windows equal the batch sliding word count.

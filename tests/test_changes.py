@@ -42,7 +42,7 @@ def test_upsert_keeps_fields_absent_from_later_messages(spark):
         '{"aid":"","astyle":"S"}',
         '{"aid":"b","logTime":"soon"}',
     ])
-    out = changes.upsert_changes(changes.normalize(changes.envelope(msgs))).collect()
+    out = changes.current_values(changes.change_versions(changes.normalize(changes.envelope(msgs)))).collect()
     assert len(out) == 1
     r = out[0]
     assert (r.aname, r.energy, r.age, r.log_time) == ("x", None, 30, 1_700_000_000_000)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rillet.plans import changes
+from rillet.streaming import upserts
 
 
 def _messages(sf_dir):
@@ -110,7 +111,7 @@ def test_upsert_against_python_replay(spark, base):
         for k in COLS:
             if k in t:
                 row[COLS[k]] = t[k]
-    got = changes.activity_upsert(spark, sf_dir).collect()
+    got = upserts.activity_upsert(spark, sf_dir).collect()
     assert len(got) == len(table)
     for r in got:
         key = (r.aid, r.astyle, r.astatus, r.ts_create_time)

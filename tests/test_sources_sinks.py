@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from rillet.functions.text import tokens
 from rillet.sinks.files import write_bucketed_text
-from rillet.sinks.tables import current_version, upsert_into
+from rillet.sinks.keyed import KeyedTable
 from rillet.sources.files import parse_delimited, text_lines
 
 
@@ -40,67 +40,36 @@ def test_bucketed_text_sink(spark, sf_dir, scratch):
     assert back.where(~F.col("value").contains("\u0001")).count() == 0
 
 
-def _merge(previous, batch):
-    """Last write wins per id; the stored creation time is kept."""
-    latest = batch.groupBy("id").agg(F.max_by("v", "seq").alias("v"), F.min("ts").alias("created"))
-    if previous is None:
-        return latest
-    joined = previous.alias("p").join(latest.alias("n"), "id", "full")
-    return joined.select(
-        "id", F.coalesce("n.v", "p.v").alias("v"), F.coalesce("p.created", "n.created").alias("created")
-    )
-
-
-def test_upsert_into_is_idempotent_and_keeps_first_creation(spark, scratch):
-    path = os.path.join(scratch, "table")
-    t0, t1 = dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 2)
-    b0 = spark.createDataFrame([("a", 1, 1, t0), ("b", 2, 2, t0)], "id string, v int, seq int, ts timestamp")
-    b1 = spark.createDataFrame([("a", 9, 3, t1)], "id string, v int, seq int, ts timestamp")
-    upsert_into(spark, path, b0, 0, _merge)
-    upsert_into(spark, path, b1, 1, _merge)
-    upsert_into(spark, path, b1, 1, _merge)
-    rows = {r.id: (r.v, r.created) for r in current_version(spark, path).collect()}
-    assert rows == {"a": (9, t0), "b": (2, t0)}
-
-
-def test_window_join_stream_equals_batch(spark, data_root, scratch):
-    from rillet.plans import people
-    from rillet.sources.tables import SCHEMAS
-    from rillet.streaming.people import window_join_stream
-    from rillet.streaming.runner import END_OF_INPUT_SECONDS, close_open_windows, file_stream, idempotent_append, run_available
-
-    sf = os.path.join(data_root, "sf0.001")
-    control = {t: os.path.join(scratch, f"control-{t}") for t in ("grades", "salaries")}
-    end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
-    for t, c in control.items():
-        os.makedirs(c)
-        close_open_windows(spark, c, SCHEMAS[t], {"ts": end, "name": ""})
-    g = file_stream(spark, sf, SCHEMAS["grades"], "grades.parquet").unionByName(file_stream(spark, control["grades"], SCHEMAS["grades"]))
-    s = file_stream(spark, sf, SCHEMAS["salaries"], "salaries.parquet").unionByName(
-        file_stream(spark, control["salaries"], SCHEMAS["salaries"]))
-    out = os.path.join(scratch, "out")
-    run_available(window_join_stream(g, s), os.path.join(scratch, "ckpt"), idempotent_append(out))
-    got = spark.read.parquet(out).drop("batch_id")
-    want = people.window_join(spark, sf)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_sql_over_stream_equals_batch(spark, data_root, scratch):
-    from rillet.plans import styles
-    from rillet.sources.tables import SCHEMAS
-    from rillet.streaming.runner import END_OF_INPUT_SECONDS, close_open_windows, file_stream, idempotent_append, run_available
-    from rillet.streaming.sql import STYLE_MINMAX_QUERY, sql_over_stream
-
-    sf = os.path.join(data_root, "sf0.001")
-    control = os.path.join(scratch, "control")
-    os.makedirs(control)
-    close_open_windows(spark, control, SCHEMAS["activity"], {"log_time": END_OF_INPUT_SECONDS * 1000, "aid": ""})
-    stream = file_stream(spark, sf, SCHEMAS["activity"], "activity.parquet").unionByName(
-        file_stream(spark, control, SCHEMAS["activity"]))
-    timed = stream.withColumn("event_ts", F.timestamp_millis("log_time")).withWatermark("event_ts", "3 hours")
-    query = sql_over_stream(timed, "activity_stream", STYLE_MINMAX_QUERY.format(view="activity_stream"))
-    out = os.path.join(scratch, "out")
-    run_available(query, os.path.join(scratch, "ckpt"), idempotent_append(out))
-    got = spark.read.parquet(out).drop("batch_id")
-    want = styles.sql_tumble_minmax(spark, sf)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+def _merge(rows):
+    """Last write wins per id; the first creation time is kept."""
+    return rows.groupBy("id").agg(F.max_by("v", "seq").alias("v"), F.max("seq").alias("seq"), F.min("ts").alias("ts"))
+
+
+def _rows(table):
+    return {r.id: (r.v, r.ts.day) for r in table.read().collect()}
+
+
+def test_keyed_table_applies_each_batch_once(spark, scratch, monkeypatch):
+    schema = "id string, v int, seq int, ts timestamp"
+    first = spark.createDataFrame([(f"k{i}", i, 1, dt.datetime(2024, 4, 1)) for i in range(200)], schema)
+    second = spark.createDataFrame([("k7", 70, 2, dt.datetime(2024, 4, 2)), (None, 0, 2, dt.datetime(2024, 4, 2))], schema)
+    table = KeyedTable(spark, f"{scratch}/table", ["id"], buckets=16)
+    assert table.read() is None
+    assert table.apply(first, _merge, "job", 0)
+    before = table._state()["folders"]
+
+    # A crash after the data is written, before the commit.
+    with monkeypatch.context() as crash:
+        crash.setattr(KeyedTable, "_commit", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            table.apply(second, _merge, "job", 1)
+    assert len(_rows(table)) == 200 and _rows(table)["k7"] == (7, 1)
+
+    again = KeyedTable(spark, f"{scratch}/table", ["id"], buckets=99)
+    assert again.apply(second, _merge, "job", 1) and not again.apply(second, _merge, "job", 1)
+    assert len(_rows(again)) == 201 and _rows(again)["k7"] == (70, 1) and _rows(again)["k8"] == (8, 1)
+    after = again._state()["folders"]
+    assert 1 <= sum(after[b] != before.get(b) for b in after) <= 2
+    assert again.apply(second.limit(0), _merge, "job", 2) is False and len(_rows(again)) == 201
+    # Another writer counts its own batches.
+    assert again.apply(second.withColumn("v", F.lit(5)).withColumn("seq", F.lit(9)), _merge, "repair", 0) and _rows(again)["k7"] == (5, 1)

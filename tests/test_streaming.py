@@ -1,229 +1,122 @@
+"""Continuous jobs that stop, finish and go on with later data give the results of one batch run."""
+
+import datetime as dt
 import os
+from decimal import Decimal
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rillet.plans import movies, words
-from rillet.streaming import activity, trending
-from rillet.streaming import words as stream_words
-from rillet.streaming.runner import ROCKSDB
-
-
-def _split(spark, src, table, folder, parts, order):
-    df = spark.read.parquet(src).withColumn("_r", F.row_number().over(__import__("pyspark.sql").sql.Window.orderBy(*order)))
-    n = df.count()
-    for i in range(parts):
-        chunk = df.where((F.col("_r") > n * i // parts) & (F.col("_r") <= n * (i + 1) // parts)).drop("_r")
-        chunk.coalesce(1).write.parquet(os.path.join(folder, f"{table}-{i}"))
-    return [os.path.join(folder, f"{table}-{i}") for i in range(parts)]
-
-
-def _folders(root):
-    f = {k: os.path.join(root, k) for k in ("control", "checkpoint", "out", "source")}
-    os.makedirs(f["control"])
-    os.makedirs(f["source"])
-    return f
-
-
-def test_trending_stream_with_restarts_equals_batch(spark, data_root, scratch):
-    sf = os.path.join(data_root, "sf0.001")
-    staged = _split(spark, f"{sf}/ratings.parquet", "ratings", os.path.join(scratch, "staged"), 3, ["rated_at"])
-    f = _folders(os.path.join(scratch, "job"))
-    for i, part in enumerate(staged):
-        for name in os.listdir(part):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(part, name), os.path.join(f["source"], f"p{i}-{name}"))
-        trending.run_trending(spark, f["source"], None, f["control"], f["checkpoint"], f["out"], finish=i == 2)
-    # A further restart after the end changes nothing.
-    trending.run_trending(spark, f["source"], None, f["control"], f["checkpoint"], f["out"], finish=False)
-    got = spark.read.parquet(f["out"]).select("window_end", "item_id", "score", "rnk")
-    want = movies.trending_top_n(spark, sf)
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_resumable_word_count_equals_batch(spark, data_root, scratch):
-    sf = os.path.join(data_root, "sf0.001")
-    staged = _split(spark, f"{sf}/text_lines.parquet", "lines", os.path.join(scratch, "staged"), 2, ["line_id"])
-    f = _folders(os.path.join(scratch, "job"))
-    for i, part in enumerate(staged):
-        for name in os.listdir(part):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(part, name), os.path.join(f["source"], f"p{i}-{name}"))
-        stream_words.run_word_counts(spark, f["source"], None, f["control"], f["checkpoint"], f["out"], finish=i == 1)
-    got = spark.read.parquet(f["out"]).select("window_start", "window_end", "word", "cnt")
-    want = words.sliding_word_count(spark, sf)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_replay_from_offset_delivers_each_record_once(spark, sf_dir):
-    got = activity.activity_replay_from_offset(spark, sf_dir)
-    src = spark.read.parquet(f"{sf_dir}/activity_messages.parquet").where("msg_offset >= 1000")
-    want = src.select("kafka_partition", "msg_offset", "ingest_ts", "payload").distinct()
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0
-
-
-def test_style_stats_stream_equals_batch(spark, data_root, scratch):
-    from rillet.plans import styles
-
-    sf = os.path.join(data_root, "sf0.001")
-    f = _folders(os.path.join(scratch, "job"))
-    activity.run_style_stats(spark, sf, "activity.parquet", f["control"], f["checkpoint"], f["out"])
-    got = spark.read.parquet(f["out"]).drop("batch_id")
-    want = styles.style_window_stats_export(spark, sf)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_lifecycle_stream_with_restarts_equals_batch(spark, data_root, scratch):
-    from rillet.plans import lifecycle
-    from rillet.streaming import lifecycle as stream_lifecycle
-
-    sf = os.path.join(data_root, "sf0.001")
-    staged = _split(spark, f"{sf}/activity.parquet", "activity", os.path.join(scratch, "staged"), 2, ["ingest_ts"])
-    f = _folders(os.path.join(scratch, "job"))
-    for i, part in enumerate(staged):
-        for name in os.listdir(part):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(part, name), os.path.join(f["source"], f"p{i}-{name}"))
-        stream_lifecycle.run_lifecycle(spark, f["source"], None, f["control"], f["checkpoint"], f["out"], finish=i == 1)
-    got = spark.read.parquet(f["out"]).select("aid", "start_time", "status", "end_time", "end_status")
-    want = lifecycle.lifecycle_timeouts(spark, sf)
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_stream_union_equals_batch(spark, data_root, scratch):
-    import datetime as dt
-
-    from rillet.plans import changes
-    from rillet.sources.tables import SCHEMAS
-    from rillet.streaming.runner import END_OF_INPUT_SECONDS, close_open_windows, file_stream, idempotent_append, run_available
-
-    sf = os.path.join(data_root, "sf0.001")
-    f = _folders(os.path.join(scratch, "job"))
-    close_open_windows(spark, f["control"], SCHEMAS["activity"], {"log_time": END_OF_INPUT_SECONDS * 1000, "aid": ""})
-    act = file_stream(spark, sf, SCHEMAS["activity"], "activity.parquet").unionByName(
-        file_stream(spark, f["control"], SCHEMAS["activity"]))
-    msg_control = os.path.join(scratch, "msg-control")
-    os.makedirs(msg_control)
-    end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
-    close_open_windows(spark, msg_control, SCHEMAS["activity_messages"], {
-        "kafka_partition": -1, "msg_offset": -1, "ingest_ts": end,
-        "payload": '{"aid":"","logTime":%d}' % (END_OF_INPUT_SECONDS * 1000)})
-    msgs = file_stream(spark, sf, SCHEMAS["activity_messages"], "activity_messages.parquet").unionByName(
-        file_stream(spark, msg_control, SCHEMAS["activity_messages"]))
-    run_available(activity.stream_union_stream(act, msgs), f["checkpoint"], idempotent_append(f["out"]))
-    got = spark.read.parquet(f["out"]).drop("batch_id")
-    want = changes.stream_union(spark, sf)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_rack_monitor_stream_with_restart_equals_batch(spark, data_root, scratch):
-    from rillet.plans import racks
-    from rillet.streaming import racks as stream_racks
-
-    sf = os.path.join(data_root, "sf0.001")
-    staged = _split(spark, f"{sf}/rack_events.parquet", "racks", os.path.join(scratch, "staged"), 2, ["event_id"])
-    f = _folders(os.path.join(scratch, "job"))
-    for i, part in enumerate(staged):
-        for name in os.listdir(part):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(part, name), os.path.join(f["source"], f"p{i}-{name}"))
-        stream_racks.run_monitor(spark, f["source"], None, f["control"], f["checkpoint"], f["out"], finish=i == 1)
-    warnings = spark.read.parquet(f"{f['out']}/warnings").drop("batch_id")
-    alerts = spark.read.parquet(f"{f['out']}/alerts").drop("batch_id")
-    want_w = racks.consecutive_warnings(spark, sf)
-    want_a = racks.escalation_alerts(spark, sf)
-    def rows(df):
-        return sorted(tuple(r) for r in df.select(*want_w.columns if "avg_temperature" in df.columns else want_a.columns).collect())
-
-    assert rows(warnings) == rows(want_w)
-    assert rows(alerts) == rows(want_a)
-
-
-def test_match_sequences_stream_with_restart_equals_batch(spark, data_root, scratch):
-    from rillet.operators.matching import Step, match_sequences
-    from rillet.sources.tables import SCHEMAS
-    from rillet.streaming.matching import match_sequences_stream
-    from rillet.streaming.runner import END_OF_INPUT_SECONDS, close_open_windows, file_stream, idempotent_append, run_available
-
-    sf = os.path.join(data_root, "sf0.001")
-    pattern = [Step("fail", F.col("login_type") == "fail"), Step("success", F.col("login_type") == "success")]
-    staged = _split(spark, f"{sf}/logins.parquet", "logins", os.path.join(scratch, "staged"), 2, ["login_id"])
-    f = _folders(os.path.join(scratch, "job"))
-    import datetime as dt
-
-    for i, part in enumerate(staged):
-        for name in os.listdir(part):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(part, name), os.path.join(f["source"], f"p{i}-{name}"))
-        if i == 1:
-            end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
-            close_open_windows(spark, f["control"], SCHEMAS["logins"], {"login_ts": end, "login_id": -1, "user_id": ""})
-        stream = file_stream(spark, f["source"], SCHEMAS["logins"]).unionByName(file_stream(spark, f["control"], SCHEMAS["logins"]))
-        found = match_sequences_stream(stream, ["user_id"], ["login_id"], "login_id", pattern, "login_ts",
-                                       within_us=60_000_000, report_timeouts=True)
-        run_available(found, f["checkpoint"], idempotent_append(f["out"]), state_store=ROCKSDB)
-    got = spark.read.parquet(f["out"]).drop("batch_id")
-    logins = spark.read.parquet(f"{sf}/logins.parquet")
-    want = match_sequences(logins, ["user_id"], ["login_ts", "login_id"], "login_id", pattern, time_col="login_ts",
-                           within_us=60_000_000, report_timeouts=True)
-
-    def rows(df):
-        return sorted((r.user_id, r.status, tuple(r.ids)) for r in df.collect())
-
-    assert rows(got) == rows(want)
-
-
-def _run_staged(spark, f, staged, run):
-    for i, part in enumerate(staged):
-        for name in os.listdir(part):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(part, name), os.path.join(f["source"], f"p{i}-{name}"))
-        run(i == len(staged) - 1)
-
-
-def test_running_streams_with_restart_equal_batch(spark, data_root, scratch):
-    import datetime as dt
-    from decimal import Decimal
-
-    from rillet.plans import rooms, style_metrics
-    from rillet.sources.tables import SCHEMAS
-    from rillet.streaming import running
-    from rillet.streaming.runner import END_OF_INPUT_SECONDS, close_open_windows, file_stream, idempotent_append, run_available
-
-    sf = os.path.join(data_root, "sf0.001")
-    end = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
-    cases = [
-        ("room_readings", "reading_id", {"reading_ts": end, "reading_id": -1, "room": "", "temperature": 0.0},
-         running.moving_average_stream, rooms.moving_average(spark, sf)),
-        ("activity", "ingest_ts", {"ingest_ts": end, "aid": "", "astyle": "", "energy": Decimal("0.00"), "log_time": 0},
-         running.daily_totals_stream, style_metrics.daily_style_running_totals(spark, sf)),
-    ]
-    for table, order, marker, build, want in cases:
-        staged = _split(spark, f"{sf}/{table}.parquet", table, os.path.join(scratch, f"staged-{table}"), 2, [order])
-        f = _folders(os.path.join(scratch, f"job-{table}"))
-
-        def run(last, f=f, table=table, marker=marker, build=build):
-            if last:
-                close_open_windows(spark, f["control"], SCHEMAS[table], marker)
-            stream = file_stream(spark, f["source"], SCHEMAS[table]).unionByName(file_stream(spark, f["control"], SCHEMAS[table]))
-            run_available(build(stream), f["checkpoint"], idempotent_append(f["out"]), state_store=ROCKSDB)
-
-        _run_staged(spark, f, staged, run)
-        got = spark.read.parquet(f["out"]).drop("batch_id")
-        assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect())), table
+from rillet.plans import changes, lifecycle, logins, movies, people, racks, rooms, style_metrics, styles, words
+from rillet.sources.tables import SCHEMAS
+from rillet.streaming import activity, running, topics, trending, upserts
+from rillet.streaming import lifecycle as lifecycle_stream
+from rillet.streaming import logins as logins_stream
+from rillet.streaming import people as people_stream
+from rillet.streaming import racks as racks_stream
+from rillet.streaming import words as words_stream
+from rillet.streaming.runner import read_output, run_job
+
+
+def run_stream_union(spark, source, folder, finish):
+    ends = {"activity": activity.ACTIVITY_END, "activity_messages": activity.MESSAGE_END}
+    run_job(spark, folder, ends, lambda control: activity.stream_union_stream(
+        *(activity.input_stream(spark, f"{source}/{t}", t, control) for t in ends)), finish=finish)
+
+
+def run_minmax(spark, source, folder, finish):
+    run_job(spark, folder, {"activity": activity.ACTIVITY_END},
+            lambda control: activity.style_minmax_stream(activity.input_stream(spark, source, "activity", control)), finish=finish)
+
+
+JOBS = {
+    "trending": (["ratings"], trending.run_trending, movies.trending_top_n, ""),
+    "word counts": (["text_lines"], words_stream.run_word_counts, words.sliding_word_count, ""),
+    "style statistics": (["activity"], activity.run_style_stats, styles.style_window_stats_export, ""),
+    "style extremes": (["activity"], run_minmax, styles.sql_tumble_minmax, ""),
+    "union": (["activity", "activity_messages"], run_stream_union, changes.stream_union, ""),
+    "lifecycles": (["activity"], lifecycle_stream.run_lifecycle, lifecycle.lifecycle_timeouts, ""),
+    "alerts": (["rack_events"], racks_stream.run_monitor, racks.escalation_alerts, "alerts"),
+    "moving average": (["room_readings"], running.run_moving_average, rooms.moving_average, ""),
+    "daily totals": (["activity"], running.run_daily_totals, style_metrics.daily_style_running_totals, ""),
+    "answered failures": (["logins"], logins_stream.run_answered_failures, logins.seq_within, ""),
+    "window join": (["grades", "salaries"], people_stream.run_window_join, people.window_join, ""),
+}
+ORDER = {"ratings": "rated_at", "text_lines": "line_id", "activity": "ingest_ts", "activity_messages": "ingest_ts", "rack_events": "event_id",
+         "room_readings": "reading_id", "logins": "login_id", "grades": "ts", "salaries": "ts"}
+
+
+def deliver(spark, base, table, folder, part, parts):
+    """Let one of several parts of a table arrive as a new file, in arrival order."""
+    rows = spark.read.parquet(f"{base}/{table}.parquet")
+    part_of = F.floor((F.percent_rank().over(Window.orderBy(ORDER[table]))) * parts * 0.999999)
+    rows.withColumn("part", part_of).where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(folder)
+
+
+#: Jobs of different make that are also finished before the later data arrives.
+FINISHED_TWICE = ("trending", "word counts", "lifecycles", "window join")
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_data_after_a_stop_or_a_finished_run_counts(spark, data_root, scratch, name):
+    base = os.path.join(data_root, "sf0.001")
+    tables, run, batch, part = JOBS[name]
+    source = f"{scratch}/source"
+    for step in range(2):
+        for table in tables:
+            deliver(spark, base, table, f"{source}/{table}" if len(tables) > 1 else source, step, 2)
+        run(spark, source, f"{scratch}/job", finish=step == 1 or name in FINISHED_TWICE)
+    want = batch(spark, base)
+    if name == "word counts":
+        # Running once more without new data changes nothing.
+        run(spark, source, f"{scratch}/job")
+    got = read_output(spark, f"{scratch}/job", want.columns, part)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_replay_keeps_partitions_that_lag_and_drops_late_copies(spark, scratch):
+    # Made-up records: partition 1 comes two days behind partition 0, and copies of both come last.
+    day = dt.datetime(2024, 4, 1)
+
+    def records(part, offsets, days):
+        return [(part, o, None, day + dt.timedelta(days=days, seconds=o), f"{part}/{o}") for o in offsets]
+
+    steps = [records(0, range(0, 70_000, 7), 3), records(1, range(50), 1) + records(0, [7, 8], 3), records(1, range(40, 60), 1) + records(0, [0, 8, 69_993], 3)]
+    for rows in steps:
+        spark.createDataFrame(rows, SCHEMAS["activity_messages"]).write.mode("append").parquet(f"{scratch}/source")
+        activity.run_replay(spark, f"{scratch}/source", f"{scratch}/job", start_offset=7)
+    got = read_output(spark, f"{scratch}/job", ["kafka_partition", "msg_offset"]).collect()
+    want = {(r[0], r[1]) for rows in steps for r in rows if r[1] >= 7}
+    assert sorted(map(tuple, got)) == sorted(want)
+    assert topics.BLOCK < 70_000
+
+
+def test_upserts_equal_one_merge_however_the_messages_are_cut(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    # The later half arrives first.
+    for step in (1, 0):
+        deliver(spark, base, "activity_messages", f"{scratch}/source", step, 2)
+        upserts.run_upserts(spark, f"{scratch}/source", f"{scratch}/job", max_files=1)
+    messages = spark.read.parquet(f"{base}/activity_messages.parquet")
+    # The same accounts report again in new records.
+    again = messages.withColumn("msg_offset", F.col("msg_offset") + 1_000_000)
+    again.write.mode("append").parquet(f"{scratch}/source")
+    messages = messages.union(again)
+    upserts.run_upserts(spark, f"{scratch}/source", f"{scratch}/job")
+    upserts.run_upserts(spark, f"{scratch}/source", f"{scratch}/job")
+    whole = changes.current_values(changes.change_versions(changes.normalize(changes.envelope(messages))))
+    clock = ["sys_create_time", "sys_update_time"]
+    got = changes.current_values(upserts.account_table(spark, f"{scratch}/job").read())
+    assert sorted(map(str, got.drop(*clock).collect())) == sorted(map(str, whole.drop(*clock).collect()))
+    assert got.where("sys_create_time < sys_update_time").count() == got.count() > 0
+    quarantined = spark.read.parquet(f"{scratch}/job/quarantine")
+    assert quarantined.count() == changes.rejected(changes.envelope(messages)).count() > 0
 
 
 def test_lifecycle_stream_keeps_starts_that_differ_in_any_column(spark, scratch):
-    import datetime as dt
-    from decimal import Decimal
-
-    from rillet.sources.tables import SCHEMAS
-    from rillet.streaming.lifecycle import lifecycle_timeouts_stream
-
     # Made-up events: three starts at one time, of which two are equal.
     empty = {f.name: None for f in SCHEMAS["activity"].fields}
     rows = [empty | {"aid": "a", "astatus": "02", "log_time": 1_000, "energy": Decimal(e), "ingest_ts": dt.datetime(2024, 4, 1)} for e in (1, 1, 2)]
     spark.createDataFrame(rows, SCHEMAS["activity"]).write.parquet(f"{scratch}/activity.parquet")
-    assert [r.status for r in lifecycle_timeouts_stream(spark, scratch).collect()] == ["timed_out", "timed_out"]
+    assert [r.status for r in lifecycle_stream.lifecycle_timeouts_stream(spark, scratch).collect()] == ["timed_out", "timed_out"]
