@@ -19,6 +19,7 @@ from rillet.functions import messages as M
 from rillet.functions.times import SHANGHAI, local_text_to_instant
 from rillet.operators.windows import tumbling_aggregate
 from rillet.session import use_utc
+from rillet.sinks.outputs import stored_apart
 from rillet.sources.tables import read_table
 
 EVENT_TYPE = "INSERT"
@@ -117,8 +118,8 @@ def lenient_ingest(messages: DataFrame, mapping=POJO_MAPPING) -> DataFrame:
 
 
 def json_ingest_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw activity messages parsed leniently: bad messages become rejected rows."""
-    return lenient_ingest(_messages(spark, base_dir))
+    """Raw activity messages parsed leniently; rejected ones go to an output of their own, the quarantine."""
+    return stored_apart(lenient_ingest(_messages(spark, base_dir)), "status", "ingested-messages")
 
 
 def quarantine(ingested: DataFrame) -> DataFrame:

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions import messages as M
-from rillet.operators.lookup import async_lookup
 from rillet.operators.relational import checked_broadcast
+from rillet.plans.payments import parse_strict
 from rillet.plans.styles import latest_styles
 from rillet.plans.words import count_words, word_count_messages
 from rillet.session import use_utc, work_folder
 from rillet.sinks.files import write_lines
 from rillet.sinks.stores import json_lines_factory, write_in_batches
+from rillet.sinks.outputs import stored
 from rillet.sinks.tables import append_batch
-from rillet.sources.kv import BucketedStoreClient, write_store
 from rillet.sources.tables import read_table
 
 
@@ -70,51 +69,35 @@ def exactly_once_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(topic).select("msg_id", "msg_key", "msg_value")
 
 
-def _order_store(spark: SparkSession, base_dir: str, path: str) -> None:
-    """Per order number: how many payments it has and their total, as JSON, in a key-value store."""
-    from rillet.plans.payments import parse_strict
+def order_summaries(payments: DataFrame) -> DataFrame:
+    """Per order number, how many payments it has and their total, as JSON."""
+    summary = payments.where(F.col("order_no").isNotNull()).groupBy("order_no").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("total_amount").alias("total"))
+    return summary.select("order_no", F.to_json(F.struct("payments", "total")).alias("value"))
 
-    pays = parse_strict(read_table(spark, base_dir, "payment_messages").dropDuplicates(["kafka_partition", "msg_offset"]))
-    summary = pays.where(F.col("order_no").isNotNull()).groupBy("order_no").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("total_amount").alias("total")
-    )
-    write_store(summary.select("order_no", F.to_json(F.struct("payments", "total")).alias("v")), "order_no", "v", path)
 
+def lookup_values(keys: DataFrame, key: str, store: DataFrame) -> DataFrame:
+    """Each row with the ``value`` that the store has for its key, and a ``status``: ok or missing.
 
-def is_local_path(path: str) -> bool:
-    """True for paths every Python worker can open directly (no URI scheme, or file:)."""
-    return "://" not in path or path.startswith("file://")
-
-
-def lookup_by_join(keys: DataFrame, key: str, store_path: str) -> DataFrame:
-    """The store read as a table and left-joined: the same columns as :func:`async_lookup`."""
-    store = keys.sparkSession.read.parquet(store_path).select(F.col("k").alias(key), F.col("v").alias("value"))
-    out = keys.join(checked_broadcast(store), on=key, how="left")
+    The store is a table with one row per key.  The columns are those of
+    :func:`rillet.operators.lookup.async_lookup`, which asks a live store.
+    """
+    found = keys.join(store.select(key, "value"), on=key, how="left")
     status = F.when(F.col("value").isNotNull(), "ok").otherwise("missing")
-    return out.select(*keys.columns, status.alias("status"), "value")
-
-
-def _lookups(spark: SparkSession, base_dir: str, ordered: bool) -> DataFrame:
-    use_utc(spark)
-    store = work_folder(spark, "order-store")
-    _order_store(spark, base_dir, store)
-    msgs = read_table(spark, base_dir, "payment_messages")
-    keys = msgs.select("kafka_partition", "msg_offset", M.field(M.fields_of("payload"), "orderNo").alias("order_no"))
-    if not is_local_path(store):
-        # Workers cannot open the store files directly; the store reads as a table.
-        return lookup_by_join(keys, "order_no", store)
-    path = store.replace("file://", "")
-    return async_lookup(keys, "order_no", lambda: BucketedStoreClient(path), ordered=ordered)
+    return found.select(*keys.columns, status.alias("status"), "value")
 
 
 def external_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each payment's order summary fetched from a key-value store, 100 requests in flight, any order."""
-    return _lookups(spark, base_dir, ordered=False)
+    """Each payment record with the summary of its order, looked up by order number."""
+    use_utc(spark)
+    records = parse_strict(read_table(spark, base_dir, "payment_messages"))
+    store = stored(order_summaries(records.dropDuplicates(["kafka_partition", "msg_offset"])), "order-summaries")
+    return lookup_values(records.select("kafka_partition", "msg_offset", "order_no"), "order_no", store)
 
 
 def external_lookup_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The same lookup with results kept in input order within each partition."""
-    return _lookups(spark, base_dir, ordered=True)
+    """The same lookup with the results in the order of the records."""
+    return external_lookup(spark, base_dir).orderBy("kafka_partition", "msg_offset")
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.

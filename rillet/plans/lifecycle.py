@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rillet.functions.times import utc_date_of_millis
 from rillet.operators import scan
 from rillet.session import use_utc
+from rillet.sinks.outputs import stored_apart
 from rillet.sources.tables import read_table
 
 START = "02"
@@ -51,8 +52,8 @@ def attempts(activity: DataFrame, within_ms: int = WITHIN_MS) -> DataFrame:
 
 
 def lifecycle_timeouts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Completions and timeouts of every start, per account."""
-    return attempts(_activity(spark, base_dir)).drop("astyle")
+    """Completions and timeouts of every start, per account; timed-out starts go to an output of their own."""
+    return stored_apart(attempts(_activity(spark, base_dir)).drop("astyle"), "status", "lifecycles")
 
 
 def timed_out(results: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from rillet.operators import scan
 from rillet.operators import ranking
 from rillet.operators.sequences import attach_totals, expand_to_partners, totals_per_key
 from rillet.session import use_utc
+from rillet.sinks.outputs import stored, stored_apart
 from rillet.sources.tables import read_table
 
 KEY = ["user_id"]
@@ -153,8 +154,8 @@ def seq_within_of(logins: DataFrame) -> DataFrame:
 
 
 def seq_within(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Failures answered by a success within 60 s, others reported as timed out."""
-    return seq_within_of(_logins(spark, base_dir))
+    """Failures answered by a success within 60 s; those that timed out go to an output of their own."""
+    return stored_apart(seq_within_of(_logins(spark, base_dir)), "status", "answered-failures")
 
 
 def timed_out_attempts(results: DataFrame) -> DataFrame:
@@ -363,7 +364,7 @@ def list_push_of(logins: DataFrame) -> DataFrame:
 
 def list_push(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's login addresses as a list, newest first (position 0 is the head)."""
-    return list_push_of(_logins(spark, base_dir))
+    return stored(list_push_of(_logins(spark, base_dir)), "address-lists")
 
 
 def hash_partition_of(logins: DataFrame, n: int = 8) -> DataFrame:

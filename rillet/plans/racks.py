@@ -16,6 +16,7 @@ from rillet.operators import scan
 from rillet.operators.lateness import with_watermark
 from rillet.operators.windows import tumbling_aggregate
 from rillet.session import use_utc
+from rillet.sinks.outputs import stored_apart
 from rillet.sources.tables import read_table
 
 HOT = 100.0
@@ -101,8 +102,8 @@ def ordered_events(events: DataFrame, delay_us: int = 10_000_000) -> DataFrame:
 
 
 def seq_event_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each rack's events in event-time order up to a 10-second watermark; late ones set aside."""
-    return ordered_events(_events(spark, base_dir))
+    """Each rack's events in event-time order up to a 10-second watermark; late ones go to an output of their own."""
+    return stored_apart(ordered_events(_events(spark, base_dir)), "status", "ordered-events")
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.

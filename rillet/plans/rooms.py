@@ -16,6 +16,7 @@ from rillet.operators import layout, scan
 from rillet.operators.lateness import window_is_late, with_watermark
 from rillet.operators.windows import floor_to, tumbling_aggregate
 from rillet.session import use_utc
+from rillet.sinks.outputs import stored_apart
 from rillet.sources.tables import read_table
 
 MINUTE_US = 60_000_000
@@ -129,8 +130,8 @@ def late_rows_of(readings: DataFrame) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings tagged late or on time for their one-minute window under a 10-second watermark."""
-    return late_rows_of(_readings(spark, base_dir))
+    """Readings tagged late or on time for their one-minute window; late ones go to an output of their own."""
+    return stored_apart(late_rows_of(_readings(spark, base_dir)), "status", "late-readings")
 
 
 def late_output(tagged: DataFrame) -> DataFrame:

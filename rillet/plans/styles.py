@@ -12,6 +12,7 @@ activity row is ever multiplied.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from rillet.operators.ranking import top_n_per_group
 from rillet.operators.relational import dim_preserving_join, latest_per_key, lookup
 from rillet.operators.windows import hopping_aggregate, tumbling_aggregate
 from rillet.session import use_utc
+from rillet.sinks.outputs import stored
 from rillet.sources.tables import read_table
 
 STATS_TOPIC = "activity"
@@ -220,8 +222,11 @@ def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def row_counter(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Failed activity events (status '01'), counted as they pass (see :func:`counted_failures`)."""
-    return counted_failures(spark, base_dir)[0]
+    """Failed activity events (status '01'), counted as they are written; the count is logged."""
+    failed, passed = counted_failures(spark, base_dir)
+    rows = stored(failed, "failed-events")
+    logging.getLogger(__name__).info("failed events: %d", passed.get["rows"])
+    return rows
 
 
 def counted_failures(spark: SparkSession, base_dir: str):

@@ -19,7 +19,11 @@ from rillet.functions.text import whitespace_tokens, word_tokens
 from rillet.functions.times import micros
 from rillet.operators import scan
 from rillet.operators.windows import hopping_aggregate
-from rillet.session import use_utc
+from rillet.session import use_utc, work_folder
+from rillet.sinks.files import read_bucketed_text, read_delimited, write_bucketed_text, write_word_counts
+from rillet.sinks.keyed import KeyedTable
+from rillet.sinks.outputs import stored
+from rillet.sinks.tables import append_batch
 from rillet.sources.tables import read_table
 
 INDEX_NAME = "word-counts"
@@ -45,8 +49,10 @@ def count_words(lines: DataFrame) -> DataFrame:
 
 
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch word count of the text lines (see :func:`rillet.sinks.files.write_word_counts`)."""
-    return count_words(_lines(spark, base_dir))
+    """Batch word count of the text lines, written as ``word count`` lines and read back."""
+    counts, path = count_words(_lines(spark, base_dir)), f"{work_folder(spark, 'word-count')}/counts"
+    write_word_counts(counts, path)
+    return read_delimited(spark, path, counts.schema, sep=" ")
 
 
 def distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,27 +86,35 @@ def word_documents(counts: DataFrame, index: str = INDEX_NAME) -> DataFrame:
 
 
 def word_count_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents of the word-count index: the last write per word wins, holding its total."""
-    return word_documents(count_words(_lines(spark, base_dir)))
+    """Documents of the word-count index, each replaced by its id: the one with the word's total stays."""
+    index = KeyedTable(spark, f"{work_folder(spark, 'word-index')}/documents", ["doc_id"])
+    index.apply(word_documents(count_words(_lines(spark, base_dir))), latest_documents, "word-count", 0)
+    return index.read()
+
+
+def latest_documents(documents: DataFrame) -> DataFrame:
+    """The document with the highest count per id, since counts only grow."""
+    return documents.groupBy("index", "doc_id").agg(F.max("cnt").alias("cnt"), F.max_by("doc", "cnt").alias("doc"))
 
 
 def word_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every running word count kept as a version keyed by (word, line)."""
+    """Every running word count, appended to a table as a version keyed by (word, line)."""
     occ = occurrences(_lines(spark, base_dir))
     per_line = occ.groupBy("word", "line_id", "arrival_ts").agg(F.count(F.lit(1)).alias("_n"))
     out = scan.keyed_scan(
         per_line, ["word"], ["line_id"], scan.id_chunks("line_id", LINE_CHUNK), [scan.running_sum("cnt", F.col("_n"))]
     )
-    return out.select("word", "line_id", F.col("arrival_ts").alias("atime"), "cnt")
+    return stored(out.select("word", "line_id", F.col("arrival_ts").alias("atime"), "cnt"), "word-versions")
 
 
 def word_count_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts under table column names, with a stable id and the run time."""
+    """Word counts written to a table under its column names, with a stable id and the run time."""
     counts = count_words(_lines(spark, base_dir))
-    return counts.select(
+    rows = counts.select(
         F.md5(F.to_json(F.struct("word"))).alias("id"), F.col("word").alias("word_text"),
         F.col("cnt").alias("word_count"), F.current_timestamp().alias("created_at"),
     )
+    return stored(rows, "word-table")
 
 
 def word_count_messages(counts: DataFrame) -> DataFrame:
@@ -109,16 +123,23 @@ def word_count_messages(counts: DataFrame) -> DataFrame:
 
 
 def word_count_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts as JSON messages keyed by word, ready to publish."""
-    return word_count_messages(count_words(_lines(spark, base_dir)))
+    """Word counts published to a topic folder as JSON messages keyed by word."""
+    topic = work_folder(spark, "word-topic")
+    append_batch(word_count_messages(count_words(_lines(spark, base_dir))), topic, 0)
+    return spark.read.parquet(topic).select("msg_key", "msg_value")
 
 
 FIELD_SEPARATOR = "\u0001"
 
 
 def hourly_line_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every line as a U+0001-joined record under its UTC hour bucket (yyyy-MM-dd--HH)."""
-    lines = _lines(spark, base_dir)
+    """Every line archived as a U+0001-joined record in a text file of its UTC hour (yyyy-MM-dd--HH)."""
+    archive = f"{work_folder(spark, 'line-archive')}/hours"
+    write_bucketed_text(hourly_records(_lines(spark, base_dir)), archive)
+    return read_bucketed_text(spark, archive)
+
+
+def hourly_records(lines: DataFrame) -> DataFrame:
     return lines.select(
         F.date_format("arrival_ts", "yyyy-MM-dd--HH").alias("bucket"),
         F.concat(F.col("line_id").cast("string"), F.lit(FIELD_SEPARATOR), F.col("line")).alias("record"),

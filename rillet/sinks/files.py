@@ -31,6 +31,12 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     )
 
 
+def read_bucketed_text(spark: SparkSession, path: str, bucket: str = "bucket", record: str = "record") -> DataFrame:
+    """Records and bucket values as :func:`write_bucketed_text` has written them."""
+    files = spark.read.schema(f"value string, {bucket} string").option("lineSep", "\n").text(path)
+    return files.select(bucket, F.col("value").alias(record))
+
+
 def write_bucketed_text(df: DataFrame, path: str, bucket: str = "bucket", record: str = "record") -> None:
     """Records as text files under one folder per bucket value (``bucket=<value>``)."""
     df.select(bucket, F.col(record).alias("value")).write.mode("append").partitionBy(bucket).text(path)

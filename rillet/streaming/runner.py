@@ -63,35 +63,30 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
-def run_available(
-    df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], name: str | None = None,
-    state_store: str | None = None,
-) -> StreamingQuery:
-    """Process everything available now, batch by batch, then stop (state is kept).
-
-    ``state_store`` names a state store provider for this query only (the
-    custom stateful processors need RocksDB); the session setting is restored
-    once the query has started, so other queries keep their own.
+def start(df: DataFrame, checkpoint: str, on_batch: BatchWriter, trigger: Mapping, state_store: str | None = None) -> StreamingQuery:
+    """Start a query with its own state store provider; the session's setting is restored afterwards.
+
+    The custom stateful processors need ``ROCKSDB``.
     """
-    writer = df.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
     spark = df.sparkSession
     previous = spark.conf.get(_PROVIDER, None)
     if state_store:
         spark.conf.set(_PROVIDER, state_store)
     try:
-        query = writer.start()
+        return df.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
-        if state_store:
-            if previous is None:
-                spark.conf.unset(_PROVIDER)
-            else:
-                spark.conf.set(_PROVIDER, previous)
+        if state_store and previous is None:
+            spark.conf.unset(_PROVIDER)
+        elif state_store:
+            spark.conf.set(_PROVIDER, previous)
+
+
+def run_available(df: DataFrame, checkpoint: str, on_batch: BatchWriter, state_store: str | None = None) -> None:
+    """Process everything available now, batch by batch, then stop (state is kept)."""
+    query = start(df, checkpoint, on_batch, {"availableNow": True}, state_store)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return query
 
 
 def idempotent_append(out_path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from rillet.operators.lookup import async_lookup
 from rillet.plans import delivery
 
 
@@ -74,18 +75,23 @@ def test_external_lookup_against_python_summaries(spark, sf_dir):
         assert r.status == "ok" and v["payments"] == n and Decimal(str(v["total"])) == total
 
 
-def test_lookup_by_join_equals_client_lookup(spark, sf_dir, scratch):
-    import os
+class Prices:
+    """A live store made up for the test: one key is unknown, one fails."""
 
-    from rillet.plans.delivery import _order_store, lookup_by_join
-    from rillet.functions import messages as M
-    from rillet.operators.lookup import async_lookup
-    from rillet.sources.kv import BucketedStoreClient
+    def get(self, key):
+        if key == "broken":
+            raise OSError(key)
+        return {"a": "1", "b": "2"}.get(key)
 
-    store = os.path.join(scratch, "store")
-    _order_store(spark, sf_dir, store)
-    msgs = spark.read.parquet(f"{sf_dir}/payment_messages.parquet")
-    keys = msgs.select("kafka_partition", "msg_offset", M.field(M.fields_of("payload"), "orderNo").alias("order_no"))
-    a = lookup_by_join(keys, "order_no", store)
-    b = async_lookup(keys, "order_no", lambda: BucketedStoreClient(store))
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    def close(self):
+        pass
+
+
+def test_live_lookup_reports_missing_and_failing_keys(spark):
+    keys = spark.createDataFrame([(k,) for k in ("a", "unknown", "broken", "b", None)], "k string").coalesce(1)
+    got = async_lookup(keys, "k", Prices, ordered=True).collect()
+    assert [(r.k, r.status, r.value) for r in got] == [
+        ("a", "ok", "1"), ("unknown", "missing", None), ("broken", "error", None), ("b", "ok", "2"), (None, "missing", None)]
+    store = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, value string")
+    joined = delivery.lookup_values(keys, "k", store)
+    assert {(r.k, r.value) for r in joined.collect()} == {(r.k, r.value) for r in got}
