@@ -10,7 +10,9 @@ open partial matches of the current key, so no key is ever held in memory
 whole.  When the pattern has a ``within`` limit (and no skip rule), keys are
 also split into time buckets of that width, each bucket carrying the next
 one's rows as context, so a key with a huge share of the rows is spread over
-many tasks.
+many tasks.  Patterns whose steps must all follow each other directly are cut
+instead wherever an event can't go on from the one before it: no partial match
+is open there, so each piece is scanned by itself.
 
 Semantics (per key, events in order):
 
@@ -40,12 +42,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.operators import scan as scans
+
 
 @dataclass
 class Step:
@@ -135,6 +140,46 @@ def compile_pattern(pattern: Sequence[Step | Group]):
     return nodes, conds, untils, skip_edges
 
 
+def adjacent_steps(nodes: Sequence[_Node], skip_edges: dict[int, int]) -> list[tuple[int, int]] | None:
+    """Steps that two neighbouring events of a match may stand for; None if events may be skipped in between."""
+    looped = {n for node in nodes for n in node.after}
+    for i, node in enumerate(nodes):
+        if node.negate or ((i or i in looped) and node.entry != "strict") or (node.max_times != 1 and node.loop != "strict"):
+            return None
+    pairs = set()
+    for i, node in enumerate(nodes):
+        follow, seen = [i + 1, *node.after] + ([i] if node.max_times != 1 else []), set()
+        while follow:
+            n = follow.pop()
+            if n in seen or n >= len(nodes):
+                continue
+            seen.add(n)
+            pairs.add((i, n))
+            follow += [n + 1] * (nodes[n].min_times == 0) + ([skip_edges[n]] if n in skip_edges else [])
+    return sorted(pairs)
+
+
+def _pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], nodes: Sequence[_Node], pairs: list[tuple[int, int]]) -> DataFrame | None:
+    """Number the pieces of each key that no match can cross, as ``_bucket``; None if the order has no chunks."""
+    kind = rows.schema[order[0]].dataType
+    if isinstance(kind, T.TimestampType):
+        chunk = scans.time_chunks(order[0])
+    elif isinstance(kind, T.IntegralType):
+        chunk = scans.id_chunks(order[0])
+    else:
+        return None
+
+    def meets(node: int, prefix: str) -> Column:
+        cond = nodes[node].cond
+        return F.lit(True) if cond is None else F.col(f"{prefix}_c{cond}")
+
+    conds = [c for c in rows.columns if c.startswith("_c")]
+    before = scans.keyed_scan(rows, keys, order, chunk, [scans.prev_row("_before", conds)])
+    goes_on = reduce(lambda a, b: a | b, [meets(a, "_before.") & meets(b, "") for a, b in pairs])
+    cut = before.withColumn("_cut", ~F.coalesce(goes_on, F.lit(False))).drop("_before")
+    return scans.keyed_scan(cut, keys, order, chunk, [scans.running_count("_bucket", F.col("_cut"))]).drop("_cut")
+
+
 @dataclass
 class _Partial:
     node: int
@@ -174,7 +219,6 @@ def match_sequences(
     ]
     rows = df.select(*cols)
     split = within_us is not None and skip == "no_skip"
-    group_keys = list(keys)
     if split:
         bucket = F.col("_t") - F.pmod(F.col("_t"), F.lit(within_us))
         rows = rows.withColumn("_own", bucket).withColumn(
@@ -182,7 +226,10 @@ def match_sequences(
         )
         group_keys = [*keys, "_bucket"]
     else:
-        rows = rows.withColumn("_own", F.lit(0).cast("long")).withColumn("_bucket", F.lit(0).cast("long"))
+        pairs = None if report_timeouts else adjacent_steps(nodes, skip_edges)
+        pieces = _pieces(rows, keys, [*(f"_o{i}" for i in range(len(order))), "_id"], nodes, pairs) if pairs else None
+        rows = (rows.withColumn("_bucket", F.lit(0).cast("long")) if pieces is None else pieces).withColumn("_own", F.lit(0).cast("long"))
+        group_keys = [*keys, "_bucket"]
     ordered = rows.repartition(*group_keys).sortWithinPartitions(*group_keys, *[f"_o{i}" for i in range(len(order))], "_id")
 
     out_schema = output_schema(df, keys)
@@ -196,7 +243,7 @@ def match_sequences(
         matcher = None
         for batch in batches:
             for rec in batch.to_dict("records"):
-                gkey = tuple(rec[k] for k in key_names) + ((rec["_bucket"],) if split else ())
+                gkey = (*(rec[k] for k in key_names), rec["_bucket"])
                 if gkey != current:
                     if matcher is not None:
                         out.extend(matcher.finish())

@@ -229,7 +229,6 @@ def seq_optional(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def seq_any_of(logins: DataFrame) -> DataFrame:
     """Every failure paired with every later success of the same user."""
-    logins = logins
     numbered = user_scan(logins, [scan.running_count("n_succ", is_success())])
     successes = numbered.where(is_success()).select("user_id", F.col("n_succ").alias("_k"), F.col("login_id").alias("success_login_id"))
     totals = totals_per_key(logins, KEY, is_success(), "_total")
@@ -243,20 +242,21 @@ def seq_any(spark: SparkSession, base_dir: str) -> DataFrame:
     return seq_any_of(_logins(spark, base_dir))
 
 
-def _stretches(qual: DataFrame, pattern: str, min_len: int, max_len: int | None, group) -> DataFrame:
-    """Every contiguous stretch of qualifying events of length ``min_len..max_len``.
+def _stretches(qual: DataFrame, patterns: list[tuple[str, int, int | None]]) -> DataFrame:
+    """Every contiguous stretch of a user's qualifying attempts, once for each pattern whose lengths it fits.
 
-    ``qual`` holds the qualifying events with ``_q`` (their number within
-    ``group``) and ``_last_q`` (the last number of the group).
+    ``qual`` holds those attempts with ``_q`` (their number) and ``_last_q``
+    (the user's last number); ``patterns`` gives names with the shortest and
+    longest stretch (None for no limit).  Stretches are formed once for all.
     """
-    partners = qual.select(*group, "_q", F.col("login_id").alias("last_login_id"))
-    hi = F.col("_last_q") if max_len is None else F.least(F.col("_last_q"), F.col("_start") + (max_len - 1))
-    starts = qual.select(*group, F.col("_q").alias("_start"), F.col("login_id").alias("first_login_id"), "_last_q")
-    out = expand_to_partners(starts, group, F.col("_start") + (min_len - 1), hi, partners, "_q")
-    return out.select(
-        F.lit(pattern).alias("pattern"), "user_id", "first_login_id", "last_login_id",
-        (F.col("_q") - F.col("_start") + 1).cast("int").alias("n_events"),
-    )
+    shortest, longest = min(lo for _, lo, _ in patterns), [hi for _, _, hi in patterns]
+    partners = qual.select(*KEY, "_q", F.col("login_id").alias("last_login_id"))
+    hi = F.col("_last_q") if None in longest else F.least(F.col("_last_q"), F.col("_start") + (max(longest) - 1))
+    starts = qual.select(*KEY, F.col("_q").alias("_start"), F.col("login_id").alias("first_login_id"), "_last_q")
+    length = (F.col("_q") - F.col("_start") + 1).cast("int")
+    found = expand_to_partners(starts, KEY, F.col("_start") + (shortest - 1), hi, partners, "_q").withColumn("n_events", length)
+    fits = [F.when((F.col("n_events") >= lo) & (F.lit(True) if hi is None else F.col("n_events") <= hi), name) for name, lo, hi in patterns]
+    return found.select(F.explode(F.array_compact(F.array(*fits))).alias("pattern"), "user_id", "first_login_id", "last_login_id", "n_events")
 
 
 def _numbered(logins: DataFrame, conds: dict) -> dict[str, DataFrame]:
@@ -287,14 +287,10 @@ FAILURE_PATTERNS = [
 
 def failure_repeats_of(logins: DataFrame) -> DataFrame:
     """Repeated-failure patterns: contiguous stretches of qualifying attempts per user."""
-    logins = logins
     conds = {"fail": is_fail(), "fail_or_heavy": is_fail() | (F.coalesce(F.col("weight"), F.lit(-1)) >= 6)}
     numbered = _numbered(logins, conds)
-    parts = [_stretches(numbered[c], name, lo, hi, KEY) for name, c, lo, hi in FAILURE_PATTERNS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    fits = {c: [(name, lo, hi) for name, own, lo, hi in FAILURE_PATTERNS if own == c] for c in conds}
+    return _stretches(numbered["fail"], fits["fail"]).unionByName(_stretches(numbered["fail_or_heavy"], fits["fail_or_heavy"]))
 
 
 def failure_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,7 +304,6 @@ def is_stop():
 
 def runs_until_stop_of(logins: DataFrame) -> DataFrame:
     """Every run of suspicious attempts (failed, or weight >= 6) cut by stop events (weight 8 or 9)."""
-    logins = logins
     stop = F.coalesce(is_stop(), F.lit(False))
     qual = ~stop & (is_fail() | (F.coalesce(F.col("weight"), F.lit(-1)) >= 6))
     marked = logins.withColumn("_stop", stop).withColumn("_ok", qual)

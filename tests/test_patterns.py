@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
-from rillet.operators.matching import Step
-from rillet.plans import logins, patterns
+from rillet.operators.matching import Step, adjacent_steps, compile_pattern, match_sequences
+from rillet.plans import lifecycle, logins, patterns, racks
 from tests.test_logins import _recorded
 
 
@@ -70,10 +70,78 @@ def test_matcher_failure_sequences(spark, sf_dir):
         assert got == want
 
 
-def test_pattern_jobs_run(spark, sf_dir):
-    for job in (patterns.seq_greedy, patterns.seq_loop_contiguity, patterns.seq_groups, patterns.match_sequences_job):
-        df = job(spark, sf_dir)
-        assert df.count() >= 0
-    loops = patterns.seq_loop_contiguity(spark, sf_dir).groupBy("contiguity").count().collect()
-    counts = {r.contiguity: r["count"] for r in loops}
-    assert counts.get("strict", 0) <= counts.get("relaxed", 0) <= counts.get("any", 0)
+def _attempts(spark, base):
+    """Each user's attempts in order: id, whether failed, weight, time in microseconds."""
+    users = {}
+    for r in spark.read.parquet(f"{base}/logins.parquet").orderBy("login_id").collect():
+        users.setdefault(r.user_id, []).append((r.login_id, r.login_type == "fail", r.weight, r.login_ts.timestamp()))
+    return users
+
+
+def _found(df, *cols):
+    return sorted((*(r[c] for c in cols), tuple(r.login_ids)) for r in df.collect())
+
+
+def test_greedy_runs_against_brute_force(spark, sf_dir):
+    want = []
+    for rows in _attempts(spark, sf_dir).values():
+        for s in range(len(rows)):
+            e = s
+            while e < len(rows) and rows[e][1]:
+                e += 1
+            if e - s >= 2 and e < len(rows) and (rows[e][2] or 0) >= 6:
+                want.append((tuple(r[0] for r in rows[s:e + 1]),))
+    assert _found(patterns.seq_greedy(spark, sf_dir)) == sorted(want) != []
+
+
+def test_groups_against_brute_force(spark, sf_dir):
+    want = [(tuple(r[0] for r in rows[s:s + 5]),) for rows in _attempts(spark, sf_dir).values() for s in range(len(rows) - 4)
+            if [r[1] for r in rows[s:s + 5]] == [True, False, True, False, True]]
+    assert _found(patterns.seq_groups(spark, sf_dir)) == sorted(want) != []
+
+
+def test_loop_contiguity_against_brute_force(spark, sf_dir):
+    want = set()
+    for rows in _attempts(spark, sf_dir).values():
+        def later(i, fail):
+            return [j for j in range(i + 1, len(rows)) if rows[j][1] == fail and rows[j][3] - rows[opened][3] < 60]
+
+        for opened in (i for i, r in enumerate(rows) if not r[1]):
+            for loop in patterns.LOOP_CONTIGUITY:
+                stack = [[f] for f in later(opened, True)[:1]]
+                while stack:
+                    fails = stack.pop()
+                    want |= {(loop, tuple(rows[i][0] for i in (opened, *fails, c))) for c in later(fails[-1], False)[:1]}
+                    follow = later(fails[-1], True)
+                    if loop != "any":
+                        follow = [f for f in follow[:1] if loop == "relaxed" or f == fails[-1] + 1]
+                    stack += [[*fails, f] for f in follow if len(fails) < 3]
+    assert _found(patterns.seq_loop_contiguity(spark, sf_dir), "contiguity") == sorted(want) != []
+
+
+def test_matched_patterns_equal_the_jobs_for_each(spark, sf_dir):
+    found = {}
+    for r in patterns.match_sequences_job(spark, sf_dir).collect():
+        found.setdefault((r.pattern, r.status), []).append((r.first_id, r.last_id))
+    lg = spark.read.parquet(f"{sf_dir}/logins.parquet")
+    assert sorted(found["failure_run", "matched"]) == sorted((r.first_login_id, r.success_login_id) for r in logins.seq_skip_of(lg).collect())
+    assert sorted(found["rack_warning", "matched"]) == sorted((r.first_event_id, r.second_event_id) for r in racks.consecutive_warnings(spark, sf_dir).collect())
+    starts = lifecycle.lifecycle_timeouts(spark, sf_dir).groupBy("status").count().collect()
+    assert {r.status: r["count"] for r in starts} == {"completed": len(found["lifecycle", "matched"]), "timed_out": len(found["lifecycle", "timed_out"])}
+
+
+def test_one_large_user_is_scanned_in_pieces(spark):
+    # Made-up attempts of one user, with gaps in the order and ties of meaning.
+    rows = [("u", i, "fail" if i % 7 in (0, 1, 4) else "success", i % 9) for i in range(4000)]
+    lg = spark.createDataFrame(rows, "user_id string, login_id long, login_type string, weight int").withColumn("login_ts", F.timestamp_seconds("login_id"))
+    run = [Step("fails", _fail(), 1, None, loop="strict"), Step("maybe", F.col("weight") == 3, 0, 1, contiguity="strict"),
+           Step("success", _success(), contiguity="strict")]
+    nodes, _, _, skips = compile_pattern(run)
+    assert adjacent_steps(nodes, skips) == [(0, 0), (0, 1), (0, 2), (1, 2)]
+    relaxed = compile_pattern([*run, Step("later", _fail())])
+    assert adjacent_steps(relaxed[0], relaxed[3]) is None
+    for skip in ("no_skip", "skip_past_last_event"):
+        got = sorted(tuple(r.ids) for r in patterns.login_matches(lg, run, skip=skip).collect())
+        # An order of text has no chunks, so the user is scanned whole.
+        by_text = match_sequences(lg.withColumn("o", F.format_string("%09d", "login_id")), ["user_id"], ["o"], "login_id", run, time_col="login_ts", skip=skip)
+        assert got == sorted(tuple(r.ids) for r in by_text.collect()) != []
