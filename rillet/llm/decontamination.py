@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 WINDOW = 5
 #: Share of an item's words that must lie in matching windows.
 MIN_COVER_PCT = 50
+#: Share of an item's words that fewer than ``MIN_WINDOWS`` windows must cover, since short items share phrases with many texts.
+FEW_WINDOWS_COVER_PCT = 80
+MIN_WINDOWS = 3
+#: Words other than placeholders that a window of an item must have to count.
+MIN_PLAIN_WORDS = 2
 #: Benchmark windows up to which the benchmark is sent to all executors; beyond it, both sides are shuffled.
 BROADCAST_WINDOWS = 2_000_000
 
@@ -83,13 +88,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     document; different ones may become equal.  Where a value stands for several,
     the one in most windows counts, and windows with another are dropped unless
     they are word for word the item's.  An item is found if the remaining
-    windows cover at least ``min_cover_pct`` per cent of its words.  Returns one
+    windows cover at least ``min_cover_pct`` per cent of its words, or nearly
+    all of them where only one or two windows remain.  Windows of little but
+    placeholders, as in lists of numbers, don't count.  Returns one
     row per document and item: the ids, ``covered_words``, ``item_words``,
     ``first_word`` of the match in the document, and ``reworded``, whether any
     value differs.  Rows without an id, null texts, and texts and items shorter
     than a window are never found.
     """
     items = template_windows(benchmark.dropDuplicates([item_col, item_text_col]), item_col, item_text_col)
+    items = items.where(F.size(F.filter("slots", lambda value: value.isNotNull())) <= WINDOW - MIN_PLAIN_WORDS)
     items = items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("words").alias("item_words"), "hash", F.col("slots").alias("item_slots"))
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
@@ -103,6 +111,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     places = F.flatten(F.collect_list("windows.item_at"))
     cover = F.array_distinct(F.flatten(F.transform(F.array_distinct(places), lambda p: F.sequence(p, p + WINDOW - 1))))
     found = lined_up.groupBy("id", "item", "item_words").agg(
-        F.size(cover).alias("covered_words"), F.min(F.array_min("windows.at")).alias("first_word"), F.max("reworded").alias("reworded"))
-    return found.where(100 * F.col("covered_words") >= min_cover_pct * F.col("item_words")).select(
+        F.size(cover).alias("covered_words"), F.size(F.array_distinct(places)).alias("windows"), F.min(F.array_min("windows.at")).alias("first_word"), F.max("reworded").alias("reworded"))
+    needed = F.when(F.col("windows") >= MIN_WINDOWS, min_cover_pct).otherwise(max(min_cover_pct, FEW_WINDOWS_COVER_PCT))
+    return found.where(100 * F.col("covered_words") >= needed * F.col("item_words")).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), "covered_words", "item_words", "first_word", "reworded")

@@ -19,12 +19,15 @@ from rillet.llm import samples, wordhash
 
 HASH_BITS = 18
 FACTORS = 4
-EPOCHS = 40
+#: Batches learned from with all terms, and then with the strongest ones.
+STEPS = (300, 1500)
 BATCH = 256
 #: First bytes of a word that make a term of their own, so that inflected forms share one.
 STEM_BYTES = 4
-#: Standard deviations by which a term's share of toxic documents must differ from the average to get weights.
-MIN_DEVIATION = 4.0
+#: Documents of the sample that must hold a term for it to get weights.
+MIN_DOCS = 5
+#: Terms that the final model has weights for.
+TERMS = 300
 L2 = 1e-4
 RATE = 0.2
 THRESHOLD = 0.5
@@ -76,14 +79,28 @@ def distinct_terms(texts: pa.Array, slots: np.ndarray | None = None) -> tuple[np
     return pairs & ((1 << HASH_BITS) - 1), np.searchsorted(pairs >> HASH_BITS, np.arange(len(texts) + 1))
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
-    """Fit by mini-batch AdaGrad on the distinct hash buckets of each labelled document."""
+def fit(terms: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
+    """Fit on the distinct hash buckets of each labelled document, first with all terms, then with the strongest.
+
+    A term is judged by what it changes together with the others of its
+    documents, so one that tells nothing alone stays if its pairs do.  Leaving
+    the weak ones out keeps their noise from adding up in long texts.
+    """
+    counts = np.bincount(np.concatenate([*terms, np.zeros(0, np.int64)]), minlength=1 << HASH_BITS)
+    seen = np.flatnonzero(counts >= MIN_DOCS)
+    rough = _descend(seen, terms, labels, STEPS[0])
+    rows = np.concatenate([rough.slots[t] for t in terms] + [np.zeros(0, np.int32)])
+    offsets = np.concatenate([[0], np.cumsum([len(t) for t in terms], dtype=np.int64)])
+    others = np.repeat(_pairwise(rough.factors[rows], offsets)[1], np.diff(offsets), axis=0) - rough.factors[rows]
+    change = rough.linear[rows] + (rough.factors[rows] * others).sum(axis=1)
+    effect = np.bincount(rows, change**2, minlength=len(seen) + 1)[1:]
+    return _descend(np.sort(seen[np.argsort(-effect, kind="stable")[:TERMS]]), terms, labels, STEPS[1])
+
+
+def _descend(telling: np.ndarray, terms: list[np.ndarray], labels: np.ndarray, steps: int, seed: int = 7) -> FactorizationMachine:
+    """Mini-batch AdaGrad with weights for the hash buckets ``telling`` only."""
     positives = float(labels.sum())
     rate = (positives + 0.5) / (len(labels) + 1)
-    held = np.concatenate([*terms, np.zeros(0, np.int64)])
-    counts = np.bincount(held, minlength=1 << HASH_BITS)
-    toxic = np.bincount(held, np.repeat(labels, [len(t) for t in terms]), minlength=1 << HASH_BITS)
-    telling = np.flatnonzero(np.abs(toxic - rate * counts) > MIN_DEVIATION * np.sqrt(rate * (1 - rate) * np.maximum(counts, 1)))
     slots = np.zeros(1 << HASH_BITS, dtype=np.int32)
     slots[telling] = np.arange(1, len(telling) + 1)
     docs = [r[r > 0] for r in (slots[t] for t in terms)]
@@ -94,7 +111,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Factoriza
     if not 0 < positives < len(labels):
         return model
     seen_linear, seen_factors, seen_bias = np.full(len(telling) + 1, 1e-6), np.full(model.factors.shape, 1e-6), 1e-6
-    for _ in range(EPOCHS):
+    for _ in range(-(-steps * BATCH // len(docs))):
         order = rng.permutation(len(docs))
         for start in range(0, len(order), BATCH):
             batch = order[start:start + BATCH]

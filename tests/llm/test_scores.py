@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -84,6 +85,23 @@ def test_scores_of_held_out_documents(spark, sf_dir, job, label, floor):
     assert len(rows) > 50 and sum(r.predicted == labels[r.doc_id] for r in rows) >= floor * len(rows)
 
 
+def test_words_that_are_toxic_only_in_pairs():
+    # Made-up texts: each marked word is in as many toxic texts as clean ones.
+    rng = random.Random(2)
+    first, second = ["aaa", "bbb", "ccc", "ddd"], ["kkk", "lll", "mmm", "nnn"]
+    texts, labels = [], []
+    for _ in range(8000):
+        a, b = rng.randrange(4), rng.randrange(4)
+        words = [f"f{rng.randrange(200)}x" for _ in range(20)] + [first[a], second[b]]
+        rng.shuffle(words)
+        texts.append(" ".join(words))
+        labels.append(float((a + b) % 2 == 0))
+    rows, offsets = toxicity.distinct_terms(pa.array(texts[:6000]))
+    model = toxicity.fit(np.split(rows, offsets[1:-1]), np.array(labels[:6000]))
+    found = model.scores(pa.array(texts[6000:])) >= 0.5
+    assert (found == np.array(labels[6000:])).mean() > 0.98
+
+
 def test_scoring_keeps_odd_rows_and_columns(spark):
     texts = ["", None, "plain words", "you awful fool", "y" * 10000] * 8
     docs = spark.createDataFrame([(i if i % 3 else None, t, 5.0) for i, t in enumerate(texts)], "doc_id long, text string, score double")

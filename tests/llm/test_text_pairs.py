@@ -130,3 +130,16 @@ def test_values_of_benchmark_items_may_become_equal_but_not_contradict(spark):
     texts.append((3, "".join(next(several) if c == "3" else c for c in items[1][1])))
     found = decontamination.contaminated(rows(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id, r.reworded) for r in found.collect()} == {(1, 1, True), (2, 2, True)}
+
+
+def test_clean_texts_that_share_a_phrase_or_numbers_are_not_found(spark):
+    items = [(1, "Where is the tallest building in the world?"), (2, "Sort these numbers : 12 7 55 3 91 18 40 6 27 33"), (3, "Who wrote the first opera?")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    clean = ["From the river you see the tallest building in the city , which was sold last year .", "Readings of the day : 14 9 51 8 90 11 42 5 20 31 77 12 8 4",
+             "It is not known who wrote the first letter ."]
+    found = decontamination.contaminated(rows(spark, enumerate(clean)), benchmark)
+    assert found.count() == 0
+    held = [f"He asked : {text} Nobody knew ." for _, text in items]
+    held.append("He asked : " + " ".join(["filler"] * 30_000) + f" {items[0][1]}")
+    found = decontamination.contaminated(rows(spark, enumerate(held)), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (1, 2), (2, 3), (3, 1)]
