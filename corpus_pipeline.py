@@ -24,11 +24,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of similar ones, and one of equal rows."""
-    groups = ngram_join.similar_groups(docs)
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti")
-    return kept.withColumn("_rillet_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_rillet_text"]).select(*docs.columns)
+    """Keep one document of every group of similar ones, and one of equal rows.
+
+    Rows are told apart by id and text, so a text of its own stays even if its
+    id is used again for a copy.
+    """
+    key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+    groups = ngram_join.similar_groups(docs.select(key.alias("_rillet_key"), "text"), id_col="_rillet_key")
+    others = groups.where("component_id <> _rillet_key").select("_rillet_key").distinct()
+    kept = docs.withColumn("_rillet_key", key).join(others, "_rillet_key", "left_anti")
+    return kept.dropDuplicates(["_rillet_key"]).select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
