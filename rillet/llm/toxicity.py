@@ -86,14 +86,17 @@ def fit(terms: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
     documents, so one that tells nothing alone stays if its pairs do.  Leaving
     the weak ones out keeps their noise from adding up in long texts.
     """
-    counts = np.bincount(np.concatenate([*terms, np.zeros(0, np.int64)]), minlength=1 << HASH_BITS)
+    counts = np.bincount(np.concatenate([*terms, np.zeros(0, np.int32)]), minlength=1 << HASH_BITS)
     seen = np.flatnonzero(counts >= MIN_DOCS)
     rough = _descend(seen, terms, labels, STEPS[0])
-    rows = np.concatenate([rough.slots[t] for t in terms] + [np.zeros(0, np.int32)])
-    offsets = np.concatenate([[0], np.cumsum([len(t) for t in terms], dtype=np.int64)])
-    others = np.repeat(_pairwise(rough.factors[rows], offsets)[1], np.diff(offsets), axis=0) - rough.factors[rows]
-    change = rough.linear[rows] + (rough.factors[rows] * others).sum(axis=1)
-    effect = np.bincount(rows, change**2, minlength=len(seen) + 1)[1:]
+    effect = np.zeros(len(seen) + 1)
+    for start in range(0, len(terms), BATCH):
+        batch = [rough.slots[t] for t in terms[start:start + BATCH]]
+        rows, offsets = np.concatenate(batch), np.concatenate([[0], np.cumsum([len(r) for r in batch])])
+        others = np.repeat(_pairwise(rough.factors[rows], offsets)[1], np.diff(offsets), axis=0) - rough.factors[rows]
+        change = rough.linear[rows] + (rough.factors[rows] * others).sum(axis=1)
+        effect += np.bincount(rows, change**2, minlength=len(effect))
+    effect = effect[1:]
     return _descend(np.sort(seen[np.argsort(-effect, kind="stable")[:TERMS]]), terms, labels, STEPS[1])
 
 
@@ -147,7 +150,7 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0, row
                      batch.column(1).slice(a, b - a)], names=["terms", "label"])
 
     sample = samples.labelled_texts(docs, labels, "toxic", folds, fold, rows).mapInArrow(terms, "terms array<int>, label int").toArrow()
-    found = [x.values.to_numpy(zero_copy_only=False).astype(np.int64) for x in sample["terms"]]
+    found = [x.values.to_numpy() for x in sample["terms"]]
     return fit(found, sample["label"].to_numpy().astype(float))
 
 
