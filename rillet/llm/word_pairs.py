@@ -1,9 +1,11 @@
 """Perplexity of documents under a modified Kneser-Ney model of word pairs.
 
 One model per language is estimated from the word pairs of all its documents.
-It grows with them and is never held in one place: pairs and words are sorted,
-cut into ranges, and counted range by range.  Documents are packed into blocks,
+It grows with them and is never held in one place: pairs and words are spread
+over ranges, and counted range by range.  Documents are packed into blocks,
 which send each range their distinct pairs and get back the counts they need.
+Frequent words have small numbers, so that sorted pairs lie close together and
+take little space on their way.
 
 Most word pairs occur in one document only, so a text would find its own
 senseless pairs in the model.  Every document is therefore scored by the counts
@@ -12,18 +14,24 @@ that all others leave when its own are taken away.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm import wordhash
+from rillet.llm import storage, wordhash
 
+#: Words that are numbered by frequency; all others go by their hash.
+FREQUENT_WORDS = 1 << 16
 _BLOCK_BYTES = 16 << 20
 _LOW = np.uint64(2**32 - 1)
+#: Pairs whose second words differ only in so many low bits share a range.
+_NEAR_BITS = np.uint64(12)
 
 #: Values per text, by name, for a language and some of its texts.
 Measure = Callable[[str, pa.Array], dict[str, np.ndarray]]
@@ -35,12 +43,65 @@ def by_language(languages: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
         yield name, np.flatnonzero(names == name)
 
 
-def _pack(data: np.ndarray) -> bytes:
-    return pa.compress(data.tobytes(), codec="zstd", asbytes=True)
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers, all their lowest bytes first, so that unused upper bytes take no space."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.Codec("zstd", compression_level=3).compress(planes.tobytes(), asbytes=True)
 
 
-def _unpack(data: pa.Scalar, count: int, kind: str = "<u4") -> np.ndarray:
-    return np.frombuffer(pa.decompress(data.as_buffer(), count * np.dtype(kind).itemsize, codec="zstd"), kind)
+def _unpack(data: pa.Scalar, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), 8 * count, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, count).T).view("<u8").ravel()
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: pa.Scalar, count: int) -> np.ndarray:
+    return np.cumsum(_unpack(data, count), dtype=np.uint64)
+
+
+def frequent_words(docs: DataFrame) -> np.ndarray:
+    """Hashes of the words that are most frequent in the tasks' shares of all texts, most frequent first.
+
+    They only shorten what is sent; no count depends on them.
+    """
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        words, place = np.unique(np.concatenate([w for w, _ in parts]), return_inverse=True)
+        return words, np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            for a, b in wordhash.slices(batch.column(0)):
+                parts.append(np.unique(_hashes(batch.column(0).slice(a, b - a))[0], return_counts=True))
+                if sum(len(w) for w, _ in parts) > 4 << 20:
+                    parts = [merged(parts)]
+        if parts:
+            words, counts = merged(parts)
+            top = np.argsort(-counts, kind="stable")[:FREQUENT_WORDS]
+            top = top[counts[top] > 1]
+            yield pa.RecordBatch.from_pydict({"word": pa.array(words[top].astype(np.int64)), "n": pa.array(counts[top])})
+
+    counted = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS - 1).select("word").toArrow()
+    return top["word"].to_numpy().astype(np.uint64)
+
+
+def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    found, offsets = wordhash.hash_words(texts, fold_case=False)
+    return found >> np.uint64(32), offsets
+
+
+def _numbered(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Numbers from 1 for frequent words, and hashes above them for all others."""
+    order = np.argsort(frequent)
+    at = np.searchsorted(frequent, words, sorter=order)
+    found = order[np.minimum(at, len(order) - 1)] if len(order) else np.zeros(len(words), np.int64)
+    known = frequent[found] == words if len(order) else np.zeros(len(words), bool)
+    return np.where(known, found + 1, np.maximum(words, np.uint64(FREQUENT_WORDS)).astype(np.int64)).astype(np.uint64)
 
 
 def _word_pairs(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -51,63 +112,77 @@ def _word_pairs(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (before << np.uint64(32)) | words
 
 
-def _blocks(kind: pa.DataType, measure: Measure, names: list[str]):
-    """Pack the documents of one language into blocks with 32-bit hashes of their words and what ``measure`` finds."""
+def _ranges(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The range that counts each pair or word; a frequent first word is spread over many."""
+    return (wordhash.mix(keys >> _NEAR_BITS) % np.uint64(parts)).astype(np.int64)
+
+
+_BLOCK = "block long, lang string, path string"
+
+
+def _blocks(kind: pa.DataType, measure: Measure, frequent: np.ndarray, folder: str):
+    """Write the documents of one language as files with numbers for their words and what ``measure`` finds."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
+        files, root = storage.file_system(folder)
+        files.create_dir(root, recursive=True)
         for batch in batches:
             for name, rows in by_language(batch.column(1)):
                 ids, texts = batch.column(0).take(pa.array(rows)), batch.column(2).take(pa.array(rows))
                 for a, b in wordhash.slices(texts, _BLOCK_BYTES):
                     part, words, sizes, measured = texts.slice(a, b - a), [], [], []
                     for x, y in wordhash.slices(part):
-                        found, offsets = wordhash.hash_words(part.slice(x, y - x), fold_case=False)
-                        words.append((found >> np.uint64(32)).astype("<u4"))
+                        found, offsets = _hashes(part.slice(x, y - x))
+                        words.append(_numbered(found, frequent))
                         sizes.append(np.diff(offsets))
                         measured.append(measure(name, part.slice(x, y - x)))
-                    yield pa.RecordBatch.from_pydict({
-                        "block": pa.array([number], pa.int64()), "lang": pa.array([name], pa.string()),
-                        "ids": pa.array([ids.slice(a, b - a).to_pylist()], pa.list_(kind)),
-                        **{key: pa.array([np.concatenate([m[key] for m in measured]).astype(float)], pa.list_(pa.float64())) for key in names},
-                        "sizes": pa.array([np.concatenate(sizes)], pa.list_(pa.int64())), "words": pa.array([_pack(np.concatenate(words))], pa.binary())})
+                    path = f"{folder}/{number}-{uuid.uuid4().hex[:8]}"
+                    columns = {key: pa.array([np.concatenate([m[key] for m in measured]).astype(float)], pa.list_(pa.float64())) for key in measured[0]}
+                    with files.open_output_stream(f"{root}/{path.rpartition('/')[2]}") as out:
+                        pq.write_table(pa.table({
+                            "ids": pa.array([ids.slice(a, b - a).to_pylist()], pa.list_(kind)), **columns,
+                            "sizes": pa.array([np.concatenate(sizes)], pa.list_(pa.int64())),
+                            "words": pa.array([_pack(np.concatenate(words))], pa.binary())}), out, compression="zstd", write_statistics=False, use_dictionary=False)
+                    yield pa.RecordBatch.from_pydict({"block": pa.array([number], pa.int64()), "lang": pa.array([name], pa.string()), "path": pa.array([path])})
                     number += 1
 
     return pack
 
 
-def _read_block(batch: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, np.ndarray]:
-    sizes = batch.column("sizes")[row].values.to_numpy(zero_copy_only=False)
-    return _unpack(batch.column("words")[row], int(sizes.sum())).astype(np.uint64), sizes
+def _read_block(path: str, columns: list[str] | None = None) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    files, place = storage.file_system(path)
+    with files.open_input_file(place) as f:
+        block = pq.read_table(f, columns=columns)
+    sizes = block["sizes"][0].values.to_numpy(zero_copy_only=False)
+    return block, _unpack(block["words"][0], int(sizes.sum())), sizes
 
 
+#: ``keys`` are ``size`` sorted pairs or words, ``counts`` what is known of each.
 _PART = "block long, lang string, part int, size int, keys binary, counts binary"
-_ANSWER = "block long, lang string, part int, size int, seen binary, n_before int, before binary, sums array<long>"
+_ANSWER = f"{_PART}, sums array<long>"
 
 
-def _cut(keys: np.ndarray, counts: np.ndarray, bits: int, parts: int, block: int, lang: str) -> pa.RecordBatch:
-    """Sorted keys cut into ranges; pairs with the same first word stay together."""
-    cuts = np.array([((i << 32) // parts) << (bits - 32) for i in range(1, parts)], dtype=np.uint64)
-    ends = [0, *np.searchsorted(keys, cuts), len(keys)]
-    spans = [(p, a, b) for p, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if b > a]
+def _cut(keys: np.ndarray, counts: np.ndarray, parts: int, block: int, lang: str) -> pa.RecordBatch:
+    """Sorted keys, and their rows of counts, spread over the ranges."""
+    ranges = _ranges(keys, parts)
+    order = np.argsort(ranges, kind="stable")
+    ends = np.searchsorted(ranges[order], np.arange(parts + 1))
+    rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if b > a]
     return pa.RecordBatch.from_pydict({
-        "block": pa.array([block] * len(spans), pa.int64()), "lang": pa.array([lang] * len(spans), pa.string()),
-        "part": pa.array([p for p, _, _ in spans], pa.int32()), "size": pa.array([b - a for _, a, b in spans], pa.int32()),
-        "keys": pa.array([_pack(keys[a:b].astype(f"<u{bits // 8}")) for _, a, b in spans], pa.binary()),
-        "counts": pa.array([_pack(counts[a:b].astype("<u4")) for _, a, b in spans], pa.binary())})
+        "block": pa.array([block] * len(rows), pa.int64()), "lang": pa.array([lang] * len(rows), pa.string()),
+        "part": pa.array([p for p, _ in rows], pa.int32()), "size": pa.array([len(r) for _, r in rows], pa.int32()),
+        "keys": pa.array([_pack_sorted(keys[r]) for _, r in rows], pa.binary()),
+        "counts": pa.array([_pack(counts[r].T.ravel()) for _, r in rows], pa.binary())})
 
 
-def _answers(table: pa.Table, found: list[tuple], sums: np.ndarray, more: tuple | None = None) -> pa.Table:
+def _answers(table: pa.Table, rows: list[tuple]) -> pa.Table:
     """One row per asking block, and one without a block for what the whole range adds up to."""
-    lang, part = table["lang"][0].as_py(), table["part"][0].as_py()
-    rows = [(block, len(seen), _pack(seen.astype("<u4")), len(before), _pack(before.astype("<u4")), None) for block, seen, before in found]
-    words, follows = more or (np.zeros(0), np.zeros(0))
-    rows.append((-1, len(words), _pack(follows.astype("<u4")), len(words), _pack(words.astype("<u4")), sums.astype(np.int64)))
-    block, size, seen, n_before, before, totals = zip(*rows)
+    block, size, keys, counts, sums = zip(*rows)
     return pa.table({
-        "block": pa.array(block, pa.int64()), "lang": pa.array([lang] * len(rows), pa.string()), "part": pa.array([part] * len(rows), pa.int32()),
-        "size": pa.array(size, pa.int32()), "seen": pa.array(seen, pa.binary()), "n_before": pa.array(n_before, pa.int32()),
-        "before": pa.array(before, pa.binary()), "sums": pa.array(totals, pa.list_(pa.int64()))})
+        "block": pa.array(block, pa.int64()), "lang": pa.array([table["lang"][0].as_py()] * len(rows), pa.string()),
+        "part": pa.array([table["part"][0].as_py()] * len(rows), pa.int32()), "size": pa.array(size, pa.int32()),
+        "keys": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary()), "sums": pa.array(sums, pa.list_(pa.int64()))})
 
 
 def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
@@ -116,28 +191,32 @@ def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
 
 
 def _count_pairs(table: pa.Table) -> pa.Table:
-    """Count the pairs of a range, what follows each first word, and before how many different words each second word stands."""
+    """Tell blocks how often others have their pairs, and add up what follows and precedes each word of a range."""
     sizes = table["size"].to_numpy()
-    keys = [_unpack(k, n, "<u8") for k, n in zip(table["keys"], sizes)]
-    pairs, place = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.bincount(place, np.concatenate([_unpack(c, n) for c, n in zip(table["counts"], sizes)])).astype(np.int64)
-    firsts, of = np.unique(pairs >> np.uint64(32), return_inverse=True)
-    after = np.stack([np.bincount(of, counts), *(np.bincount(of, k) for k in (counts == 1, counts == 2, counts > 2))], axis=1)
-    found, ends = [], np.cumsum([0, *sizes])
-    for block, own, a, b in zip(table["block"].to_pylist(), keys, ends[:-1], ends[1:]):
-        found.append((block, counts[place[a:b]], after[np.searchsorted(firsts, np.unique(own >> np.uint64(32)))].ravel()))
-    return _answers(table, found, _counts_of_counts(counts), np.unique(pairs & _LOW, return_counts=True))
+    own = [_unpack(c, n).astype(np.int64) for c, n in zip(table["counts"], sizes)]
+    pairs, place = np.unique(np.concatenate([_unpack_sorted(k, n) for k, n in zip(table["keys"], sizes)]), return_inverse=True)
+    counts = np.bincount(place, np.concatenate(own)).astype(np.int64)
+    ends = np.cumsum([0, *sizes])
+    rows = [(block, len(n), None, _pack(counts[place[a:b]] - n), None) for block, n, a, b in zip(table["block"].to_pylist(), own, ends[:-1], ends[1:])]
+    first, second = pairs >> np.uint64(32), pairs & _LOW
+    words, at = np.unique(np.concatenate([first, second]), return_inverse=True)
+    first, second = at[:len(pairs)], at[len(pairs):]
+    known = [np.bincount(first, weight, len(words)) for weight in (counts, counts == 1, counts == 2, counts > 2)]
+    known.append(np.bincount(second, minlength=len(words)))
+    rows.append((-1, len(words), _pack_sorted(words), _pack(np.concatenate(known).astype(np.int64)), _counts_of_counts(counts)))
+    return _answers(table, rows)
 
 
 def _count_words(table: pa.Table) -> pa.Table:
-    """Add up after how many different words each word of a range stands."""
-    sizes, blocks = table["size"].to_numpy(), table["block"].to_pylist()
-    keys = [_unpack(k, n) for k, n in zip(table["keys"], sizes)]
-    words, place = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.bincount(place, np.concatenate([_unpack(c, n) for c, n in zip(table["counts"], sizes)])).astype(np.int64)
-    ends = np.cumsum([0, *sizes])
-    found = [(block, counts[place[a:b]], np.zeros(0)) for block, a, b in zip(blocks, ends[:-1], ends[1:]) if block >= 0]
-    return _answers(table, found, _counts_of_counts(counts))
+    """Add up what the ranges of pairs know of each word, and tell the blocks that have it."""
+    sizes, blocks = table["size"].to_numpy(), table["block"].to_numpy()
+    words, place = np.unique(np.concatenate([_unpack_sorted(k, n) for k, n in zip(table["keys"], sizes)]), return_inverse=True)
+    known, ends = np.zeros((5, len(words)), np.int64), np.cumsum([0, *sizes])
+    for row in np.flatnonzero(blocks < 0):
+        known[:, place[ends[row]:ends[row + 1]]] += _unpack(table["counts"][row], 5 * sizes[row]).astype(np.int64).reshape(5, -1)
+    rows = [(blocks[row], sizes[row], None, _pack(known[:, place[ends[row]:ends[row + 1]]].ravel()), None) for row in np.flatnonzero(blocks >= 0)]
+    rows.append((-1, 0, None, None, _counts_of_counts(known[4][known[4] > 0])))
+    return _answers(table, rows)
 
 
 def _discounts(sums: np.ndarray) -> np.ndarray:
@@ -193,55 +272,61 @@ def perplexities(docs: DataFrame, folder: str, measure: Measure, names: list[str
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema["id"].dataType.simpleString()
     arrow = docs.select("id").limit(0).toArrow().schema.field("id").type
-    arrays = "".join(f"{name} array<double>, " for name in names)
-    docs.select("id", "lang", "text").mapInArrow(_blocks(arrow, measure, names), f"block long, lang string, ids array<{kind}>, {arrays}sizes array<long>, words binary").write.parquet(f"{folder}/blocks")
-    blocks = spark.read.parquet(f"{folder}/blocks")
+    pack = _blocks(arrow, measure, frequent_words(docs), f"{folder}/texts")
+    docs.select("id", "lang", "text").mapInArrow(pack, _BLOCK).write.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks").repartition(parts, "block")
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, np.ndarray, np.ndarray]]:
         for batch in batches:
-            for row, (block, lang) in enumerate(zip(batch.column("block").to_pylist(), batch.column("lang").to_pylist())):
-                yield _cut(*np.unique(_word_pairs(*_read_block(batch, row)), return_counts=True), 64, parts, block, lang)
+            for row in batch.to_pylist():
+                yield row["block"], row["lang"], *_read_block(row["path"], ["sizes", "words"])[1:]
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, lang, words, sizes in listed(batches):
+            yield _cut(*np.unique(_word_pairs(words, sizes), return_counts=True), parts, block, lang)
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, (block, lang) in enumerate(zip(batch.column("block").to_pylist(), batch.column("lang").to_pylist())):
-                words = np.unique(_read_block(batch, row)[0])
-                yield _cut(words, np.zeros(len(words)), 32, parts, block, lang)
+        for block, lang, words, _ in listed(batches):
+            words = _with_start(words)
+            yield _cut(words, np.zeros((len(words), 0)), parts, block, lang)
 
-    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, size, seen, before in zip(batch.column("lang").to_pylist(), batch.column("size").to_pylist(), batch.column("seen"), batch.column("before")):
-                yield _cut(_unpack(before, size), _unpack(seen, size), 32, parts, -1, lang)
+            for lang, size, keys, counts in zip(batch["lang"].to_pylist(), batch["size"].to_pylist(), batch["keys"], batch["counts"]):
+                yield _cut(_unpack_sorted(keys, size), _unpack(counts, 5 * size).reshape(5, -1).T, parts, -1, lang)
 
-    read = blocks.select("block", "lang", "sizes", "words")
-    read.mapInArrow(pairs, _PART).groupBy("lang", "part").applyInArrow(_count_pairs, _ANSWER).write.parquet(f"{folder}/pairs")
+    blocks.mapInArrow(pairs, _PART).groupBy("lang", "part").applyInArrow(_count_pairs, _ANSWER).write.parquet(f"{folder}/pairs")
     counted = spark.read.parquet(f"{folder}/pairs")
-    words = counted.where("block < 0").select("lang", "size", "seen", "before").mapInArrow(followed, _PART).union(read.mapInArrow(asked, _PART))
+    words = counted.where("block < 0").select("lang", "size", "keys", "counts").mapInArrow(known, _PART).union(blocks.mapInArrow(asked, _PART))
     words.groupBy("lang", "part").applyInArrow(_count_words, _ANSWER).write.parquet(f"{folder}/words")
     looked_up = counted.withColumn("level", F.lit(2)).union(spark.read.parquet(f"{folder}/words").withColumn("level", F.lit(1)))
     sums = {(r.lang, r.level): np.array(r.sums) for r in looked_up.where("block < 0").groupBy("lang", "level").agg(
         F.array(*(F.sum(F.col("sums")[i]) for i in range(6))).alias("sums")).collect()}
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        out = []
-        for row in range(block.num_rows):
-            words, sizes = _read_block(block.combine_chunks(), row)
-            found: dict[tuple, list] = {(2, "seen"): [], (2, "before"): [], (1, "seen"): []}
-            for r in answers.sort_by([("level", "ascending"), ("part", "ascending")]).to_batches():
-                for i, level in enumerate(r.column("level").to_pylist()):
-                    found[level, "seen"].append(_unpack(r.column("seen")[i], r.column("size")[i].as_py()))
-                    if level == 2:
-                        found[2, "before"].append(_unpack(r.column("before")[i], r.column("n_before")[i].as_py()))
-            seen, after, follows = (np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64) for x in found.values())
-            lang, none = block["lang"][row].as_py(), np.zeros(6, np.int64)
-            logs, known = score_block(words, sizes, seen, after.reshape(-1, 4), follows, sums.get((lang, 2), none), sums.get((lang, 1), none))
-            out.append(pa.table({
-                "id": block["ids"][row].values, "lang": pa.array([lang] * len(sizes), pa.string()), **{name: block[name][row].values for name in names},
-                "n_known": pa.array(known.astype(np.int64)),
-                "log_perplexity": pa.array(np.where(sizes > 0, -logs / np.maximum(sizes, 1), np.nan), from_pandas=True)}))
-        return pa.concat_tables(out) if out else pa.schema([("id", arrow), ("lang", pa.string()), *((name, pa.float64()) for name in names),
-                                                            ("n_known", pa.int64()), ("log_perplexity", pa.float64())]).empty_table()
+        texts, words, sizes = _read_block(block["path"][0].as_py())
+        pairs, distinct = np.unique(_word_pairs(words, sizes), return_counts=True), _with_start(words)
+        seen, about = pairs[1].astype(np.int64), np.zeros((5, len(distinct)), np.int64)
+        ranges = {2: _ranges(pairs[0], parts), 1: _ranges(distinct, parts)}
+        for level, part, size, counts in zip(answers["level"].to_pylist(), answers["part"].to_pylist(), answers["size"].to_pylist(), answers["counts"]):
+            if level == 2:
+                seen[ranges[2] == part] += _unpack(counts, size).astype(np.int64)
+            else:
+                about[:, ranges[1] == part] = _unpack(counts, 5 * size).astype(np.int64).reshape(5, -1)
+        after = about[:4, np.searchsorted(distinct, np.unique(pairs[0] >> np.uint64(32)))].T
+        follows = about[4, np.searchsorted(distinct, np.unique(words))]
+        lang, none = block["lang"][0].as_py(), np.zeros(6, np.int64)
+        logs, known = score_block(words, sizes, seen, after, follows, sums.get((lang, 2), none), sums.get((lang, 1), none))
+        return pa.table({
+            "id": texts["ids"][0].values, "lang": pa.array([lang] * len(sizes), pa.string()), **{name: texts[name][0].values for name in names},
+            "n_known": pa.array(known.astype(np.int64)),
+            "log_perplexity": pa.array(np.where(sizes > 0, -logs / np.maximum(sizes, 1), np.nan), from_pandas=True)})
 
     fields = "".join(f"{name} double, " for name in names)
-    answers = looked_up.where("block >= 0").drop("lang", "sums")
+    answers = looked_up.where("block >= 0").select("block", "level", "part", "size", "counts")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, f"id {kind}, lang string, {fields}n_known long, log_perplexity double")
+
+
+def _with_start(words: np.ndarray) -> np.ndarray:
+    """The distinct words, and the zero that stands before every text."""
+    return np.unique(np.append(words, np.uint64(0)))
