@@ -37,6 +37,8 @@ _FILE_BYTES = 256 << 20
 _PARTITION_BYTES = 64 << 20
 _READ_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
+#: Beginning of the names of files written here, which count only once a list names them.
+_OWN = "records-"
 _DATE = "2000-01-01T00:00:00Z"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -96,7 +98,7 @@ class WarcWriter(DataSourceArrowWriter):
                 if out is None or size >= _FILE_BYTES:
                     if out:
                         out.close()
-                    names.append(f"{uuid.uuid4().hex}.warc.gz")
+                    names.append(f"{_OWN}{uuid.uuid4().hex}.warc.gz")
                     out, size = files.open_output_stream(f"{root}/{names[-1]}", compression=None), 0
                 member = _member(_record({name: batch.column(name)[i].as_py() for name in batch.schema.names}))
                 out.write(member)
@@ -146,7 +148,7 @@ class WarcReader(DataSourceReader):
         lists = [f for name, f in found.items() if name.startswith("_files-")]
         names = [n for n in found if n.endswith((".warc.gz", ".warc"))]
         if lists:
-            names = [n for f in lists for n in json.loads(files.open_input_file(f.path).read())]
+            names = {n for n in names if not n.startswith(_OWN)}.union(*(json.loads(files.open_input_file(f.path).read()) for f in lists))
         parts, size = [Archives()], 0
         for name in sorted(names, key=lambda n: found[n].size):
             if size and size + found[name].size > _PARTITION_BYTES:

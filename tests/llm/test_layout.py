@@ -132,3 +132,5 @@ def test_plain_archives_are_read(spark, scratch):
         f.write(b"".join(map(gzip.compress, data)))
     warc.register(spark)
     assert [bytes(r.payload) for r in spark.read.format("warc").load(scratch).collect()] == [b"hello"] * 4
+    warc.archive_records(spark.createDataFrame([(1, "u", "own")], "page_id long, url string, html string")).write.format("warc").mode("append").save(scratch)
+    assert sorted(bytes(r.payload) for r in spark.read.format("warc").load(scratch).collect()) == [b"hello"] * 4 + [b"own"]
