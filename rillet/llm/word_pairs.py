@@ -28,7 +28,10 @@ from rillet.llm import storage, wordhash
 
 #: Words that are numbered by frequency; all others go by their hash.
 FREQUENT_WORDS = 1 << 16
+#: Words that a task meets less often are not worth a number.
+_FREQUENT_FROM = 8
 _BLOCK_BYTES = 16 << 20
+_SCORED_WORDS = 1 << 18
 _LOW = np.uint64(2**32 - 1)
 #: Pairs whose second words differ only in so many low bits share a range.
 _NEAR_BITS = np.uint64(12)
@@ -55,11 +58,17 @@ def _unpack(data: pa.Scalar, count: int) -> np.ndarray:
 
 
 def _pack_sorted(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
+    """Upper halves as steps; lower halves as steps too while the upper half stays the same."""
+    upper, lower = np.diff(keys >> np.uint64(32), prepend=np.uint64(0)), keys & _LOW
+    steps = np.where(upper > 0, lower, np.diff(lower, prepend=np.uint64(0)))
+    return _pack((upper << np.uint64(32)) | steps)
 
 
 def _unpack_sorted(data: pa.Scalar, count: int) -> np.ndarray:
-    return np.cumsum(_unpack(data, count), dtype=np.uint64)
+    steps = _unpack(data, count)
+    upper, sums = steps >> np.uint64(32), np.cumsum(steps & _LOW, dtype=np.uint64)
+    before = np.where(upper > 0, sums - (steps & _LOW), np.uint64(0))
+    return (np.cumsum(upper, dtype=np.uint64) << np.uint64(32)) | (sums - np.maximum.accumulate(before))
 
 
 def frequent_words(docs: DataFrame) -> np.ndarray:
@@ -82,7 +91,7 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
         if parts:
             words, counts = merged(parts)
             top = np.argsort(-counts, kind="stable")[:FREQUENT_WORDS]
-            top = top[counts[top] > 1]
+            top = top[counts[top] >= _FREQUENT_FROM]
             yield pa.RecordBatch.from_pydict({"word": pa.array(words[top].astype(np.int64)), "n": pa.array(counts[top])})
 
     counted = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -305,22 +314,29 @@ def perplexities(docs: DataFrame, folder: str, measure: Measure, names: list[str
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts, words, sizes = _read_block(block["path"][0].as_py())
-        pairs, distinct = np.unique(_word_pairs(words, sizes), return_counts=True), _with_start(words)
-        seen, about = pairs[1].astype(np.int64), np.zeros((5, len(distinct)), np.int64)
-        ranges = {2: _ranges(pairs[0], parts), 1: _ranges(distinct, parts)}
+        (pairs, seen), distinct = np.unique(_word_pairs(words, sizes), return_counts=True), _with_start(words)
+        about = np.zeros((5, len(distinct)), np.int64)
+        ranges = {2: _ranges(pairs, parts).astype(np.int32), 1: _ranges(distinct, parts)}
         for level, part, size, counts in zip(answers["level"].to_pylist(), answers["part"].to_pylist(), answers["size"].to_pylist(), answers["counts"]):
             if level == 2:
                 seen[ranges[2] == part] += _unpack(counts, size).astype(np.int64)
             else:
                 about[:, ranges[1] == part] = _unpack(counts, 5 * size).astype(np.int64).reshape(5, -1)
-        after = about[:4, np.searchsorted(distinct, np.unique(pairs[0] >> np.uint64(32)))].T
-        follows = about[4, np.searchsorted(distinct, np.unique(words))]
-        lang, none = block["lang"][0].as_py(), np.zeros(6, np.int64)
-        logs, known = score_block(words, sizes, seen, after, follows, sums.get((lang, 2), none), sums.get((lang, 1), none))
+        lang, none, logs, known = block["lang"][0].as_py(), np.zeros(6, np.int64), [], []
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        cuts = np.unique(np.concatenate([[0], np.searchsorted(ends, np.arange(_SCORED_WORDS, ends[-1], _SCORED_WORDS)), [len(sizes)]]))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            own, own_sizes = words[ends[a]:ends[b]], sizes[a:b]
+            own_pairs = np.unique(_word_pairs(own, own_sizes))
+            after = about[:4, np.searchsorted(distinct, np.unique(own_pairs >> np.uint64(32)))].T
+            follows = about[4, np.searchsorted(distinct, np.unique(own))]
+            found = score_block(own, own_sizes, seen[np.searchsorted(pairs, own_pairs)], after, follows, sums.get((lang, 2), none), sums.get((lang, 1), none))
+            logs.append(found[0])
+            known.append(found[1])
         return pa.table({
             "id": texts["ids"][0].values, "lang": pa.array([lang] * len(sizes), pa.string()), **{name: texts[name][0].values for name in names},
-            "n_known": pa.array(known.astype(np.int64)),
-            "log_perplexity": pa.array(np.where(sizes > 0, -logs / np.maximum(sizes, 1), np.nan), from_pandas=True)})
+            "n_known": pa.array(np.concatenate(known).astype(np.int64)),
+            "log_perplexity": pa.array(np.where(sizes > 0, -np.concatenate(logs) / np.maximum(sizes, 1), np.nan), from_pandas=True)})
 
     fields = "".join(f"{name} double, " for name in names)
     answers = looked_up.where("block >= 0").select("block", "level", "part", "size", "counts")
