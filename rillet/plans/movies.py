@@ -21,6 +21,8 @@ from rillet.sources.tables import read_table
 WINDOW_SIZE = "180 minutes"
 WINDOW_SLIDE = "5 minutes"
 TOP_N = 3
+#: A user likes a movie if one of the user's ratings of it is this high.
+LIKED_FROM = 4
 #: More rows than any file holds.
 FILE_ROWS = 1 << 40
 
@@ -141,3 +143,37 @@ def ascending_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CSV_ROUND_TRIP_SQL = "SELECT user_id, item_id, rating, rated_at FROM ratings"
+
+
+def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every movie, the three that most of its fans like too, by the share of fans in common.
+
+    Every user's liked movies are paired once, lower id first, and the pairs
+    are counted before they are shuffled by movie.
+    """
+    rated = read_table(spark, base_dir, "ratings")
+    likes = rated.where(F.col("rating") >= LIKED_FROM).where("user_id is not null and item_id is not null").select("user_id", "item_id").distinct()
+    fans = likes.groupBy("item_id").agg(F.count("*").alias("fans"))
+    other = likes.select("user_id", F.col("item_id").alias("other_id"))
+    common = likes.join(other, "user_id").where("item_id < other_id").groupBy("item_id", "other_id").agg(F.count("*").alias("common_users"))
+    known = common.join(fans, "item_id").join(fans.select(F.col("item_id").alias("other_id"), F.col("fans").alias("other_fans")), "other_id")
+    similarity = F.col("common_users") / (F.col("fans") + F.col("other_fans") - F.col("common_users"))
+    pairs = known.select("item_id", "other_id", "common_users", similarity.alias("similarity"))
+    both = pairs.union(pairs.select("other_id", "item_id", "common_users", "similarity")).withColumnRenamed("other_id", "similar_item_id")
+    ranked = top_n_per_group(both, ["item_id"], [F.col("similarity").desc(), F.col("similar_item_id").asc()], TOP_N)
+    return ranked.select("item_id", F.col("rnk").cast("int").alias("rank"), "similar_item_id", "common_users", "similarity")
+
+
+SIMILAR_MOVIES_SQL = """
+WITH likes AS (SELECT DISTINCT user_id, item_id FROM ratings WHERE rating >= 4 AND user_id IS NOT NULL AND item_id IS NOT NULL),
+fans AS (SELECT item_id, count(*) AS n FROM likes GROUP BY item_id),
+common AS (
+    SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS common_users
+    FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),
+scored AS (
+    SELECT c.*, common_users / (f.n + g.n - common_users)::DOUBLE AS similarity
+    FROM common c JOIN fans f ON f.item_id = c.item_id JOIN fans g ON g.item_id = c.similar_item_id)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_item_id))::INTEGER AS rank,
+       similar_item_id, common_users, similarity
+FROM scored QUALIFY rank <= 3
+"""

@@ -20,6 +20,11 @@ def test_filter_rows_matches_sql(spark, odd_dir):
     assert_matches_sql(movies.filter_rows(spark, odd_dir), odd_dir, movies.FILTER_ROWS_SQL)
 
 
+def test_similar_movies_match_sql(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        assert_matches_sql(movies.similar_movies(spark, folder), folder, movies.SIMILAR_MOVIES_SQL)
+
+
 def test_trending_schema(spark, sf_dir):
     df = movies.trending_top_n(spark, sf_dir)
     assert [(f.name, f.dataType) for f in df.schema.fields] == [
