@@ -110,3 +110,9 @@ def test_scoring_keeps_odd_rows_and_columns(spark):
                   toxicity.with_toxicity(docs, toxicity.train(docs, labels.limit(0))), quality.with_quality(docs, quality.train(docs, labels.limit(0)))):
         rows = found.collect()
         assert found.columns == ["doc_id", "text", "score"] and len(rows) == len(texts) and all(0 <= r.score <= 1 for r in rows)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None, None), (1, "", "xx"), (None, " \n", "xx")]])
+def test_quality_rules_without_words(spark, rows):
+    found = perplexity.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(found) == len(rows) and all(r.base_failed and not r.kept and r.perplexity is None for r in found)
