@@ -120,3 +120,15 @@ def test_lifecycle_stream_keeps_starts_that_differ_in_any_column(spark, scratch)
     rows = [empty | {"aid": "a", "astatus": "02", "log_time": 1_000, "energy": Decimal(e), "ingest_ts": dt.datetime(2024, 4, 1)} for e in (1, 1, 2)]
     spark.createDataFrame(rows, SCHEMAS["activity"]).write.parquet(f"{scratch}/activity.parquet")
     assert [r.status for r in lifecycle_stream.lifecycle_timeouts_stream(spark, scratch).collect()] == ["timed_out", "timed_out"]
+
+
+def test_trending_state_grows_with_panes_not_with_windows(spark, scratch):
+    # Made-up ratings: one movie, one rating every five minutes for six hours.
+    rows = [(1, 7, 4, 1_711_929_600 + 300 * i) for i in range(72)]
+    spark.createDataFrame(rows, SCHEMAS["ratings"]).write.parquet(f"{scratch}/source")
+    trending.run_trending(spark, f"{scratch}/source", f"{scratch}/job", finish=False)
+    checkpoint = f"{scratch}/job/checkpoint"
+    operators = [r.operatorId for r in spark.read.format("state-metadata").load(checkpoint).select("operatorId").distinct().collect()]
+    held = sum(spark.read.format("statestore").option("operatorId", n).load(checkpoint).count() for n in operators)
+    # The panes of the last four hours may still change.
+    assert 0 < held <= 4 * 12 + 1
