@@ -1,92 +1,107 @@
 """Account lifecycles as a continuous stateful query (``transformWithStateInPandas``).
 
-Per account the processor keeps two lists in the state store: events not yet
-covered by the watermark, and starts still waiting for an end.  Whenever the
-watermark passes buffered events, they are replayed in event-time order
-(``log_time``, then arrival, then status), exact duplicates once: a start
-(status 02) opens an attempt and the next success or failure (00 / 01) closes
-every open attempt, as completed when it came less than a minute after the
-start and as timed out otherwise.  An event-time timer at ``start + 1 minute``
-reports starts that never saw an end.  State lives in the checkpoint, so a
-restart resumes with its open attempts.
+Accounts are spread over buckets.  Per bucket the processor keeps one list in
+the state store: packed frames of the events not yet covered by the watermark
+and of the starts still waiting for an end.  Whenever the watermark passes
+buffered events, they are put in event-time order per account (``log_time``,
+then arrival, then status), exact duplicates once: the first success or failure
+(00 / 01) after a start (status 02) completes it when it came less than a minute
+later, and otherwise the start timed out.  An event-time timer at ``start + 1
+minute`` reports starts that never saw an end.  State is read and written once
+per bucket and batch, however many accounts have events.  It lives in the
+checkpoint, so a restart resumes with its open attempts.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+from pyarrow import feather
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from rillet.plans.lifecycle import LIFECYCLE_TIMEOUTS_SQL
+from rillet.plans.lifecycle import ENDS, LIFECYCLE_TIMEOUTS_SQL, START
 from rillet.streaming.runner import END_OF_INPUT_SECONDS, ROCKSDB, before_end, input_stream, run_job, run_whole
 
 WITHIN_MS = 60_000
 DISORDER = "4 hours"
+#: Fixed for the life of a checkpoint.
+BUCKETS = 1024
+#: Rows without an ingest time come first.
+NO_INGEST = -(1 << 62)
 OUTPUT = StructType([
     StructField("aid", StringType()), StructField("start_time", LongType()), StructField("status", StringType()),
     StructField("end_time", LongType()), StructField("end_status", StringType()),
 ])
-_EVENT = StructType([StructField("log_time", LongType()), StructField("ingest_us", LongType()),
-                     StructField("astatus", StringType()), StructField("row_hash", LongType())])
-_OPEN = StructType([StructField("start", LongType())])
+EVENT = ["aid", "log_time", "ingest_us", "astatus", "row_hash"]
+
+
+def _packed(events: pd.DataFrame) -> tuple[bytes]:
+    sink = io.BytesIO()
+    feather.write_feather(events.reset_index(drop=True), sink, compression="lz4")
+    return (sink.getvalue(),)
+
+
+def settle(events: pd.DataFrame, watermark: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Attempts decided by the events up to ``watermark``, and the events that later ones still need."""
+    ready = events[events["log_time"] <= watermark].drop_duplicates()
+    account = pd.factorize(ready["aid"])[0]
+    order = np.lexsort((pd.factorize(ready["astatus"], sort=True)[0], ready["ingest_us"], ready["log_time"], account))
+    ready, account = ready.iloc[order], account[order]
+    # The place of the next end at or after each row; one past the last row stands for none.
+    n = len(ready)
+    place = np.where(ready["astatus"].isin(ENDS), np.arange(n), n)
+    following = np.minimum.accumulate(place[::-1])[::-1]
+    starts = np.flatnonzero(ready["astatus"] == START)
+    end = following[starts]
+    ended = end < n
+    ended[ended] = account[end[ended]] == account[starts[ended]]
+    begun = ready["log_time"].to_numpy()[starts]
+    end = np.where(ended, end, starts)
+    end_time = ready["log_time"].to_numpy()[end]
+    completed = ended & (end_time - begun < WITHIN_MS)
+    decided = ended | (begun + WITHIN_MS <= watermark)
+    attempts = pd.DataFrame({
+        "aid": ready["aid"].to_numpy()[starts], "start_time": begun, "status": np.where(completed, "completed", "timed_out"),
+        "end_time": pd.arrays.IntegerArray(end_time, ~completed), "end_status": np.where(completed, ready["astatus"].to_numpy()[end], None),
+    })
+    return attempts[decided], pd.concat([ready.iloc[starts[~decided]], events[events["log_time"] > watermark]])
 
 
 class LifecycleProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.buffer = handle.getListState("buffer", _EVENT)
-        self.open = handle.getListState("open", _OPEN)
-
-    def _settle(self, aid: str, watermark: int) -> Iterator[pd.DataFrame]:
-        events = list(self.buffer.get()) if self.buffer.exists() else []
-        opened = [s[0] for s in self.open.get()] if self.open.exists() else []
-        ready = sorted({e for e in events if e[0] <= watermark}, key=lambda e: (e[0], e[1], e[2] or ""))
-        waiting = [e for e in events if e[0] > watermark]
-        rows = []
-        for log_time, _, status, _ in ready:
-            if status == "02":
-                opened.append(log_time)
-            elif status in ("00", "01"):
-                for s in opened:
-                    if log_time - s < WITHIN_MS:
-                        rows.append((aid, s, "completed", log_time, status))
-                    else:
-                        rows.append((aid, s, "timed_out", None, None))
-                opened = []
-        still_open = []
-        for s in opened:
-            if s + WITHIN_MS <= watermark:
-                rows.append((aid, s, "timed_out", None, None))
-            else:
-                still_open.append(s)
-        self.buffer.clear()
-        if waiting:
-            self.buffer.put(waiting)
-            self.handle.registerTimer(min(e[0] for e in waiting))
-        self.open.clear()
-        if still_open:
-            self.open.put([(s,) for s in still_open])
-            self.handle.registerTimer(min(still_open) + WITHIN_MS)
-        if rows:
-            yield pd.DataFrame.from_records(rows, columns=[f.name for f in OUTPUT.fields])
+        self.events = handle.getListState("events", StructType([StructField("packed", BinaryType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = []
-        for batch in rows:
-            new.extend(zip(batch["log_time"].tolist(), batch["ingest_us"].tolist(), batch["astatus"].tolist(), batch["row_hash"].tolist()))
+        # Only buffer here: a timer at the earliest new event replays the
+        # buffer once the watermark passes it, so state is read once.
+        new = [batch[EVENT] for batch in rows if len(batch)]
         if new:
-            # Only buffer here: a timer at the earliest new event replays the
-            # buffer once the watermark passes it, so state is read once.
-            self.buffer.appendList([(int(a), int(b), c, int(d)) for a, b, c, d in new])
-            self.handle.registerTimer(min(int(a) for a, *_ in new))
+            self.events.appendList([_packed(batch) for batch in new])
+            earliest, timers = min(int(batch["log_time"].min()) for batch in new), list(self.handle.listTimers())
+            if all(earliest < timer for timer in timers):
+                for timer in timers:
+                    self.handle.deleteTimer(timer)
+                self.handle.registerTimer(earliest)
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._settle(key[0], timerValues.getCurrentWatermarkInMs())
+        watermark = timerValues.getCurrentWatermarkInMs()
+        events = pd.concat([feather.read_feather(io.BytesIO(packed)) for (packed,) in self.events.get()], ignore_index=True)
+        attempts, needed = settle(events, watermark)
+        self.events.clear()
+        if len(needed):
+            self.events.put([_packed(needed)])
+            times = needed["log_time"]
+            self.handle.registerTimer(int(times.where(times > watermark, times + WITHIN_MS).min()))
+        if len(attempts):
+            yield attempts
 
     def close(self) -> None:
         pass
@@ -98,9 +113,10 @@ def lifecycle_stream(activity: DataFrame) -> DataFrame:
     # Hashing skips nulls, so where they stand is hashed too.
     row_hash = F.xxhash64(*activity.columns, *(F.col(c).isNull() for c in activity.columns))
     rows = timed.where(before_end("event_ts")).select(
-        "aid", "event_ts", "log_time", F.unix_micros("ingest_ts").alias("ingest_us"), "astatus", row_hash.alias("row_hash")
+        F.pmod(F.xxhash64("aid"), F.lit(BUCKETS)).alias("bucket"), "aid", "event_ts", "log_time",
+        F.coalesce(F.unix_micros("ingest_ts"), F.lit(NO_INGEST)).alias("ingest_us"), F.coalesce("astatus", F.lit("")).alias("astatus"), row_hash.alias("row_hash"),
     )
-    return rows.groupBy("aid").transformWithStateInPandas(
+    return rows.groupBy("bucket").transformWithStateInPandas(
         LifecycleProcessor(), OUTPUT, "Append", "EventTime"
     )
 

@@ -132,3 +132,15 @@ def test_trending_state_grows_with_panes_not_with_windows(spark, scratch):
     held = sum(spark.read.format("statestore").option("operatorId", n).load(checkpoint).count() for n in operators)
     # The panes of the last four hours may still change.
     assert 0 < held <= 4 * 12 + 1
+
+
+def test_lifecycle_state_is_kept_per_bucket_not_per_account(spark, scratch):
+    # Made-up events: more accounts than buckets, each with one start that is still open.
+    rows = spark.range(3 * lifecycle_stream.BUCKETS).select(F.format_string("a%d", "id").alias("aid"), F.lit("02").alias("astatus"),
+                                                           F.lit(1_711_929_600_000).alias("log_time"), F.lit(dt.datetime(2024, 4, 1)).alias("ingest_ts"))
+    columns = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["activity"].fields]
+    rows.select(*columns).write.parquet(f"{scratch}/source")
+    lifecycle_stream.run_lifecycle(spark, f"{scratch}/source", f"{scratch}/job", finish=True)
+    held = spark.read.format("statestore").option("stateVarName", "events").load(f"{scratch}/job/checkpoint")
+    assert 0 < held.select("key").distinct().count() <= lifecycle_stream.BUCKETS
+    assert read_output(spark, f"{scratch}/job", ["aid", "status"]).where("status = 'timed_out'").distinct().count() == rows.count()
