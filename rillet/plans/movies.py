@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.times import from_epoch_seconds
+from rillet.operators.overlap import most_similar
 from rillet.operators.ranking import top_n_per_group
 from rillet.operators.windows import hopping_aggregate
 from rillet.session import use_utc
@@ -146,21 +147,10 @@ CSV_ROUND_TRIP_SQL = "SELECT user_id, item_id, rating, rated_at FROM ratings"
 
 
 def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every movie, the three that most of its fans like too, by the share of fans in common.
-
-    Every user's liked movies are paired once, lower id first, and the pairs
-    are counted before they are shuffled by movie.
-    """
+    """For every movie, the three that most of its fans like too, by the share of fans in common."""
     rated = read_table(spark, base_dir, "ratings")
     likes = rated.where(F.col("rating") >= LIKED_FROM).where("user_id is not null and item_id is not null").select("user_id", "item_id").distinct()
-    fans = likes.groupBy("item_id").agg(F.count("*").alias("fans"))
-    other = likes.select("user_id", F.col("item_id").alias("other_id"))
-    common = likes.join(other, "user_id").where("item_id < other_id").groupBy("item_id", "other_id").agg(F.count("*").alias("common_users"))
-    known = common.join(fans, "item_id").join(fans.select(F.col("item_id").alias("other_id"), F.col("fans").alias("other_fans")), "other_id")
-    similarity = F.col("common_users") / (F.col("fans") + F.col("other_fans") - F.col("common_users"))
-    pairs = known.select("item_id", "other_id", "common_users", similarity.alias("similarity"))
-    both = pairs.union(pairs.select("other_id", "item_id", "common_users", "similarity")).withColumnRenamed("other_id", "similar_item_id")
-    ranked = top_n_per_group(both, ["item_id"], [F.col("similarity").desc(), F.col("similar_item_id").asc()], TOP_N)
+    ranked = most_similar(likes, TOP_N)
     return ranked.select("item_id", F.col("rnk").cast("int").alias("rank"), "similar_item_id", "common_users", "similarity")
 
 

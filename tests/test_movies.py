@@ -1,5 +1,6 @@
 from pyspark.sql import types as T
 
+from rillet.operators import overlap
 from rillet.plans import movies
 from tests.oracle import assert_matches_sql
 
@@ -25,6 +26,27 @@ def test_similar_movies_match_sql(spark, sf_dir, odd_dir):
         assert_matches_sql(movies.similar_movies(spark, folder), folder, movies.SIMILAR_MOVIES_SQL)
 
 
+def test_similar_movies_never_make_rows_of_pairs(spark, sf_dir, capsys):
+    movies.similar_movies(spark, sf_dir).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_most_similar_equals_brute_force(spark):
+    # Made-up likes: every user likes the multiples of a number, and one movie is liked by all.
+    likes = [(u, i * 10**12) for u in range(1, 40) for i in range(60) if i % (u % 7 + 2) == 0]
+    fans = {}
+    for user, item in likes:
+        fans.setdefault(item, set()).add(user)
+    want = []
+    for item, users in fans.items():
+        shares = sorted((-len(users & other) / len(users | other), o) for o, other in fans.items() if o != item and users & other)
+        want += [(item, o, -s, rank) for rank, (s, o) in enumerate(shares[:3], 1)]
+    rows = spark.createDataFrame(likes, "user_id long, item_id long")
+    for blocks in (1, 5):
+        got = overlap.most_similar(rows, 3, blocks).select("item_id", "similar_item_id", "similarity", "rnk")
+        assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_trending_schema(spark, sf_dir):
     df = movies.trending_top_n(spark, sf_dir)
     assert [(f.name, f.dataType) for f in df.schema.fields] == [
