@@ -35,36 +35,41 @@ class IdleCounts(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.open = handle.getMapState("open", "start long", "ids array<long>")
+        self.open = handle.getListState("open", "start long, reading_id long")
         self.newest = handle.getValueState("newest", "t long")
 
+    def _open(self) -> pd.DataFrame:
+        return pd.DataFrame(list(self.open.get()) if self.open.exists() else [], columns=["start", "reading_id"], dtype="int64")
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         before = self.newest.get()[0] if self.newest.exists() else None
-        newest, found = before, {}
+        newest, found = before, [self._open()]
         for batch in rows:
             newest = int(max(batch["t"].max(), newest or 0))
-            for begin, ids in batch.groupby("start")["reading_id"]:
-                if before is None or begin + MINUTE_US > before - WATERMARK_DELAY_US:
-                    found.setdefault(int(begin), set()).update(ids.tolist())
-        for begin, ids in found.items():
-            known = self.open.getValue((begin,))[0] if self.open.containsKey((begin,)) else []
-            self.open.updateValue((begin,), (sorted(ids.union(known)),))
+            if before is not None:
+                batch = batch[batch["start"] + MINUTE_US > before - WATERMARK_DELAY_US]
+            found.append(batch[["start", "reading_id"]])
+        # The room's state is read and written once, not once for every minute.
+        readings = pd.concat(found).drop_duplicates()
+        closed = readings["start"] + MINUTE_US <= newest - WATERMARK_DELAY_US
+        self.open.clear()
+        if not closed.all():
+            self.open.put(list(readings[~closed].itertuples(index=False, name=None)))
         self.newest.update((newest,))
-        closed = [(begin, len(ids)) for (begin,), (ids,) in list(self.open.iterator()) if begin + MINUTE_US <= newest - WATERMARK_DELAY_US]
-        for begin, _ in closed:
-            self.open.removeKey((begin,))
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
         self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.idle_ms)
-        yield from self._rows(key, closed)
+        yield from self._counts(key, readings[closed])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._rows(key, [(begin, len(ids)) for (begin,), (ids,) in self.open.iterator()])
+        yield from self._counts(key, self._open())
 
     @staticmethod
-    def _rows(key, counts: list[tuple[int, int]]) -> Iterator[pd.DataFrame]:
-        if counts:
-            yield pd.DataFrame.from_records([(key[0], begin, n) for begin, n in counts], columns=["room", "start", "cnt"])
+    def _counts(key, readings: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        if len(readings):
+            counts = readings.groupby("start").size().reset_index(name="cnt")
+            counts.insert(0, "room", key[0])
+            yield counts
 
     def close(self) -> None:
         pass

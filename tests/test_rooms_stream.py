@@ -1,13 +1,15 @@
 """The idle-timer stream and the repair of published windows."""
 
 import datetime as dt
+from unittest.mock import MagicMock
 
+import pandas as pd
 import pytest
 
 from rillet.plans import corrections, styles
 from rillet.sinks.keyed import KeyedTable
 from rillet.sources.tables import SCHEMAS
-from rillet.streaming.rooms import last_counts, run_idle_counts
+from rillet.streaming.rooms import IdleCounts, last_counts, run_idle_counts
 from tests.oracle import assert_matches_sql
 
 
@@ -29,6 +31,23 @@ def test_silent_rooms_are_closed_and_may_go_on(spark, scratch):
     assert counts[2] == counts[1]
 
 
+def test_state_is_touched_once_per_room_not_per_minute():
+    # Made-up readings: one in each of 500 minutes.
+    handle = MagicMock()
+    for state in (handle.getListState, handle.getMapState, handle.getValueState):
+        state.return_value.exists.return_value = state.return_value.containsKey.return_value = False
+    clock = MagicMock()
+    clock.getCurrentProcessingTimeInMs.return_value = 0
+    counts = IdleCounts(1_000)
+    counts.init(handle)
+    minutes = [m * 60_000_000 for m in range(500)]
+    rows = pd.DataFrame({"room": "a", "reading_id": range(500), "t": minutes, "start": minutes})
+    emitted = pd.concat(counts.handleInputRows(("a",), iter([rows]), clock))
+    # The last two minutes are not ten seconds past their end.
+    assert len(emitted) == 498 and set(emitted["cnt"]) == {1}
+    assert len(handle.mock_calls) < 20
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_corrections_match_sql(spark, data_root, folder):
     base = f"{data_root}/{folder}"
