@@ -33,6 +33,9 @@ from pyspark.sql import functions as F
 
 from rillet.functions.times import col, duration_us, from_micros, micros
 
+#: Parts that panes are dealt into, for each of the session's shuffle partitions.
+PARTS_PER_SHUFFLE = 4
+
 AggSpec = Mapping[str, tuple[str, "str | Column"]]
 
 _PARTIAL = {
@@ -136,10 +139,15 @@ def _hopping_by_deltas(
         floor_to(F.col("_pane") + F.lit(size_us), slide_us).alias("_last"),
     ).where(F.col("_first") <= F.col("_last"))
     values = [*names, "_rows"]
+    # Panes are dealt out by key once, and all that follows stays in place. Many
+    # parts keep what one task sorts small.
+    parts = PARTS_PER_SHUFFLE * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = panes.repartition(parts, *keys) if keys else panes
     # A pane enters at its first window end and leaves one slide after its last.
-    enter = panes.select(*keys, F.col("_first").alias("_t"), *[F.col(n) for n in values])
-    leave = panes.select(*keys, (F.col("_last") + F.lit(slide_us)).alias("_t"), *[(-F.col(n)).alias(n) for n in values])
-    deltas = enter.unionByName(leave).groupBy(*keys, "_t").agg(*[F.sum(n).alias(n) for n in values])
+    enter = F.struct(F.col("_first").alias("_t"), *[F.col(n) for n in values])
+    leave = F.struct((F.col("_last") + F.lit(slide_us)).alias("_t"), *[(-F.col(n)).alias(n) for n in values])
+    moves = dealt.select(*keys, F.inline(F.array(enter, leave)))
+    deltas = moves.groupBy(*keys, "_t").agg(*[F.sum(n).alias(n) for n in values])
     # Running sums over the deltas give each value on [t, next t); every window
     # end in that interval takes it.  Only delta rows are sorted, never the ends.
     by_key = Window.partitionBy(*keys).orderBy("_t")

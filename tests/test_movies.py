@@ -17,6 +17,11 @@ def test_sliding_score_matches_sql(spark, sf_dir):
     assert_matches_sql(movies.sliding_score(spark, sf_dir), sf_dir, movies.SLIDING_SCORE_SQL)
 
 
+def test_sliding_windows_shuffle_ratings_and_panes_once(spark, sf_dir, capsys):
+    movies.sliding_score(spark, sf_dir).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_filter_rows_matches_sql(spark, odd_dir):
     assert_matches_sql(movies.filter_rows(spark, odd_dir), odd_dir, movies.FILTER_ROWS_SQL)
 
