trending_top_n_stream: drop scores that cannot place before ranking

Symptom: the job used 1,824 CPU seconds per GB of ratings, half of them in the stage that ranks the movies of each window.
Evidence: that stage sorted every score of every movie and window, 32 million rows for 3 million ratings, to keep three per window.
Fix: the third best score of a single pane is a lower limit for each window that covers the pane; scores below it are dropped before the sort. All scores are still summed.
Effect: at 1 GB of input CPU 1241 -> 983 s, shuffle 1.34 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.65 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 19885 -> 14172 s, shuffle 8.27 -> 8.28 GB, spill 1.49 -> 1.38 GB, read 3.83 -> 4.74 GB, longest task 369 -> 87 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1051 -> 1288 s, shuffle 1.20 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.59 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.times import duration_us, micros
-from rillet.operators.windows import hopping_aggregate
-from rillet.plans.movies import TRENDING_TOP_N_SQL, WINDOW_SIZE, WINDOW_SLIDE, trending
+from rillet.operators.ranking import top_n_per_group
+from rillet.operators.windows import floor_to, hopping_aggregate
+from rillet.plans.movies import TOP_N, TRENDING_TOP_N_SQL, WINDOW_SIZE, WINDOW_SLIDE, trending
 from rillet.sinks import folders
 from rillet.sinks.tables import append_batch
 from rillet.streaming.runner import END_OF_INPUT_SECONDS, BatchWriter, before_end, input_stream, run_job, run_whole
 
 DISORDER = "4 hours"
 SLIDE_US = duration_us(WINDOW_SLIDE)
+HALF_US = duration_us(WINDOW_SIZE) // 2
 
 
 def scored_panes(ratings: DataFrame) -> DataFrame:
@@ -52,6 +54,21 @@ def _kept_panes(spark: SparkSession, kept: str, last: int) -> tuple[DataFrame |
     return panes, None if newest is None else newest + SLIDE_US
 
 
+def likely_scores(scores: DataFrame, panes: DataFrame) -> DataFrame:
+    """Window scores without those that cannot be among the best, so that few are left to sort.
+
+    The half window that ended last lies wholly in a window.  A movie's score
+    there is at least its score in any pane of that half, so whatever is below
+    the third best score of a single pane is beaten by three movies.  ``panes``
+    has one row per movie and pane; there is one limit per half window.
+    """
+    ranked = top_n_per_group(panes, ["pane_us"], [F.col("score").desc(), F.col("item_id").asc()], TOP_N)
+    half_end = floor_to(F.col("pane_us"), HALF_US) + F.lit(HALF_US)
+    limits = ranked.where(F.col("rnk") == TOP_N).groupBy(half_end.alias("_half_end")).agg(F.max("score").alias("_least"))
+    limited = scores.withColumn("_half_end", floor_to(micros("window_end"), HALF_US)).join(F.broadcast(limits), "_half_end", "left")
+    return limited.where(F.col("_least").isNull() | (F.col("score") >= F.col("_least"))).select(scores.columns)
+
+
 def _top_of(panes: DataFrame, after: int | None, upto: int | None) -> DataFrame:
     """The best movies of the windows that end later than ``after`` and not later than ``upto``."""
     scores = hopping_aggregate(panes, "pane_us", WINDOW_SIZE, WINDOW_SLIDE, ["item_id"], {"score": ("sum", "score")})
@@ -59,7 +76,7 @@ def _top_of(panes: DataFrame, after: int | None, upto: int | None) -> DataFrame:
         scores = scores.where(F.col("window_end") > F.timestamp_micros(F.lit(after)))
     if upto is not None:
         scores = scores.where(F.col("window_end") <= F.timestamp_micros(F.lit(upto)))
-    return trending(scores)
+    return trending(likely_scores(scores, panes))
 
 
 def _kept_folder(out: str) -> str:

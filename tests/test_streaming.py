@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rillet.operators.windows import hopping_aggregate
 from rillet.plans import changes, lifecycle, logins, movies, people, racks, rooms, style_metrics, styles, words
 from rillet.sources.tables import SCHEMAS
 from rillet.streaming import activity, running, topics, trending, upserts
@@ -144,3 +146,16 @@ def test_lifecycle_state_is_kept_per_bucket_not_per_account(spark, scratch):
     held = spark.read.format("statestore").option("stateVarName", "events").load(f"{scratch}/job/checkpoint")
     assert 0 < held.select("key").distinct().count() <= lifecycle_stream.BUCKETS
     assert read_output(spark, f"{scratch}/job", ["aid", "status"]).where("status = 'timed_out'").distinct().count() == rows.count()
+
+
+def test_few_scores_are_left_to_rank_and_the_best_stay(spark):
+    rng = random.Random(5)
+    # Popular movies, many with a point or two, a movie without an id, and a gap of a day.
+    cells = {(slot, movie): points for slot in [*range(-40, 60), *range(350, 352)] for movie, points in [
+        (None, rng.randint(0, 3)), (1, 90), (2, 90), (3, rng.randint(50, 90)), *((rng.randint(4, 60), rng.randint(1, 2)) for _ in range(12))] if points}
+    panes = spark.createDataFrame([(slot * trending.SLIDE_US, movie, points) for (slot, movie), points in cells.items()],
+                                  "pane_us long, item_id long, score long")
+    scores = hopping_aggregate(panes, "pane_us", movies.WINDOW_SIZE, movies.WINDOW_SLIDE, ["item_id"], {"score": ("sum", "score")})
+    likely = trending.likely_scores(scores, panes)
+    assert likely.count() < scores.count() / 2
+    assert sorted(map(str, movies.trending(likely).collect())) == sorted(map(str, movies.trending(scores).collect()))
