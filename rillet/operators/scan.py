account_history: scan twice instead of three times, from one shuffle each

Symptom: the job wrote 176 MB of shuffle data and read 256 MB for 20 MB of activity.
Evidence: three scans over nearly all rows each shuffled the rows, their summaries twice and what was carried back; an account has few events per chunk, so summaries were almost as large as the rows.
Fix: one scan now finds the values known before and the previous row together, and a scan can make its summaries from the rows it has already moved; account ids travel once per row.
Effect: at 1 GB of input CPU 912 -> 714 s, shuffle 1.86 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 243 -> 193 MB; at 6 GB of input CPU 2752 -> 1748 s, shuffle 11.24 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 587 -> 604 MB; with hot keys, at 1 GB of input CPU 884 -> 560 s, shuffle 1.74 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 243 -> 193 MB.

@@ -110,9 +110,19 @@ def keyed_scan(
     order: Sequence[str],
     chunk: Column,
     steps: Sequence[Step],
+    one_shuffle: bool = False,
 ) -> DataFrame:
-    """Add the columns of ``steps``, each evaluated per key along ``order``."""
+    """Add the columns of ``steps``, each evaluated per key along ``order``.
+
+    With ``one_shuffle`` summaries are made where a chunk's rows are, not from
+    rows moved a second time if the steps read all columns.  This pays for
+    narrow rows and chunks that mostly hold a few of them, where summing up
+    before a shuffle makes little difference.
+    """
     work = df.withColumn(CHUNK, chunk).withColumn(GROUP, F.struct(*[F.col(k) for k in keys], F.col(CHUNK)))
+    if one_shuffle:
+        # The keys travel in the group only.
+        work = work.drop(*keys, CHUNK).repartition(GROUP).withColumns({k: F.col(f"{GROUP}.{k}") for k in keys})
     ordering = [F.col(c) for c in order]
     rank = F.struct(*ordering)
     inner = Window.partitionBy(GROUP).orderBy(*ordering)

@@ -22,17 +22,18 @@ def account_versions(activity: DataFrame) -> DataFrame:
     rows change nothing.
     """
     def along(rows: DataFrame, steps: list[scan.Step]) -> DataFrame:
-        return scan.keyed_scan(rows, ["aid"], ["log_time"], scan.id_chunks("log_time", CHUNK_MS), steps)
+        return scan.keyed_scan(rows, ["aid"], ["log_time"], scan.id_chunks("log_time", CHUNK_MS), steps, one_shuffle=True)
 
     told = activity.groupBy("aid", "log_time").agg(
         *(F.max(F.when(F.col(c).isNotNull(), F.struct("ingest_ts", c)))[c].alias(c) for c in STATE))
-    known = along(told, [scan.last_match(f"_{c}", F.col(c).isNotNull(), [c], inclusive=True) for c in STATE])
-    states = known.select("aid", "log_time", *(F.col(f"_{c}")[c].alias(c) for c in STATE))
-    previous = along(states, [scan.prev_row("_prev", STATE)])
+    # One scan finds what was known before; what is known now follows from that and the row itself.
+    known = along(told, [scan.prev_row("_prev", ["log_time"]),
+                         *(scan.last_match(f"_{c}", F.col(c).isNotNull(), [c]) for c in STATE)])
     same = F.col("_prev").isNotNull()
     for c in STATE:
-        same = same & F.col(c).eqNullSafe(F.col("_prev")[c])
-    versions = along(previous.where(~same).drop("_prev"), [scan.next_row("_next", ["log_time"])])
+        same = same & (F.col(c).isNull() | F.col(c).eqNullSafe(F.col(f"_{c}")[c]))
+    states = known.where(~same).select("aid", "log_time", *(F.coalesce(c, F.col(f"_{c}")[c]).alias(c) for c in STATE))
+    versions = along(states, [scan.next_row("_next", ["log_time"])])
     return versions.select("aid", F.col("log_time").alias("valid_from"), F.col("_next.log_time").alias("valid_to"), *STATE)
 
 

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ def _frame(spark, seed, n=400):
     return spark.createDataFrame(rows, "k string, seq long, v int")
 
 
-def test_chunked_scan_equals_whole_key_windows(spark):
+@pytest.mark.parametrize("one_shuffle", [False, True])
+def test_chunked_scan_equals_whole_key_windows(spark, one_shuffle):
     df = _frame(spark, 7)
     steps = [
         scan.prev_row("p", ["seq", "v"]),
@@ -24,7 +26,7 @@ def test_chunked_scan_equals_whole_key_windows(spark):
         scan.running_sum("rs", F.coalesce("v", F.lit(0)).cast("long")),
         scan.running_count("rc", F.col("v").isNull()),
     ]
-    got = scan.keyed_scan(df, ["k"], ["seq"], scan.id_chunks("seq", 8), steps)
+    got = scan.keyed_scan(df, ["k"], ["seq"], scan.id_chunks("seq", 8), steps, one_shuffle)
     w = Window.partitionBy("k").orderBy("seq")
     want = df.select(
         "k", "seq", "v",
